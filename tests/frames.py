@@ -30,7 +30,7 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -43,9 +43,11 @@ def _norm(v):
     if isinstance(v, (np.bool_,)):
         return bool(v)
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
+        v = v.replace(tzinfo=None)
+        # dates arrive as midnight timestamps from one engine and as dates from the other
+        return v.date() if v.time() == dt.time(0) else v
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
