@@ -153,28 +153,25 @@ def state_rank(key: Column, team_rank_with_athlete: int = 3) -> Column:
 
 def column_roles(headers: DataFrame, fallback_athletes: bool = True, exclude_metric: bool = True) -> DataFrame:
     """Role of every column of every table (state, athlete, score, other, skip)
-    from (page_id, table_ord, col, header)."""
+    from (page_id, table_ord, col, header); table-level choices are window
+    aggregates over the table's headers."""
+    wt = Window.partitionBy("page_id", "table_ord")
     h = headers.withColumn("key", header_key(F.col("header")))
     h = h.withColumn("srank", state_rank(F.col("key")))
-    tkeys = ["page_id", "table_ord"]
-    state = h.where(F.col("srank").isNotNull()).groupBy(*tkeys).agg(
-        F.min(F.struct("srank", "col"))["col"].alias("state_col"))
-    h = h.join(state, tkeys, "left")
+    h = h.withColumn("state_col", F.min(F.when(F.col("srank").isNotNull(), F.struct("srank", "col"))).over(wt)["col"])
     other = F.col("col") != F.col("state_col")
     athlete = _has_any(F.col("key"), ATHLETE_TERMS)
     if exclude_metric:
         athlete = athlete & ~_metric(F.col("key"))
     h = h.withColumn("_ath", other & athlete).withColumn("_nometric", other & ~_metric(F.col("key")))
-    flags = h.groupBy(*tkeys).agg(F.max(F.col("_ath").cast("int")).alias("_any_ath"))
-    h = h.join(flags, tkeys)
+    h = h.withColumn("_any_ath", F.max(F.col("_ath").cast("int")).over(wt))
     is_athlete = F.col("_ath") if not fallback_athletes else F.when(F.col("_any_ath") == 1, F.col("_ath")).otherwise(
         F.col("_nometric"))
     score_rank = (F.when(F.col("key").contains("score") | F.col("key").contains("total"), 0)
                    .when(F.col("key").contains("points") | F.col("key").contains("result"), 1))
     h = h.withColumn("_srank", F.when(other, score_rank))
-    score = h.where(F.col("_srank").isNotNull()).groupBy(*tkeys).agg(
-        F.min(F.struct("_srank", "col"))["col"].alias("score_col"))
-    h = h.join(score, tkeys, "left")
+    h = h.withColumn("score_col", F.min(F.when(F.col("_srank").isNotNull(), F.struct("_srank", "col")))
+                     .over(wt)["col"])
     role = (F.when(F.col("state_col").isNull(), F.lit("skip"))
              .when(F.col("col") == F.col("state_col"), F.lit("state"))
              .when(F.col("col") == F.col("score_col"), F.lit("score"))

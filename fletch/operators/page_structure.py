@@ -227,7 +227,11 @@ def _nearest(anchors: DataFrame, nodes: DataFrame, anchor_key: str) -> DataFrame
 
 
 def table_origin_cells(nodes: DataFrame) -> DataFrame:
-    """Source cells of every table with row number and order within the row."""
+    """Source cells of every table with row number and order within the table.
+
+    Bold marks and links are found from the b/strong and a elements' own
+    ancestor lists, so no step joins the cells back to themselves.
+    """
     el = elements(nodes)
     tables = el.where(F.col("tag") == "table")
     tables = tables.withColumn("table_ord", F.row_number().over(
@@ -239,14 +243,16 @@ def table_origin_cells(nodes: DataFrame) -> DataFrame:
     cells = el.where(F.col("tag").isin("td", "th")).join(
         rows.select("page_id", F.col("node_ord").alias("parent_ord"), "table_ord", "row"),
         ["page_id", "parent_ord"])
-    bold_cells = descendants_of(_anchors(cells, alias="cell_node"), el.where(F.col("tag").isin("b", "strong")),
-                                "cell_node").select("page_id", F.col("cell_node").alias("node_ord")).distinct()
-    links = (descendants_of(_anchors(cells, alias="cell_node"), el.where(F.col("tag") == "a"), "cell_node")
-             .groupBy("page_id", "cell_node")
-             .agg(F.array_sort(F.collect_list(F.struct("node_ord", "href", "title", "text"))).alias("_links"))
-             .withColumnRenamed("cell_node", "node_ord"))
-    cells = (cells.join(bold_cells.withColumn("bold", F.lit(True)), ["page_id", "node_ord"], "left")
-                  .join(links, ["page_id", "node_ord"], "left"))
+    bold_inside = (el.where(F.col("tag").isin("b", "strong"))
+                   .select("page_id", F.explode("ancestors").alias("node_ord")).distinct()
+                   .withColumn("bold", F.lit(True)))
+    links_inside = (el.where(F.col("tag") == "a")
+                    .select("page_id", F.struct(F.col("node_ord"), "href", "title", "text").alias("l"),
+                            F.explode("ancestors").alias("anc"))
+                    .groupBy("page_id", "anc").agg(F.array_sort(F.collect_list("l")).alias("_links"))
+                    .withColumnRenamed("anc", "node_ord"))
+    cells = (cells.join(bold_inside, ["page_id", "node_ord"], "left")
+                  .join(links_inside, ["page_id", "node_ord"], "left"))
     cells = cells.withColumn("cell_ord", F.row_number().over(
         Window.partitionBy("page_id", "table_ord").orderBy("node_ord")).cast("int"))
     return cells.select("page_id", "table_ord", "row", "cell_ord", "node_ord", "tag", "rowspan", "colspan",
@@ -303,27 +309,38 @@ def table_cells(nodes: DataFrame) -> DataFrame:
 
 
 def table_records(cells: DataFrame) -> DataFrame:
-    """Header-value records per data row, with unique header names."""
-    header_row = (cells.where("is_header").groupBy("page_id", "table_ord").agg(F.min("row").alias("hrow")))
-    c = cells.join(header_row, ["page_id", "table_ord"], "left")
-    width = c.groupBy("page_id", "table_ord").agg(F.max("col").alias("width"))
-    headers = (c.where(F.col("row") == F.col("hrow"))
-               .select("page_id", "table_ord", "col", F.when(F.col("is_header"), F.col("text")).alias("h")))
-    data_rows = (c.where(F.col("hrow").isNull() | (F.col("row") > F.col("hrow")))
-                 .groupBy("page_id", "table_ord", "row").agg(F.max(F.when(~F.col("is_header"), 1)).alias("has_td"))
-                 .where(F.col("has_td") == 1))
-    data_rows = data_rows.withColumn("data_row", F.row_number().over(
-        Window.partitionBy("page_id", "table_ord").orderBy("row")).cast("int"))
-    cols = width.select("page_id", "table_ord", F.explode(F.sequence(F.lit(1), F.col("width"))).alias("col"))
-    hdr = cols.join(headers, ["page_id", "table_ord", "col"], "left")
-    base = F.when(F.coalesce(F.col("h"), F.lit("")) == "", F.concat(F.lit("column_"), F.col("col").cast("string"))) \
-        .otherwise(F.col("h"))
-    hdr = hdr.withColumn("base", base)
+    """Header-value records per data row, with unique header names.
+
+    Table-level facts (header row, width) are window aggregates over the
+    table's cells rather than joins of the cells with their own aggregates.
+    """
+    wt = Window.partitionBy("page_id", "table_ord")
+    wr = Window.partitionBy("page_id", "table_ord", "row")
+    c = (cells.withColumn("hrow", F.min(F.when(F.col("is_header"), F.col("row"))).over(wt))
+              .withColumn("width", F.max("col").over(wt))
+              .withColumn("has_td", F.max(F.when(~F.col("is_header"), 1)).over(wr)))
+    is_data = (F.col("hrow").isNull() | (F.col("row") > F.col("hrow"))) & (F.col("has_td") == 1)
+    is_head = F.col("row") == F.col("hrow")
+    labelled = c.select("page_id", "table_ord", "row", "col", "width", "text", "is_header",
+                        is_data.alias("is_data"), is_head.alias("is_head"))
+    per_table = labelled.groupBy("page_id", "table_ord").agg(
+        F.max("width").alias("width"),
+        F.map_from_entries(F.collect_list(F.when(F.col("is_head") & F.col("is_header"),
+                                                 F.struct("col", "text")))).alias("hmap"))
+    hdr = per_table.select("page_id", "table_ord", "hmap",
+                           F.explode(F.sequence(F.lit(1), F.col("width"))).alias("col"))
+    h = F.element_at(F.col("hmap"), F.col("col"))
+    hdr = hdr.withColumn("base", F.when(F.coalesce(h, F.lit("")) == "",
+                                        F.concat(F.lit("column_"), F.col("col").cast("string"))).otherwise(h))
     wd = Window.partitionBy("page_id", "table_ord", "base").orderBy("col")
     hdr = hdr.withColumn("_n", F.row_number().over(wd))
-    hdr = hdr.withColumn("header", F.when(F.col("_n") == 1, F.col("base"))
-                         .otherwise(F.concat(F.col("base"), F.lit("_"), F.col("_n").cast("string"))))
-    grid = data_rows.join(hdr.select("page_id", "table_ord", "col", "header"), ["page_id", "table_ord"])
-    vals = cells.select("page_id", "table_ord", "row", "col", F.col("text").alias("value"))
-    out = grid.join(vals, ["page_id", "table_ord", "row", "col"], "left")
-    return out.select("page_id", "table_ord", "data_row", "col", "header", "value", "row")
+    hdr = hdr.select("page_id", "table_ord", "col", F.when(F.col("_n") == 1, F.col("base"))
+                     .otherwise(F.concat(F.col("base"), F.lit("_"), F.col("_n").cast("string"))).alias("header"))
+    data = labelled.where("is_data")
+    rows = data.groupBy("page_id", "table_ord", "row").agg(
+        F.map_from_entries(F.collect_list(F.struct("col", "text"))).alias("vals"))
+    rows = rows.withColumn("data_row", F.dense_rank().over(
+        Window.partitionBy("page_id", "table_ord").orderBy("row")).cast("int"))
+    out = rows.join(hdr, ["page_id", "table_ord"])
+    return out.select("page_id", "table_ord", "data_row", "col", "header",
+                      F.element_at(F.col("vals"), F.col("col")).alias("value"), "row")

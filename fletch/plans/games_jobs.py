@@ -10,7 +10,7 @@ from fletch.functions.text import lookup_key
 from fletch.operators import games as gm
 from fletch.operators import page_structure as ps
 from fletch.plans.page_jobs import stored_pages
-from fletch.sources.html import clean, html_nodes
+from fletch.sources.html import clean, html_nodes, materialized_nodes
 
 
 def _games(spark, base_dir, latest=False):
@@ -59,19 +59,23 @@ class _Boards:
 
     def __init__(self, spark, base_dir):
         self.pages = _leaderboard_pages(spark, base_dir)
-        self.nodes = html_nodes(self.pages)
+        self.nodes = materialized_nodes(self.pages)
         self.cards = gm.event_cards(self.nodes)
         self.events = gm.active_labels(self.cards)
         self.records = ps.table_records(ps.table_cells(self.nodes))
         headers = self.records.select("page_id", "table_ord", "col", "header").distinct()
         self.roles = gm.column_roles(headers, fallback_athletes=False, exclude_metric=False)
-        self.checked = gm.filter_athlete_names(gm.athlete_candidates(self.records, self.roles))
+        # Checked candidate names feed the leaderboard, roster and tile jobs;
+        # they are written once so those branches do not repeat the work.
+        self.checked = gm.filter_athlete_names(gm.athlete_candidates(self.records, self.roles)).checkpoint()
+        c = gm.classify_events(F.col("event_name"))
+        self.info = (self.pages.select("page_id", "championship", "event_no")
+                     .join(self.events, "page_id", "left")
+                     .select("page_id", "championship", "event_no", "event_name",
+                             *[v.alias(k) for k, v in c.items()])).checkpoint()
 
     def page_info(self):
-        c = gm.classify_events(F.col("event_name"))
-        return (self.pages.select("page_id", "championship", "event_no")
-                .join(self.events, "page_id", "left")
-                .select("page_id", "championship", "event_no", "event_name", *[v.alias(k) for k, v in c.items()]))
+        return self.info
 
 
 def infer_column_roles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,7 +169,7 @@ def resolve_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_event_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells of every games leaderboard table, named for per-table export."""
     pages = _leaderboard_pages(spark, base_dir, require_plain_path=True)
-    nodes = html_nodes(pages)
+    nodes = materialized_nodes(pages)
     records = ps.table_records(ps.table_cells(nodes))
     events = gm.active_labels(gm.event_cards(nodes))
     counts = records.groupBy("page_id").agg(F.countDistinct("table_ord").alias("n_tables"))
@@ -197,7 +201,7 @@ def _tile_matches(spark, base_dir, attach: bool) -> DataFrame:
     games = _games(spark, base_dir, latest=True)
     fields = gm.with_url_fields(games)
     brackets = fields.where(F.col("path").endswith("/elimination") | (F.col("stage") == "elimination"))
-    nodes = html_nodes(brackets)
+    nodes = materialized_nodes(brackets)
     tiles = gm.match_tiles(nodes)
     rounds = gm.label_tile_rounds(tiles, gm.round_labels(nodes))
     keys = ["page_id", "bracket_ord", "col_ord", "tile_ord"]

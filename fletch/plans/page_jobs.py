@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fletch.functions.text import slugify
 from fletch.operators import page_structure as ps
-from fletch.sources.html import html_nodes
+from fletch.sources.html import html_nodes, materialized_nodes
 from fletch.sources.tables import read_table
 
 PAGE_COLUMNS = ["page_id", "url", "site", "fetched_at", "html"]
@@ -40,7 +40,7 @@ def page_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _wiki_blocks(spark, base_dir):
     pages = stored_pages(spark, base_dir, "wiki")
-    nodes = html_nodes(pages)
+    nodes = materialized_nodes(pages)
     return ps.page_blocks(nodes), nodes
 
 
@@ -65,13 +65,13 @@ def section_text(spark: SparkSession, base_dir: str, headings=ps.SECTION_HEADING
 
 def table_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = stored_pages(spark, base_dir)
-    return ps.table_cells(html_nodes(pages)).select(
+    return ps.table_cells(materialized_nodes(pages)).select(
         "page_id", "table_ord", "row", "col", "cell_ord", "is_origin", "is_header", "bold", "text", "links")
 
 
 def table_records(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = stored_pages(spark, base_dir)
-    return ps.table_records(ps.table_cells(html_nodes(pages))).drop("row")
+    return ps.table_records(ps.table_cells(materialized_nodes(pages))).drop("row")
 
 
 def add_slug(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Page jobs build deep plans; cap the plan text kept for event logs.
+    "spark.sql.maxPlanStringLength": "200000",
 }
 
 
