@@ -241,7 +241,7 @@ def table_origin_cells(nodes: DataFrame) -> DataFrame:
     rows = rows.withColumn("row", F.row_number().over(
         Window.partitionBy("page_id", "table_node").orderBy("node_ord")).cast("int"))
     cells = el.where(F.col("tag").isin("td", "th")).join(
-        rows.select("page_id", F.col("node_ord").alias("parent_ord"), "table_ord", "row"),
+        rows.select("page_id", F.col("node_ord").alias("parent_ord"), "table_ord", "table_node", "row"),
         ["page_id", "parent_ord"])
     bold_inside = (el.where(F.col("tag").isin("b", "strong"))
                    .select("page_id", F.explode("ancestors").alias("node_ord")).distinct()
@@ -255,7 +255,7 @@ def table_origin_cells(nodes: DataFrame) -> DataFrame:
                   .join(links_inside, ["page_id", "node_ord"], "left"))
     cells = cells.withColumn("cell_ord", F.row_number().over(
         Window.partitionBy("page_id", "table_ord").orderBy("node_ord")).cast("int"))
-    return cells.select("page_id", "table_ord", "row", "cell_ord", "node_ord", "tag", "rowspan", "colspan",
+    return cells.select("page_id", "table_ord", "table_node", "row", "cell_ord", "node_ord", "tag", "rowspan", "colspan",
                         F.coalesce("bold", F.lit(False)).alias("bold"), "text",
                         F.coalesce("_links", F.array().cast(
                             "array<struct<node_ord:int,href:string,title:string,text:string>>")).alias("link_info"))
@@ -305,7 +305,8 @@ def table_cells(nodes: DataFrame) -> DataFrame:
     out = grid.join(cells.drop("row"), ["page_id", "table_ord", "cell_ord"])
     return out.select("page_id", "table_ord", "row", "col", "cell_ord", "is_origin",
                       (F.col("tag") == "th").alias("is_header"), "bold", clean(F.col("text")).alias("text"),
-                      F.transform("link_info", lambda l: l["href"]).alias("links"), "link_info", "node_ord")
+                      F.transform("link_info", lambda l: l["href"]).alias("links"), "link_info", "node_ord",
+                      "table_node")
 
 
 def table_records(cells: DataFrame) -> DataFrame:
