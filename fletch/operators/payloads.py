@@ -176,11 +176,9 @@ def _side_player(k: int, team: Column) -> tuple[Column, Column]:
     return player, country
 
 
-def match_results(responses: DataFrame, aliases: DataFrame, keep_phase: bool = False) -> DataFrame:
-    """Match table with names, countries, labels and flag-based winners.
-
-    Files holding any unparsable body are left out whole.
-    """
+def match_result_rows(responses: DataFrame, aliases: DataFrame, keep_phase: bool = False) -> DataFrame:
+    """Match rows of every stored response (copies and files with invalid
+    pages included) with names, countries, labels and flag-based winners."""
     team = F.col("file_name").contains("team")
     pa, ca = _side_player(1, team)
     pb, cb = _side_player(2, team)
@@ -192,9 +190,6 @@ def match_results(responses: DataFrame, aliases: DataFrame, keep_phase: bool = F
         F.when(F.col("m.Competitor1.WinLose"), F.lit("a"))
          .when(F.col("m.Competitor2.WinLose"), F.lit("b")).alias("winner_side"))
     rows = rows.where((F.col("player_a") != "") | (F.col("player_b") != ""))
-    rows = keep_first_copies(rows, responses)
-    bad = invalid_files(responses).select("file_name")
-    rows = rows.join(bad, "file_name", "left_anti")
     labels = unambiguous_aliases(aliases)
     cat = bounded_broadcast(labels.where(F.col("kind") == "category")
                             .select(F.col("raw").alias("code"), F.col("canonical").alias("event_name")))
@@ -202,8 +197,8 @@ def match_results(responses: DataFrame, aliases: DataFrame, keep_phase: bool = F
                               .select(F.col("raw").alias("_phase"), F.col("canonical").alias("round_name")))
     rows = (rows.join(cat, "code", "left")
                 .join(phase, F.col("phase").cast("string") == F.col("_phase"), "left"))
-    out = rows.select(
-        "file_name", "page_no", "item_ord", "match_ord",
+    return rows.select(
+        "response_id", "file_name", "page_no", "item_ord", "match_ord",
         championship_of(F.col("file_name")).alias("championship_name"),
         F.coalesce("event_name", "code").alias("event_name"),
         F.coalesce("round_name", F.col("phase").cast("string")).alias("round_name"),
@@ -213,7 +208,23 @@ def match_results(responses: DataFrame, aliases: DataFrame, keep_phase: bool = F
         F.when(F.col("winner_side") == "a", F.col("country_a"))
          .when(F.col("winner_side") == "b", F.col("country_b")).alias("winner_country"),
         *(["phase"] if keep_phase else []))
-    return out
+
+
+MATCH_RESULT_COLUMNS = ["file_name", "page_no", "item_ord", "match_ord", "championship_name", "event_name",
+                        "round_name", "player_a", "country_a", "score_a", "player_b", "country_b", "score_b",
+                        "winner_side", "winner", "winner_country"]
+
+
+def match_results(responses: DataFrame, aliases: DataFrame, keep_phase: bool = False) -> DataFrame:
+    """Match table with names, countries, labels and flag-based winners.
+
+    Only the first stored copy of each page counts, and files holding any
+    unparsable body are left out whole.
+    """
+    rows = keep_first_copies(match_result_rows(responses, aliases, keep_phase), responses)
+    bad = invalid_files(responses).select("file_name")
+    rows = rows.join(bad, "file_name", "left_anti")
+    return rows.select(*MATCH_RESULT_COLUMNS, *(["phase"] if keep_phase else []))
 
 
 def medal_table(results: DataFrame) -> DataFrame:

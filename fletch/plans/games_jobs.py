@@ -54,11 +54,12 @@ def div_grid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return gm.div_grid_rows(nodes, gm.active_labels(gm.event_cards(nodes)))
 
 
-class _Boards:
-    """Leaderboard pages with their element relation, cards and records."""
+class Boards:
+    """Leaderboard pages with their element relation, cards, table records,
+    column roles and checked athlete-name candidates."""
 
-    def __init__(self, spark, base_dir):
-        self.pages = _leaderboard_pages(spark, base_dir)
+    def __init__(self, pages: DataFrame):
+        self.pages = pages
         self.nodes = materialized_nodes(self.pages)
         self.cards = gm.event_cards(self.nodes)
         self.events = gm.active_labels(self.cards)
@@ -79,13 +80,13 @@ class _Boards:
 
 
 def infer_column_roles(spark: SparkSession, base_dir: str) -> DataFrame:
-    boards = _Boards(spark, base_dir)
+    boards = Boards(_leaderboard_pages(spark, base_dir))
     headers = boards.records.select("page_id", "table_ord", "col", "header").distinct()
     return gm.column_roles(headers)
 
 
 def filter_athlete_names(spark: SparkSession, base_dir: str) -> DataFrame:
-    b = _Boards(spark, base_dir)
+    b = Boards(_leaderboard_pages(spark, base_dir))
     rows = b.checked.select("page_id", "table_ord", "data_row").distinct().withColumn(
         "row_ord", F.row_number().over(Window.partitionBy("page_id").orderBy("table_ord", "data_row")).cast("int"))
     out = b.checked.join(rows, ["page_id", "table_ord", "data_row"])
@@ -94,22 +95,33 @@ def filter_athlete_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
     """One leaderboard table for all events: event, state, athlete, score."""
-    b = _Boards(spark, base_dir)
+    return leaderboard_table(_leaderboard_pages(spark, base_dir))
+
+
+def leaderboard_table(pages: DataFrame) -> DataFrame:
+    """Leaderboard rows of the given leaderboard pages."""
+    b = Boards(pages)
     return gm.leaderboard_rows(b.checked, b.events)
 
 
+def leaderboard_pages(pages: DataFrame) -> DataFrame:
+    """Games-site leaderboard pages (path ending /leaderboard, no stage)."""
+    p = gm.with_url_fields(pages.where(F.col("site") == "games"))
+    return p.where(F.col("path").endswith("/leaderboard") & F.col("stage").isNull())
+
+
 def collect_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gm.collect_rosters(_Boards(spark, base_dir).checked)
+    return gm.collect_rosters(Boards(_leaderboard_pages(spark, base_dir)).checked)
 
 
-def _rosters_with_info(b: _Boards) -> DataFrame:
+def _rosters_with_info(b: Boards) -> DataFrame:
     return gm.collect_rosters(b.checked).join(b.page_info(), "page_id")
 
 
 def merge_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rosters accumulated per championship, category and state over the
     events up to each event number, distinct by exact name."""
-    r = _rosters_with_info(_Boards(spark, base_dir))
+    r = _rosters_with_info(Boards(_leaderboard_pages(spark, base_dir)))
     keys = ["championship", "category", "state_key"]
     w = Window.partitionBy(*keys).orderBy("event_no").rangeBetween(Window.unboundedPreceding, 0)
     r = r.withColumn("acc", F.collect_list(F.struct("event_no", "page_id", "members")).over(w))
@@ -118,7 +130,7 @@ def merge_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
             .dropDuplicates(keys + ["event_no"]))
 
 
-def _derived(b: _Boards) -> DataFrame:
+def _derived(b: Boards) -> DataFrame:
     r = _rosters_with_info(b)
     sources = r.where(F.lower(F.col("event_name")).contains("individual") & F.col("discipline").isNotNull())
     teams = b.page_info().where(F.col("is_team") & F.col("discipline").isNotNull())
@@ -144,10 +156,10 @@ def _derived(b: _Boards) -> DataFrame:
 
 
 def derive_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _derived(_Boards(spark, base_dir)).select("page_id", "state_key", "members")
+    return _derived(Boards(_leaderboard_pages(spark, base_dir))).select("page_id", "state_key", "members")
 
 
-def _resolved(b: _Boards) -> DataFrame:
+def _resolved(b: Boards) -> DataFrame:
     teams = b.page_info().where("is_team").select("page_id")
     own = gm.collect_rosters(b.checked).join(teams, "page_id", "left_semi").select(
         "page_id", "state_key", F.col("state_name").alias("own_state"), F.col("members").alias("own"))
@@ -163,7 +175,7 @@ def _resolved(b: _Boards) -> DataFrame:
 
 
 def resolve_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _resolved(_Boards(spark, base_dir))
+    return _resolved(Boards(_leaderboard_pages(spark, base_dir)))
 
 
 def export_event_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,7 +223,7 @@ def _tile_matches(spark, base_dir, attach: bool) -> DataFrame:
     t = t.where(F.coalesce(F.col("name_a"), F.col("state_a")).isNotNull()
                 | F.coalesce(F.col("name_b"), F.col("state_b")).isNotNull())
     if attach:
-        b = _Boards(spark, base_dir)
+        b = Boards(_leaderboard_pages(spark, base_dir))
         pairs = gm.pair_event_pages(games.drop("html")).select(
             F.col("bracket_page_id").alias("page_id"), F.col("leaderboard_page_id"))
         resolved = _resolved(b)
