@@ -74,6 +74,13 @@ def upset_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.upset_rates(_individual(spark, base_dir))
 
 
+def winner_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that side 1 wins, for every decided individual match from
+    2026 on, from a model fitted on the earlier matches."""
+    from fletch.operators.model import winner_model as fit_and_score
+    return fit_and_score(_individual(spark, base_dir))[0]
+
+
 def medal_table(spark: SparkSession, base_dir: str) -> DataFrame:
     results = pl.match_results(_responses(spark, base_dir), read_table(spark, base_dir, "label_aliases"),
                                keep_phase=True)

@@ -105,3 +105,22 @@ def test_score_quantiles_rank_error(spark, data_root):
             below = sum(s < e for s in scores)
             at_most = sum(s <= e for s in scores)
             assert below - 0.01 * n <= q * n <= at_most + 0.01 * n, (code, name, e)
+
+
+def test_winner_model_held_out_quality(spark, data_root):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    from fletch.operators import payloads as pl
+    from fletch.operators.model import winner_model
+
+    base = os.path.join(data_root, "sf0.01")
+    ind = pl.individual_matches(aj.api_matches(spark, base))
+    scores, labelled = winner_model(ind)
+    test_rows = ind.where(F.col("won_side").isNotNull() & (F.col("athlete_id_1") != F.col("athlete_id_2"))
+                          & (F.col("time_stamp") >= 1767225600))
+    assert scores.count() == test_rows.count() > 0
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p_win_1", labelCol="label").evaluate(labelled)
+    p = F.least(F.greatest(F.col("p_win_1"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    loss = labelled.select(F.avg(-(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p)))).first()[0]
+    assert auc >= 0.78 and loss <= 0.55
