@@ -74,6 +74,53 @@ def upset_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.upset_rates(_individual(spark, base_dir))
 
 
+def _record_rows(spark, base_dir):
+    """Records of the pages a paging loop would have read (first copies, up
+    to each request's first empty page), exploded over their list fields."""
+    from pyspark.sql import functions as F
+
+    from fletch.operators import records as rec
+    from fletch.sources.payloads import record_list, with_parsed
+    responses = _responses(spark, base_dir)
+    kept = pl.trim_page_runs(responses).select("response_id")
+    parsed = with_parsed(responses.join(kept, "response_id", "left_semi")).where("valid")
+    records = parsed.select("endpoint", "file_name", "page_no", "response_id",
+                            F.posexplode(record_list(F.col("v"))).alias("pos", "record"))
+    records = records.withColumn("record_ord", (F.col("pos") + 1).cast("int")).drop("pos")
+    keys = ["endpoint", "file_name", "page_no", "response_id", "record_ord"]
+    return rec.explode_lists(records, keys), keys
+
+
+def explode_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each record's top-level list fields expanded into rows (a union over
+    fields), with the row's fields as JSON text."""
+    from pyspark.sql import functions as F
+    rows, keys = _record_rows(spark, base_dir)
+    return rows.select(*keys, "row_ord", "_group",
+                       F.transform_values("fields", lambda k, v: F.to_json(v)).alias("fields"))
+
+
+def flatten_structs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Long form of the flat records: one row per record row and dotted
+    column name, lists kept whole, values as JSON text."""
+    from fletch.operators import records as rec
+    rows, keys = _record_rows(spark, base_dir)
+    return rec.flatten_fields(rows, keys)
+
+
+def api_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One wide table of records of every endpoint with dotted column names.
+
+    The column list (the schema) is found by a first pass over the distinct
+    dotted names, which grows with the payload schema, not with the data.
+    """
+    from fletch.operators import records as rec
+    long = flatten_structs(spark, base_dir)
+    keys = ["endpoint", "file_name", "page_no", "response_id", "record_ord"]
+    columns = sorted(r[0] for r in long.select("column").distinct().collect())
+    return rec.wide_records(long, keys, columns)
+
+
 def winner_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that side 1 wins, for every decided individual match from
     2026 on, from a model fitted on the earlier matches."""

@@ -124,3 +124,21 @@ def test_winner_model_held_out_quality(spark, data_root):
     p = F.least(F.greatest(F.col("p_win_1"), F.lit(1e-15)), F.lit(1 - 1e-15))
     loss = labelled.select(F.avg(-(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p)))).first()[0]
     assert auc >= 0.78 and loss <= 0.55
+
+
+def test_explode_lists_is_a_union_over_list_fields(spark):
+    from pyspark.sql import functions as F
+
+    from fletch.operators.records import explode_lists, flatten_fields
+
+    bodies = [(1, '{"k": 1, "a": [{"k": 2}, {"x": 3}], "b": []}'), (2, '7'), (3, '{"k": {"z": {"y": [1, 2]}}}')]
+    recs = spark.createDataFrame(bodies, "rid int, body string").select("rid", F.parse_json("body").alias("record"))
+    rows = explode_lists(recs, ["rid"])
+    got = sorted((r.rid, r._group or "", tuple(sorted((k, None if v is None else v.toJson())
+                                                      for k, v in r.fields.items())))
+                 for r in rows.select("rid", "_group", "fields").collect())
+    assert got == sorted([
+        (1, "a", (("k", "2"),)), (1, "a", (("k", "1"), ("x", "3"))), (1, "", (("b", None), ("k", "1"))),
+        (2, "", (("value", "7"),)), (3, "", (("k", '{"z":{"y":[1,2]}}'),))])
+    flat = {(r.rid, r.column): r.value for r in flatten_fields(rows, ["rid"]).collect()}
+    assert flat[(3, "k.z.y")] == "[1,2]"
