@@ -69,6 +69,16 @@ def athlete_countries(spark: SparkSession, base_dir: str) -> DataFrame:
     return wiki.athlete_countries(cells, ps.table_records(cells), ranking)
 
 
+def team_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rosters of the teams of wiki team events, from their ranking tables."""
+    w = _Wiki(spark, base_dir, overview=False)
+    teams = w.meta.where(F.lower(F.col("title")).contains("team")).select("page_id")
+    located = wiki.locate_section_tables(w.blocks, w.nodes)[0]
+    ranking = located.where(F.col("role") == "ranking").join(teams, "page_id", "left_semi")
+    cells = ps.table_origin_cells(w.nodes.join(teams, "page_id", "left_semi"))
+    return wiki.team_rosters(cells, ranking)
+
+
 def _titles(w: _Wiki) -> DataFrame:
     return w.meta.select("page_id", F.col("title").alias("event_title"))
 
