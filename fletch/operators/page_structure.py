@@ -73,6 +73,8 @@ def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
 
 
 def page_links(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    from fletch.session import ship_package
+    ship_package(pages.sparkSession)
     anchors = elements(nodes).where(F.col("tag") == "a")
     w = Window.partitionBy("page_id").orderBy("node_ord")
     out = anchors.withColumn("link_ord", F.row_number().over(w).cast("int"))
@@ -229,81 +231,51 @@ def _nearest(anchors: DataFrame, nodes: DataFrame, anchor_key: str) -> DataFrame
 def table_origin_cells(nodes: DataFrame) -> DataFrame:
     """Source cells of every table with row number and order within the table.
 
-    Bold marks and links are found from the b/strong and a elements' own
-    ancestor lists, so no step joins the cells back to themselves.
+    Each element carries its nearest enclosing table, row and cell from the
+    tokenizer, so rows, cells, bold marks and links are attached with
+    equi-joins on those ordinals.
     """
     el = elements(nodes)
-    tables = el.where(F.col("tag") == "table")
-    tables = tables.withColumn("table_ord", F.row_number().over(
-        Window.partitionBy("page_id").orderBy("node_ord")).cast("int"))
-    t_anchor = _anchors(tables, alias="table_node", extra=[F.col("table_ord")])
-    rows = _nearest(t_anchor, el.where(F.col("tag") == "tr"), "table_node")
-    rows = rows.withColumn("row", F.row_number().over(
-        Window.partitionBy("page_id", "table_node").orderBy("node_ord")).cast("int"))
-    cells = el.where(F.col("tag").isin("td", "th")).join(
-        rows.select("page_id", F.col("node_ord").alias("parent_ord"), "table_ord", "table_node", "row"),
-        ["page_id", "parent_ord"])
-    bold_inside = (el.where(F.col("tag").isin("b", "strong"))
-                   .select("page_id", F.explode("ancestors").alias("node_ord")).distinct()
+    tables = el.where(F.col("tag") == "table").select(
+        "page_id", F.col("node_ord").alias("table_node"),
+        F.row_number().over(Window.partitionBy("page_id").orderBy("node_ord")).cast("int").alias("table_ord"))
+    rows = el.where((F.col("tag") == "tr") & (F.col("table_node") > 0)).select(
+        "page_id", "table_node", F.col("node_ord").alias("row_node"),
+        F.row_number().over(Window.partitionBy("page_id", "table_node").orderBy("node_ord")).cast("int").alias("row"))
+    cells = (el.where(F.col("tag").isin("td", "th") & (F.col("row_node") > 0))
+             .join(rows, ["page_id", "table_node", "row_node"]).join(tables, ["page_id", "table_node"]))
+    cells = cells.withColumn("last_row", F.max("row").over(Window.partitionBy("page_id", "table_node")))
+    bold_inside = (el.where(F.col("tag").isin("b", "strong") & (F.col("cell_node") > 0))
+                   .select("page_id", F.col("cell_node").alias("node_ord")).distinct()
                    .withColumn("bold", F.lit(True)))
-    links_inside = (el.where(F.col("tag") == "a")
-                    .select("page_id", F.struct(F.col("node_ord"), "href", "title", "text").alias("l"),
-                            F.explode("ancestors").alias("anc"))
-                    .groupBy("page_id", "anc").agg(F.array_sort(F.collect_list("l")).alias("_links"))
-                    .withColumnRenamed("anc", "node_ord"))
+    links_inside = (el.where((F.col("tag") == "a") & (F.col("cell_node") > 0))
+                    .groupBy("page_id", F.col("cell_node").alias("node_ord"))
+                    .agg(F.array_sort(F.collect_list(F.struct("node_ord", "href", "title", "text"))).alias("_links")))
     cells = (cells.join(bold_inside, ["page_id", "node_ord"], "left")
                   .join(links_inside, ["page_id", "node_ord"], "left"))
     cells = cells.withColumn("cell_ord", F.row_number().over(
         Window.partitionBy("page_id", "table_ord").orderBy("node_ord")).cast("int"))
-    return cells.select("page_id", "table_ord", "table_node", "row", "cell_ord", "node_ord", "tag", "rowspan", "colspan",
+    return cells.select("page_id", "table_ord", "table_node", "row", "cell_ord", "node_ord", "tag", "rowspan",
+                        "colspan", "grid_col", "rowspan_n", "colspan_n", "last_row",
                         F.coalesce("bold", F.lit(False)).alias("bold"), "text",
                         F.coalesce("_links", F.array().cast(
                             "array<struct<node_ord:int,href:string,title:string,text:string>>")).alias("link_info"))
 
 
-GRID_DDL = ("page_id bigint, table_ord int, row int, col int, cell_ord int, is_origin boolean")
-
-
-def _span(v) -> int:
-    try:
-        n = int(str(v).strip())
-    except (TypeError, ValueError):
-        return 1
-    return n if n > 0 else 1
-
-
-def _place_cells(df: pd.DataFrame) -> pd.DataFrame:
-    """Grid placement of one table's cells (rowspan/colspan expansion)."""
-    df = df.sort_values(["row", "cell_ord"])
-    last_row = int(df["row"].max())
-    held = set()
-    out = []
-    for r in df.itertuples(index=False):
-        col = 1
-        while (r.row, col) in held:
-            col += 1
-        rs, cs = _span(r.rowspan), _span(r.colspan)
-        for dr in range(rs):
-            if r.row + dr > last_row:
-                break
-            for dc in range(cs):
-                held.add((r.row + dr, col + dc))
-                out.append((r.page_id, r.table_ord, r.row + dr, col + dc, r.cell_ord, dr == 0 and dc == 0))
-    return pd.DataFrame(out, columns=["page_id", "table_ord", "row", "col", "cell_ord", "is_origin"])
-
-
 def table_cells(nodes: DataFrame) -> DataFrame:
     """Every held (row, col) position of every table with its cell.
 
-    Placement depends on the spans of earlier rows, so each table's cells
-    are placed by one grouped pandas step (a table is bounded by its page);
-    the cell attributes are joined back afterwards.
+    The tokenizer places each cell by the HTML table model (first column of
+    its row not covered by an earlier span); here each cell is expanded over
+    its row and column span with two generators, row spans stopping at the
+    table's last row.
     """
     cells = table_origin_cells(nodes)
-    grid = (cells.select("page_id", "table_ord", "row", "cell_ord", "rowspan", "colspan")
-            .groupBy("page_id", "table_ord").applyInPandas(_place_cells, GRID_DDL))
-    out = grid.join(cells.drop("row"), ["page_id", "table_ord", "cell_ord"])
-    return out.select("page_id", "table_ord", "row", "col", "cell_ord", "is_origin",
+    rows = F.sequence(F.col("row"), F.least(F.col("row") + F.col("rowspan_n") - 1, F.col("last_row")))
+    cols = F.sequence(F.col("grid_col"), F.col("grid_col") + F.col("colspan_n") - 1)
+    out = (cells.withColumn("_r", F.explode(rows)).withColumn("_c", F.explode(cols)))
+    return out.select("page_id", "table_ord", F.col("_r").cast("int").alias("row"), F.col("_c").cast("int").alias("col"),
+                      "cell_ord", ((F.col("_r") == F.col("row")) & (F.col("_c") == F.col("grid_col"))).alias("is_origin"),
                       (F.col("tag") == "th").alias("is_header"), "bold", clean(F.col("text")).alias("text"),
                       F.transform("link_info", lambda l: l["href"]).alias("links"), "link_info", "node_ord",
                       "table_node")

@@ -58,3 +58,33 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of one stored table under a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Steps that run Python on executors (tokenizing pages, per-table span
+    placement, URL resolution) need the package there; it is zipped once
+    per application and distributed with addPyFile.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    import fletch
+    pkg_dir = os.path.dirname(os.path.abspath(fletch.__file__))
+    root = os.path.dirname(pkg_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="fletch-pkg-"), "fletch.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, root))
+    sc.addPyFile(out)
+    _SHIPPED.add(key)

@@ -33,46 +33,112 @@ NODE_SCHEMA = pa.schema([
     ("depth", pa.int32()), ("ancestors", pa.list_(pa.int32())), ("tag", pa.string()),
     ("element_id", pa.string()), ("classes", pa.list_(pa.string())), ("href", pa.string()),
     ("title", pa.string()), ("rowspan", pa.string()), ("colspan", pa.string()), ("text", pa.string()),
+    ("table_node", pa.int32()), ("row_node", pa.int32()), ("cell_node", pa.int32()),
+    ("grid_row", pa.int32()), ("grid_col", pa.int32()), ("rowspan_n", pa.int32()), ("colspan_n", pa.int32()),
 ])
 
 NODE_DDL = ("page_id bigint, node_ord int, parent_ord int, depth int, ancestors array<int>, tag string, "
             "element_id string, classes array<string>, href string, title string, rowspan string, "
-            "colspan string, text string")
+            "colspan string, text string, table_node int, row_node int, cell_node int, grid_row int, grid_col int, "
+            "rowspan_n int, colspan_n int")
+
+
+# Span limits of the HTML table model.
+MAX_ROWSPAN = 65534
+MAX_COLSPAN = 1000
+
+
+def _span(value, limit: int) -> int:
+    """A span attribute as a count: missing, non-numeric or zero counts 1."""
+    try:
+        n = int(str(value).strip())
+    except (TypeError, ValueError):
+        return 1
+    return min(n, limit) if n > 0 else 1
 
 
 class _Collector(HTMLParser):
-    """Element and text rows of one page in document order."""
+    """Element and text rows of one page in document order.
+
+    Text runs are kept once in a list; an element's text is the slice of
+    that list between its start and end tags.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.rows = []     # [node_ord, parent, depth, ancestors, tag, id, classes, href, title, rs, cs, parts]
-        self.stack = []    # indexes into rows of open elements
+        # per node: [node_ord, parent, depth, ancestors, tag, id, classes, href, title, rowspan, colspan,
+        #            text, first_piece, last_piece, table_node, row_node, cell_node]
+        self.rows = []
+        self.stack = []      # row indexes of open elements
+        self.tags = []       # their tags
+        self.ords = []       # their node ordinals
+        self.pieces = []
         self.raw_depth = 0
-
-    def _open_tags(self):
-        return [self.rows[i][4] for i in self.stack]
+        self.grids = {}      # table node_ord -> [rows seen, spans [(row0, row1, col0, col1)]]
+
+    def _place(self, table: int, rowspan, colspan) -> list:
+        """HTML table model: the cell takes the first column of the current
+        row not covered by an earlier cell; spans are kept as rectangles."""
+        grid = self.grids.setdefault(table, [0, []])
+        row = grid[0]
+        if row == 0:
+            return [None, None, None, None]
+        rs, cs = _span(rowspan, MAX_ROWSPAN), _span(colspan, MAX_COLSPAN)
+        covered = sorted((c0, c1) for r0, r1, c0, c1 in grid[1] if r0 <= row <= r1)
+        col = 1
+        for c0, c1 in covered:
+            if c0 <= col <= c1:
+                col = c1 + 1
+        grid[1].append((row, row + rs - 1, col, col + cs - 1))
+        return [row, col, rs, cs]
+
+    def _pop_to(self, pos: int) -> None:
+        end = len(self.pieces)
+        for i, tag in zip(self.stack[pos:], self.tags[pos:]):
+            self.rows[i][13] = end
+            if tag in RAW_TEXT_TAGS:
+                self.raw_depth -= 1
+        del self.stack[pos:], self.tags[pos:], self.ords[pos:]
 
     def _close_to(self, tag: str, stop: tuple = ()) -> None:
-        tags = self._open_tags()
+        tags = self.tags
         for pos in range(len(tags) - 1, -1, -1):
             if tags[pos] in stop:
                 return
             if tags[pos] == tag:
-                del self.stack[pos:]
+                self._pop_to(pos)
                 return
 
     def _add(self, tag, attrs, text=None):
         a = dict(attrs)
-        parent = self.rows[self.stack[-1]][0] if self.stack else 0
-        ancestors = [self.rows[i][0] for i in self.stack]
         classes = (a.get("class") or "").split()
-        self.rows.append([len(self.rows) + 1, parent, len(self.stack), ancestors, tag, a.get("id"),
-                          classes, a.get("href"), a.get("title"), a.get("rowspan"), a.get("colspan"),
-                          [] if text is None else [text]])
+        node_ord = len(self.rows) + 1
+        start = len(self.pieces)
+        table = self._nearest(("table",))
+        row_node = self._nearest(("tr",), ("table",))
+        grid = [None, None, None, None]
+        if tag == "tr" and table:
+            self.grids.setdefault(table, [0, []])[0] += 1
+        elif tag in ("td", "th") and table and row_node:
+            grid = self._place(table, a.get("rowspan"), a.get("colspan"))
+        self.rows.append([node_ord, self.ords[-1] if self.ords else 0, len(self.stack), list(self.ords), tag,
+                          a.get("id"), classes, a.get("href"), a.get("title"), a.get("rowspan"), a.get("colspan"),
+                          text, start, start, table, row_node, self._nearest(("td", "th"), ("table",))] + grid)
         return len(self.rows) - 1
 
+    def _nearest(self, wanted: tuple, stop: tuple = ()) -> int:
+        """node_ord of the nearest open element with one of the wanted tags
+        (not looking past a stop tag), else 0."""
+        for pos in range(len(self.tags) - 1, -1, -1):
+            t = self.tags[pos]
+            if t in wanted:
+                return self.ords[pos]
+            if t in stop:
+                return 0
+        return 0
+
     def handle_starttag(self, tag, attrs):
-        if tag in CLOSES_P:
+        if tag in CLOSES_P and "p" in self.tags:
             self._close_to("p", stop=("table", "td", "th", "div", "li"))
         if tag in ("td", "th"):
             self._close_to("td", stop=("tr", "table"))
@@ -81,65 +147,78 @@ class _Collector(HTMLParser):
             self._close_to("tr", stop=("table",))
         elif tag == "li":
             self._close_to("li", stop=("ul", "ol"))
-        idx = self._add(tag, attrs)
+        idx = self._add(tag, attrs, "" if tag in VOID_TAGS else None)
         if tag == "br":
-            for i in self.stack:
-                self.rows[i][11].append(BR)
+            self.pieces.append(BR)
         if tag not in VOID_TAGS:
             self.stack.append(idx)
+            self.tags.append(tag)
+            self.ords.append(self.rows[idx][0])
             if tag in RAW_TEXT_TAGS:
                 self.raw_depth += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS and self.stack and self.rows[self.stack[-1]][4] == tag:
+        if tag not in VOID_TAGS and self.tags and self.tags[-1] == tag:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        tags = self._open_tags()
+        tags = self.tags
         for pos in range(len(tags) - 1, -1, -1):
             if tags[pos] == tag:
-                for i in self.stack[pos:]:
-                    if self.rows[i][4] in RAW_TEXT_TAGS:
-                        self.raw_depth -= 1
-                del self.stack[pos:]
+                self._pop_to(pos)
                 return
 
     def handle_data(self, data):
         if self.raw_depth:
             return
-        for i in self.stack:
-            self.rows[i][11].append(data)
-        if data.strip():
+        self.pieces.append(data)
+        if not data.isspace():
             self._add("#text", [], data)
 
+    def finish(self) -> None:
+        self.close()
+        self._pop_to(0)
+
 
 def parse_page(page_id: int, html: str) -> list[list]:
     c = _Collector()
     c.feed(html or "")
-    c.close()
+    c.finish()
+    pieces = c.pieces
     out = []
     for r in c.rows:
-        out.append([page_id] + r[:11] + ["".join(r[11])])
+        text = r[11] if r[11] is not None else "".join(pieces[r[12]:r[13]])
+        out.append([page_id] + r[:11] + [text] + r[14:21])
     return out
 
 
 def _nodes_from_batches(batches):
     names = NODE_SCHEMA.names
     for batch in batches:
-        cols = {n: [] for n in names}
-        ids = batch.column("page_id").to_pylist()
-        htmls = batch.column("html").to_pylist()
-        for pid, html in zip(ids, htmls):
-            for row in parse_page(pid, html):
-                for n, v in zip(names, row):
-                    cols[n].append(v)
-        yield pa.RecordBatch.from_pydict(cols, schema=NODE_SCHEMA)
+        rows = []
+        for pid, html in zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist()):
+            rows.extend(parse_page(pid, html))
+        cols = list(zip(*rows)) if rows else [[] for _ in names]
+        yield pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(cols, NODE_SCHEMA)],
+                                         schema=NODE_SCHEMA)
 
 
 def html_nodes(pages: DataFrame) -> DataFrame:
-    """One row per element and text run of each page (page_id, html)."""
-    return pages.select("page_id", "html").mapInArrow(_nodes_from_batches, NODE_DDL)
+    """One row per element and text run of each page (page_id, html).
+
+    Tokenizing costs far more per byte than scanning, so when the scan
+    yields fewer partitions than the cluster has cores (a few large files),
+    the pages are spread over more tasks first; a scan that is already
+    wide is left as it is.
+    """
+    from fletch.session import ship_package
+    ship_package(pages.sparkSession)
+    df = pages.select("page_id", "html")
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores * 2, "page_id")
+    return df.mapInArrow(_nodes_from_batches, NODE_DDL)
 
 
 def clean(c):
