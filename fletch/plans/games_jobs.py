@@ -10,6 +10,7 @@ from fletch.functions.text import lookup_key
 from fletch.operators import games as gm
 from fletch.operators import page_structure as ps
 from fletch.plans.page_jobs import stored_pages
+from fletch.session import materialize
 from fletch.sources.html import clean, html_nodes, materialized_nodes
 
 
@@ -68,12 +69,13 @@ class Boards:
         self.roles = gm.column_roles(headers, fallback_athletes=False, exclude_metric=False)
         # Checked candidate names feed the leaderboard, roster and tile jobs;
         # they are written once so those branches do not repeat the work.
-        self.checked = gm.filter_athlete_names(gm.athlete_candidates(self.records, self.roles)).checkpoint()
+        self.checked = materialize(gm.filter_athlete_names(gm.athlete_candidates(self.records, self.roles)),
+                                   "name-candidates")
         c = gm.classify_events(F.col("event_name"))
-        self.info = (self.pages.select("page_id", "championship", "event_no")
+        self.info = materialize(self.pages.select("page_id", "championship", "event_no")
                      .join(self.events, "page_id", "left")
                      .select("page_id", "championship", "event_no", "event_name",
-                             *[v.alias(k) for k, v in c.items()])).checkpoint()
+                             *[v.alias(k) for k, v in c.items()]), "page-info")
 
     def page_info(self):
         return self.info

@@ -88,3 +88,15 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(path, os.path.relpath(path, root))
     sc.addPyFile(out)
     _SHIPPED.add(key)
+
+
+def materialize(df, label: str):
+    """Write a DataFrame once as Parquet under the shared checkpoint folder
+    and read it back: later steps start from the written table (short
+    lineage, no recomputation, nothing lost with an executor). Unlike an RDD
+    checkpoint, the plan runs only once."""
+    import uuid
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -231,10 +231,9 @@ def clean(c):
 def materialized_nodes(pages: DataFrame) -> DataFrame:
     """The element relation written once to the session's checkpoint folder.
 
-    Page jobs read the relation many times (cards, tables, links, tiles); a
-    reliable checkpoint tokenizes every page exactly once, keeps the plans
-    of later steps small, and survives the loss of an executor.
+    Page jobs read the relation many times (cards, tables, links, tiles);
+    writing it tokenizes every page exactly once, keeps the plans of later
+    steps small, and survives the loss of an executor.
     """
-    from fletch.session import checkpoint_dir
-    checkpoint_dir(pages.sparkSession)
-    return html_nodes(pages).checkpoint(eager=True)
+    from fletch.session import materialize
+    return materialize(html_nodes(pages), "elements")
