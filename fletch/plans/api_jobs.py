@@ -121,6 +121,13 @@ def api_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.wide_records(long, keys, columns)
 
 
+def athlete_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Elo rating of every athlete after all decided individual matches, in
+    time order, with the number of rated matches and the peak rating."""
+    from fletch.operators.ratings import elo_ratings
+    return elo_ratings(_individual(spark, base_dir))
+
+
 def winner_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that side 1 wins, for every decided individual match from
     2026 on, from a model fitted on the earlier matches."""

@@ -142,3 +142,25 @@ def test_explode_lists_is_a_union_over_list_fields(spark):
         (2, "", (("value", "7"),)), (3, "", (("k", '{"z":{"y":[1,2]}}'),))])
     flat = {(r.rid, r.column): r.value for r in flatten_fields(rows, ["rid"]).collect()}
     assert flat[(3, "k.z.y")] == "[1,2]"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_athlete_ratings_match_sequential_elo(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    m = duckdb_frame(base, f"""SELECT * FROM ({aj._INDIVIDUAL}) x
+        WHERE won_side IS NOT NULL AND athlete_id_1 <> athlete_id_2
+        ORDER BY time_stamp, file_name, page_no, item_ord, match_ord""")
+    rating, count, peak = {}, {}, {}
+    for a, b, won in zip(m.athlete_id_1, m.athlete_id_2, m.won_side):
+        ra, rb = rating.get(a, 1500.0), rating.get(b, 1500.0)
+        e = 1 / (1 + 10 ** ((rb - ra) / 400))
+        d = 32 * ((1.0 if won == 1 else 0.0) - e)
+        rating[a], rating[b] = ra + d, rb - d
+        for x in (a, b):
+            count[x] = count.get(x, 0) + 1
+            peak[x] = max(peak.get(x, rating[x]), rating[x])
+    got = {r.athlete_id: r for r in aj.athlete_ratings(spark, base).collect()}
+    assert set(got) == set(rating)
+    for x, r in got.items():
+        assert r.rated_matches == count[x]
+        assert abs(r.rating - rating[x]) < 1e-6 and abs(r.peak - peak[x]) < 1e-6
