@@ -10,11 +10,13 @@ from fletch.operators import brackets as br
 from fletch.operators import page_structure as ps
 from fletch.operators import wiki
 from fletch.plans.page_jobs import stored_pages
+from fletch.session import materialize
 from fletch.sources.html import materialized_nodes
 
 
 class _Wiki:
-    """Wiki pages with their element relation, metadata, blocks and tables."""
+    """Wiki pages with their element relation, metadata, blocks and table
+    cells, each written once and shared by the steps of a job."""
 
     def __init__(self, spark, base_dir, latest=False, overview=None):
         pages = stored_pages(spark, base_dir, "wiki", latest=latest)
@@ -24,12 +26,22 @@ class _Wiki:
         if overview is not None:
             is_over = ~F.col("title").contains(" – ")
             meta = meta.where(is_over if overview else ~is_over)
-        self.meta = meta
-        self.ids = meta.select("page_id")
-        self.blocks = ps.page_blocks(self.nodes).join(self.ids, "page_id", "left_semi")
+        self.meta = materialize(meta, "page-titles")
+        self.ids = self.meta.select("page_id")
+        self.blocks = materialize(ps.page_blocks(self.nodes).join(self.ids, "page_id", "left_semi"), "blocks")
+        self._cells = None
 
     def cells(self):
-        return ps.table_cells(self.nodes.join(self.ids, "page_id", "left_semi"))
+        if self._cells is None:
+            self._cells = materialize(ps.table_cells(self.nodes.join(self.ids, "page_id", "left_semi")),
+                                      "table-cells")
+        return self._cells
+
+    def only(self, df, overview: bool):
+        """Rows of overview pages (title without ' – ') or of event pages."""
+        is_over = ~F.col("title").contains(" – ")
+        ids = self.meta.where(is_over if overview else ~is_over).select("page_id")
+        return df.join(ids, "page_id", "left_semi")
 
 
 def locate_section_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,15 +133,18 @@ def text_bracket_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def championship_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every bracket match of the events scheduled on each championship
     overview, with athletes' countries from the event's ranking table."""
-    events = schedule_events(spark, base_dir).select(
-        F.col("page_id").alias("overview_id"), "championship_name", "event_title", "event_url")
-    w = _Wiki(spark, base_dir, latest=True, overview=False)
-    pages = w.pages.select(F.col("page_id"), F.col("url").alias("event_url"))
-    matches, _ = br.seeded_matches(w.cells(), w.blocks, _titles(w))
-    linked = matches.join(pages, "page_id").join(events.drop("event_title"), "event_url")
+    w = _Wiki(spark, base_dir, latest=True)
     cells = w.cells()
-    located = wiki.locate_section_tables(w.blocks, w.nodes)[0].where(F.col("role") == "ranking")
-    countries = wiki.athlete_countries(cells, ps.table_records(cells), located)
+    records = materialize(ps.table_records(cells), "table-records")
+    events = wiki.schedule_events(w.only(cells, True), w.only(records, True), w.only(w.blocks, True), w.nodes,
+                                  w.only(w.meta, True))
+    events = events.select(F.col("page_id").alias("overview_id"), "championship_name", "event_title", "event_url")
+    event_blocks = w.only(w.blocks, False)
+    matches, _ = br.seeded_matches(w.only(cells, False), event_blocks, _titles(w))
+    pages = w.pages.select("page_id", F.col("url").alias("event_url"))
+    linked = matches.join(pages, "page_id").join(events.drop("event_title"), "event_url")
+    ranking = wiki.locate_section_tables(event_blocks, w.nodes)[0].where(F.col("role") == "ranking")
+    countries = wiki.athlete_countries(cells, records, ranking)
     for side in ("a", "b"):
         c = countries.select("page_id", F.col("lookup_key").alias(f"player_{side}"),
                              F.col("country").alias(f"country_{side}"))
