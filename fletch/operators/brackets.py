@@ -44,14 +44,17 @@ def seeded_entries(cells: DataFrame, tables: DataFrame) -> DataFrame:
     tkeys = ["page_id", "table_ord"]
     w_row = Window.partitionBy(*tkeys, "row").orderBy("col")
     g = (g.withColumn("_n1", F.lead("text", 1).over(w_row)).withColumn("_n2", F.lead("text", 2).over(w_row))
-          .withColumn("_left", F.lag("text", 1).over(w_row)))
+          .withColumn("_left", F.lag("text", 1).over(w_row))
+          .withColumn("_bold", F.lead("bold", 1).over(w_row) | F.lead("bold", 2).over(w_row))
+          .withColumn("_links", F.lead("link_info", 1).over(w_row)))
     first_row = g.where(F.col("row") == 1)
     starts = first_row.where((F.col("text") != "") & (F.col("_left").isNull() | (F.col("text") != F.col("_left"))))
     starts = starts.select(*tkeys, "col", F.col("text").alias("round"))
     e = g.join(starts, tkeys + ["col"])
     e = e.where(F.col("text").rlike("^[0-9]+$") & (F.col("_n1") != "") & F.col("_n2").rlike("^[0-9]"))
     e = e.select(*tkeys, "round", "col", "row", F.col("text").alias("seed"), F.col("_n1").alias("name"),
-                 F.col("_n2").alias("score"))
+                 F.col("_n2").alias("score"), F.coalesce(F.col("_bold"), F.lit(False)).alias("bold"),
+                 F.col("_links").alias("links"))
     w_round = Window.partitionBy(*tkeys, "col").orderBy("row")
     prev = F.lag(F.struct("name", "score")).over(w_round)
     e = e.withColumn("_prev", prev).where(~F.struct("name", "score").eqNullSafe(F.col("_prev"))).drop("_prev")
@@ -65,9 +68,10 @@ def pair_entries(entries: DataFrame, keys: list[str], order: str = "entry_no") -
     return e
 
 
-def seeded_matches(cells: DataFrame, blocks: DataFrame, titles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Matches of seeded bracket tables and the pages rejected for an odd
-    entry count in some round."""
+def seeded_pairs(cells: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Paired entries of seeded bracket tables (names, scores, bold marks
+    and name links of both sides) and the pages rejected for an odd entry
+    count in some round."""
     entries = seeded_entries(cells, bracket_tables(blocks))
     counts = entries.groupBy("page_id", "table_ord", "col", "round").agg(F.count(F.lit(1)).alias("n"))
     rejects = (counts.where(F.col("n") % 2 == 1).groupBy("page_id")
@@ -77,11 +81,17 @@ def seeded_matches(cells: DataFrame, blocks: DataFrame, titles: DataFrame) -> tu
                                 F.col("r.table_ord").cast("string")).alias("reason")))
     e = pair_entries(entries.join(rejects.select("page_id"), "page_id", "left_anti"), [])
     keys = ["page_id", "table_ord", "round", "col", "match_ord"]
-    m = e.groupBy(*keys).agg(
-        F.max(F.when(F.col("side") == "a", F.col("name"))).alias("player_a"),
-        F.max(F.when(F.col("side") == "a", F.col("score"))).alias("score_a"),
-        F.max(F.when(F.col("side") == "b", F.col("name"))).alias("player_b"),
-        F.max(F.when(F.col("side") == "b", F.col("score"))).alias("score_b"))
+    m = e.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("side") == s, F.col(c))).alias(f"{out}_{s}")
+        for s in ("a", "b") for c, out in (("name", "player"), ("score", "score"), ("bold", "bold"))],
+        *[F.first(F.when(F.col("side") == s, F.col("links")), ignorenulls=True).alias(f"links_{s}") for s in ("a", "b")])
+    return m, rejects
+
+
+def seeded_matches(cells: DataFrame, blocks: DataFrame, titles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Matches of seeded bracket tables, winners by the shoot-off rule, and
+    the pages rejected for an odd entry count in some round."""
+    m, rejects = seeded_pairs(cells, blocks)
     pa, pb = shootoff_pair(F.col("score_a")), shootoff_pair(F.col("score_b"))
     m = m.withColumn("winner", F.when(pb > pa, F.col("player_b")).otherwise(F.col("player_a")))
     m = m.join(titles, "page_id")

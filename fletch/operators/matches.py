@@ -17,7 +17,7 @@ from fletch.functions.text import (blank_to_null, clean_name_text, collapse_ws,
                                    strip_ws)
 
 ROLE_COLUMNS = {"a": "player_a", "b": "player_b", "winner": "winner"}
-WINNER_RULES = ("integer", "digits", "shootoff", "starred")
+WINNER_RULES = ("integer", "digits", "shootoff", "starred", "marked")
 
 
 def _side_winner(a_wins: Column, b_wins: Column) -> Column:
@@ -44,9 +44,21 @@ def winner_side(score_a: Column, score_b: Column, rule: str) -> Column:
     if rule == "starred":
         ka, kb = starred_key(score_a), starred_key(score_b)
         return F.when(kb > ka, F.lit("b")).otherwise(F.lit("a"))
+    if rule == "marked":
+        raise ValueError("the marked rule needs bold flags: use marked_winner_side")
     raise ValueError(f"unknown winner rule {rule!r}; expected one of {WINNER_RULES}")
 
 
+def marked_winner_side(bold_a: Column, bold_b: Column, score_a: Column, score_b: Column) -> Column:
+    """Marked rule: when exactly one side is marked bold it wins whatever the
+    scores; otherwise digit runs decide, any number beating an empty score,
+    and equal keys give no winner."""
+    a, b = F.coalesce(bold_a, F.lit(False)), F.coalesce(bold_b, F.lit(False))
+    ka, kb = digit_key(score_a), digit_key(score_b)
+    return (F.when(a & ~b, F.lit("a")).when(b & ~a, F.lit("b"))
+             .when(ka > kb, F.lit("a")).when(kb > ka, F.lit("b")))
+
+
 def decide_winner(df: DataFrame, rule: str, a: str = "player_a", b: str = "player_b",
                   score_a: str = "score_a", score_b: str = "score_b") -> DataFrame:
     """Add winner_side and winner (that side's text as stored)."""

@@ -130,9 +130,25 @@ def text_bracket_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return _bracket_text(spark, base_dir)[1]
 
 
+NO_PAGE = " (page does not exist)"
+
+
+def _entry_keys(links, name):
+    """Lookup keys of a bracket entry in priority order: its link's href,
+    title and text, then the cell text; each as written, then without
+    ' (page does not exist)'."""
+    link = F.get(links, 0)
+    raw = F.array(link["href"], link["title"], link["text"], name)
+    return F.filter(F.flatten(F.transform(raw, lambda k: F.array(k, F.replace(k, F.lit(NO_PAGE), F.lit(""))))),
+                    lambda k: k.isNotNull() & (k != ""))
+
+
 def championship_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every bracket match of the events scheduled on each championship
-    overview, with athletes' countries from the event's ranking table."""
+    overview, with countries from the event's ranking table (the first
+    lookup key of an entry found there wins) and winners by the marked rule
+    (a bold side wins, else digit runs decide)."""
+    from fletch.operators.matches import marked_winner_side
     w = _Wiki(spark, base_dir, latest=True)
     cells = w.cells()
     records = materialize(ps.table_records(cells), "table-records")
@@ -140,17 +156,25 @@ def championship_matches(spark: SparkSession, base_dir: str) -> DataFrame:
                                   w.only(w.meta, True))
     events = events.select(F.col("page_id").alias("overview_id"), "championship_name", "event_title", "event_url")
     event_blocks = w.only(w.blocks, False)
-    matches, _ = br.seeded_matches(w.only(cells, False), event_blocks, _titles(w))
+    pairs, _ = br.seeded_pairs(w.only(cells, False), event_blocks)
     pages = w.pages.select("page_id", F.col("url").alias("event_url"))
-    linked = matches.join(pages, "page_id").join(events.drop("event_title"), "event_url")
+    linked = pairs.join(pages, "page_id").join(events, "event_url")
     ranking = wiki.locate_section_tables(event_blocks, w.nodes)[0].where(F.col("role") == "ranking")
     countries = wiki.athlete_countries(cells, records, ranking)
     for side in ("a", "b"):
-        c = countries.select("page_id", F.col("lookup_key").alias(f"player_{side}"),
-                             F.col("country").alias(f"country_{side}"))
-        linked = linked.join(c, ["page_id", f"player_{side}"], "left")
+        keys = linked.select("page_id", "table_ord", "round", "match_ord",
+                             F.posexplode(_entry_keys(F.col(f"links_{side}"), F.col(f"player_{side}")))
+                             .alias("pos", "lookup_key"))
+        found = (keys.join(countries, ["page_id", "lookup_key"])
+                 .groupBy("page_id", "table_ord", "round", "match_ord")
+                 .agg(F.min_by("country", "pos").alias(f"country_{side}")))
+        linked = linked.join(found, ["page_id", "table_ord", "round", "match_ord"], "left")
+    side = marked_winner_side(F.col("bold_a"), F.col("bold_b"), F.col("score_a"), F.col("score_b"))
+    linked = linked.withColumn("winner_side", side)
     return linked.select(
         "overview_id", "championship_name", F.col("event_title").alias("event"), "page_id", "table_ord",
-        "round", "match_ord", "player_a", "country_a", "score_a", "player_b", "country_b", "score_b", "winner",
-        F.when(F.col("winner") == F.col("player_a"), F.col("country_a")).otherwise(F.col("country_b"))
+        "round", "match_ord", "player_a", "country_a", "score_a", "player_b", "country_b", "score_b", "winner_side",
+        F.when(F.col("winner_side") == "a", F.col("player_a")).when(F.col("winner_side") == "b", F.col("player_b"))
+        .alias("winner"),
+        F.when(F.col("winner_side") == "a", F.col("country_a")).when(F.col("winner_side") == "b", F.col("country_b"))
         .alias("winner_country"))

@@ -51,3 +51,36 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Keep the first row per key under the given ordering (row_number == 1)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read exported CSV files with a header row, every column as text unless
+    a schema is given. Quotes are doubled inside fields and surrounding
+    white space is kept, as spreadsheet exports write them."""
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if schema:
+        reader = reader.schema(schema)
+    return reader.csv(path)
+
+
+def read_json_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
+    """Stored JSON payload files as rows (file_name, body), one per file, for
+    the payload jobs; files that do not parse are reported by them, not here."""
+    df = spark.read.option("wholetext", True).option("pathGlobFilter", glob).text(folder)
+    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+
+
+def consolidate(frames: list[DataFrame]) -> DataFrame:
+    """Append tables of several events or editions by column name, keeping
+    duplicates; columns missing from a table are null there."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def preview(df: DataFrame, order: list[str], n: int = 20) -> DataFrame:
+    """The first n rows in a stated order (a limit is only meaningful with
+    an order)."""
+    return df.orderBy(*order).limit(n)
