@@ -37,9 +37,17 @@ def bracket_tables(blocks: DataFrame) -> DataFrame:
     return t.select("page_id", F.col("node_ord").alias("table_node"), "table_ord")
 
 
-def seeded_entries(cells: DataFrame, tables: DataFrame) -> DataFrame:
+BRONZE_LABEL = "Bronze medal match"
+
+
+def seeded_entries(cells: DataFrame, tables: DataFrame, split_medals: bool = False) -> DataFrame:
     """(seed, name, score) entries at each round's start column, with
-    repeats of the previous entry (row spans) dropped."""
+    repeats of the previous entry (row spans) dropped.
+
+    With split_medals, entries below a 'Bronze medal match' label row of a
+    finals table, from the label's column rightward, form the bronze round;
+    the entries above it keep their column's round (the gold medal match).
+    """
     g = cells.drop("table_ord").join(tables, ["page_id", "table_node"])
     tkeys = ["page_id", "table_ord"]
     w_row = Window.partitionBy(*tkeys, "row").orderBy("col")
@@ -55,6 +63,13 @@ def seeded_entries(cells: DataFrame, tables: DataFrame) -> DataFrame:
     e = e.select(*tkeys, "round", "col", "row", F.col("text").alias("seed"), F.col("_n1").alias("name"),
                  F.col("_n2").alias("score"), F.coalesce(F.col("_bold"), F.lit(False)).alias("bold"),
                  F.col("_links").alias("links"))
+    if split_medals:
+        label = (g.where(F.col("text") == BRONZE_LABEL).groupBy(*tkeys)
+                 .agg(F.min(F.struct("row", "col")).alias("_b")))
+        e = e.join(label, tkeys, "left")
+        bronze = F.col("_b").isNotNull() & (F.col("row") > F.col("_b.row")) & (F.col("col") >= F.col("_b.col"))
+        e = (e.withColumn("round", F.when(bronze, F.lit(BRONZE_LABEL)).otherwise(F.col("round")))
+              .withColumn("col", F.when(bronze, -F.col("col")).otherwise(F.col("col"))).drop("_b"))
     w_round = Window.partitionBy(*tkeys, "col").orderBy("row")
     prev = F.lag(F.struct("name", "score")).over(w_round)
     e = e.withColumn("_prev", prev).where(~F.struct("name", "score").eqNullSafe(F.col("_prev"))).drop("_prev")
@@ -68,11 +83,11 @@ def pair_entries(entries: DataFrame, keys: list[str], order: str = "entry_no") -
     return e
 
 
-def seeded_pairs(cells: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+def seeded_pairs(cells: DataFrame, blocks: DataFrame, split_medals: bool = False) -> tuple[DataFrame, DataFrame]:
     """Paired entries of seeded bracket tables (names, scores, bold marks
     and name links of both sides) and the pages rejected for an odd entry
     count in some round."""
-    entries = seeded_entries(cells, bracket_tables(blocks))
+    entries = seeded_entries(cells, bracket_tables(blocks), split_medals)
     counts = entries.groupBy("page_id", "table_ord", "col", "round").agg(F.count(F.lit(1)).alias("n"))
     rejects = (counts.where(F.col("n") % 2 == 1).groupBy("page_id")
                .agg(F.min(F.struct("table_ord", "round", "n")).alias("r"))

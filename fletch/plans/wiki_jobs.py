@@ -146,8 +146,9 @@ def _entry_keys(links, name):
 def championship_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every bracket match of the events scheduled on each championship
     overview, with countries from the event's ranking table (the first
-    lookup key of an entry found there wins) and winners by the marked rule
-    (a bold side wins, else digit runs decide)."""
+    lookup key of an entry found there wins), winners by the marked rule (a
+    bold side wins, else digit runs decide) and the bronze medal match of
+    finals tables told apart from the gold medal match."""
     from fletch.operators.matches import marked_winner_side
     w = _Wiki(spark, base_dir, latest=True)
     cells = w.cells()
@@ -156,7 +157,7 @@ def championship_matches(spark: SparkSession, base_dir: str) -> DataFrame:
                                   w.only(w.meta, True))
     events = events.select(F.col("page_id").alias("overview_id"), "championship_name", "event_title", "event_url")
     event_blocks = w.only(w.blocks, False)
-    pairs, _ = br.seeded_pairs(w.only(cells, False), event_blocks)
+    pairs, _ = br.seeded_pairs(w.only(cells, False), event_blocks, split_medals=True)
     pages = w.pages.select("page_id", F.col("url").alias("event_url"))
     linked = pairs.join(pages, "page_id").join(events, "event_url")
     ranking = wiki.locate_section_tables(event_blocks, w.nodes)[0].where(F.col("role") == "ranking")

@@ -189,3 +189,25 @@ def test_text_bracket_fills_plan_and_rejects_short_sections(spark):
     assert got[-1] == (12, "Gold medal match", "TeamW", "TeamX", "TeamW")
     assert [r.page_id for r in rejects.collect()] == [2]
     assert matches.where("page_id = 2").count() == 0
+
+
+FINALS = """<h1 id="firstHeading">Cup – Women's individual</h1><div class="mw-parser-output">
+<h2 id="Competition_bracket">Competition bracket</h2>
+<table><tr><th colspan="3">Semifinals</th><th colspan="3">Gold medal match</th></tr>
+<tr><td>1</td><td>Ana</td><td>6</td><td rowspan="2">1</td><td rowspan="2">Ana</td><td rowspan="2">7</td></tr>
+<tr><td>4</td><td>Di</td><td>2</td></tr>
+<tr><td>2</td><td>Bo</td><td>6</td><td rowspan="2">2</td><td rowspan="2">Bo</td><td rowspan="2">3</td></tr>
+<tr><td>3</td><td>Cy</td><td>4</td></tr>
+<tr><td></td><td></td><td></td><td colspan="3">Bronze medal match</td></tr>
+<tr><td></td><td></td><td></td><td>4</td><td>Di</td><td>6</td></tr>
+<tr><td></td><td></td><td></td><td>3</td><td>Cy</td><td>5</td></tr></table></div>"""
+
+
+def test_finals_table_tells_bronze_from_gold(spark):
+    pages = pages_df(spark, [(1, "u1", "wiki", FINALS)])
+    nodes = html_nodes(pages)
+    pairs, rejects = br.seeded_pairs(ps.table_cells(nodes), ps.page_blocks(nodes), split_medals=True)
+    got = sorted((r.round, r.player_a, r.player_b) for r in pairs.collect())
+    assert got == [("Bronze medal match", "Di", "Cy"), ("Gold medal match", "Ana", "Bo"),
+                   ("Semifinals", "Ana", "Di"), ("Semifinals", "Bo", "Cy")]
+    assert rejects.count() == 0
