@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from fletch.functions.text import lookup_key
 from fletch.operators import games as gm
 from fletch.operators import page_structure as ps
-from fletch.plans.page_jobs import stored_pages
+from fletch.plans.page_jobs import site_nodes, stored_pages
 from fletch.session import materialize
-from fletch.sources.html import clean, html_nodes, materialized_nodes
+from fletch.sources.html import clean, materialized_nodes
 
 
 def _games(spark, base_dir, latest=False):
@@ -20,11 +20,11 @@ def _games(spark, base_dir, latest=False):
 
 def event_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event cards that open fixtures, with index, label and active flag."""
-    return gm.event_cards(html_nodes(_games(spark, base_dir))).drop("node_ord")
+    return gm.event_cards(site_nodes(spark, base_dir, "games")).drop("node_ord")
 
 
 def classify_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    cards = gm.event_cards(html_nodes(_games(spark, base_dir)))
+    cards = gm.event_cards(site_nodes(spark, base_dir, "games"))
     return gm.event_classes(cards)
 
 
@@ -33,14 +33,18 @@ def pair_event_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def match_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gm.match_tiles(html_nodes(_games(spark, base_dir)))
+    return gm.match_tiles(site_nodes(spark, base_dir, "games"))
 
 
 def label_tile_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
-    nodes = html_nodes(_games(spark, base_dir))
+    nodes = site_nodes(spark, base_dir, "games")
     return gm.label_tile_rounds(gm.match_tiles(nodes), gm.round_labels(nodes))
 
 
+def _boards(spark, base_dir) -> "Boards":
+    return Boards(_leaderboard_pages(spark, base_dir), site_nodes(spark, base_dir, "games", True))
+
+
 def _leaderboard_pages(spark, base_dir, require_plain_path=False):
     pages = gm.with_url_fields(_games(spark, base_dir, latest=True))
     pages = pages.where(F.col("path").endswith("/leaderboard") & F.col("stage").isNull())
@@ -51,7 +55,8 @@ def _leaderboard_pages(spark, base_dir, require_plain_path=False):
 
 def div_grid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = gm.with_url_fields(_games(spark, base_dir, latest=True)).where(F.col("path").endswith("/leaderboard"))
-    nodes = html_nodes(pages)
+    nodes = materialize(site_nodes(spark, base_dir, "games", True).join(pages.select("page_id"), "page_id",
+                                                                         "left_semi"), "board-elements")
     return gm.div_grid_rows(nodes, gm.active_labels(gm.event_cards(nodes)))
 
 
@@ -59,9 +64,14 @@ class Boards:
     """Leaderboard pages with their element relation, cards, table records,
     column roles and checked athlete-name candidates."""
 
-    def __init__(self, pages: DataFrame):
+    def __init__(self, pages: DataFrame, nodes: DataFrame | None = None):
         self.pages = pages
-        self.nodes = materialized_nodes(self.pages)
+        if nodes is None:
+            self.nodes = materialized_nodes(self.pages)
+        else:
+            # The page choice (current fetch, path) is applied once and written,
+            # so the many reads of the elements below do not repeat it.
+            self.nodes = materialize(nodes.join(pages.select("page_id"), "page_id", "left_semi"), "board-elements")
         self.cards = gm.event_cards(self.nodes)
         self.events = gm.active_labels(self.cards)
         self.records = ps.table_records(ps.table_cells(self.nodes))
@@ -82,13 +92,13 @@ class Boards:
 
 
 def infer_column_roles(spark: SparkSession, base_dir: str) -> DataFrame:
-    boards = Boards(_leaderboard_pages(spark, base_dir))
+    boards = _boards(spark, base_dir)
     headers = boards.records.select("page_id", "table_ord", "col", "header").distinct()
     return gm.column_roles(headers)
 
 
 def filter_athlete_names(spark: SparkSession, base_dir: str) -> DataFrame:
-    b = Boards(_leaderboard_pages(spark, base_dir))
+    b = _boards(spark, base_dir)
     rows = b.checked.select("page_id", "table_ord", "data_row").distinct().withColumn(
         "row_ord", F.row_number().over(Window.partitionBy("page_id").orderBy("table_ord", "data_row")).cast("int"))
     out = b.checked.join(rows, ["page_id", "table_ord", "data_row"])
@@ -97,7 +107,8 @@ def filter_athlete_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
     """One leaderboard table for all events: event, state, athlete, score."""
-    return leaderboard_table(_leaderboard_pages(spark, base_dir))
+    b = _boards(spark, base_dir)
+    return gm.leaderboard_rows(b.checked, b.events)
 
 
 def leaderboard_table(pages: DataFrame) -> DataFrame:
@@ -113,7 +124,7 @@ def leaderboard_pages(pages: DataFrame) -> DataFrame:
 
 
 def collect_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gm.collect_rosters(Boards(_leaderboard_pages(spark, base_dir)).checked)
+    return gm.collect_rosters(_boards(spark, base_dir).checked)
 
 
 def _rosters_with_info(b: Boards) -> DataFrame:
@@ -123,7 +134,7 @@ def _rosters_with_info(b: Boards) -> DataFrame:
 def merge_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rosters accumulated per championship, category and state over the
     events up to each event number, distinct by exact name."""
-    r = _rosters_with_info(Boards(_leaderboard_pages(spark, base_dir)))
+    r = _rosters_with_info(_boards(spark, base_dir))
     keys = ["championship", "category", "state_key"]
     w = Window.partitionBy(*keys).orderBy("event_no").rangeBetween(Window.unboundedPreceding, 0)
     r = r.withColumn("acc", F.collect_list(F.struct("event_no", "page_id", "members")).over(w))
@@ -158,7 +169,7 @@ def _derived(b: Boards) -> DataFrame:
 
 
 def derive_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _derived(Boards(_leaderboard_pages(spark, base_dir))).select("page_id", "state_key", "members")
+    return _derived(_boards(spark, base_dir)).select("page_id", "state_key", "members")
 
 
 def _resolved(b: Boards) -> DataFrame:
@@ -177,13 +188,14 @@ def _resolved(b: Boards) -> DataFrame:
 
 
 def resolve_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _resolved(Boards(_leaderboard_pages(spark, base_dir)))
+    return _resolved(_boards(spark, base_dir))
 
 
 def export_event_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells of every games leaderboard table, named for per-table export."""
     pages = _leaderboard_pages(spark, base_dir, require_plain_path=True)
-    nodes = materialized_nodes(pages)
+    nodes = materialize(site_nodes(spark, base_dir, "games", True).join(pages.select("page_id"), "page_id",
+                                                                         "left_semi"), "board-elements")
     records = ps.table_records(ps.table_cells(nodes))
     events = gm.active_labels(gm.event_cards(nodes))
     counts = records.groupBy("page_id").agg(F.countDistinct("table_ord").alias("n_tables"))
@@ -215,7 +227,8 @@ def _tile_matches(spark, base_dir, attach: bool) -> DataFrame:
     games = _games(spark, base_dir, latest=True)
     fields = gm.with_url_fields(games)
     brackets = fields.where(F.col("path").endswith("/elimination") | (F.col("stage") == "elimination"))
-    nodes = materialized_nodes(brackets)
+    nodes = materialize(site_nodes(spark, base_dir, "games", True).join(brackets.select("page_id"), "page_id",
+                                                                         "left_semi"), "bracket-elements")
     tiles = gm.match_tiles(nodes)
     rounds = gm.label_tile_rounds(tiles, gm.round_labels(nodes))
     keys = ["page_id", "bracket_ord", "col_ord", "tile_ord"]
@@ -225,7 +238,7 @@ def _tile_matches(spark, base_dir, attach: bool) -> DataFrame:
     t = t.where(F.coalesce(F.col("name_a"), F.col("state_a")).isNotNull()
                 | F.coalesce(F.col("name_b"), F.col("state_b")).isNotNull())
     if attach:
-        b = Boards(_leaderboard_pages(spark, base_dir))
+        b = _boards(spark, base_dir)
         pairs = gm.pair_event_pages(games.drop("html")).select(
             F.col("bracket_page_id").alias("page_id"), F.col("leaderboard_page_id"))
         resolved = _resolved(b)

@@ -6,12 +6,15 @@ because the optimizer cannot push filters through the Python tokenizer.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fletch.functions.text import slugify
 from fletch.operators import page_structure as ps
-from fletch.sources.html import html_nodes, materialized_nodes
+from fletch.sources.html import html_nodes
+from fletch.session import materialize_path, table_path
 from fletch.sources.tables import read_table
 
 PAGE_COLUMNS = ["page_id", "url", "site", "fetched_at", "html"]
@@ -26,21 +29,37 @@ def stored_pages(spark: SparkSession, base_dir: str, site: str | None = None,
     return ps.latest_fetches(pages) if latest else pages
 
 
+_ELEMENT_TABLES: dict = {}
+
+
+def site_nodes(spark: SparkSession, base_dir: str, site: str | None = None, latest: bool = False) -> DataFrame:
+    """The element relation of a site's stored pages (every fetch, or the
+    current fetch per url), written once per data folder and application
+    and shared by every page job that runs after it."""
+    path = table_path(base_dir, "stored_pages")
+    stamp = os.path.getmtime(path) if os.path.exists(path) else None
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), site, latest, stamp)
+    done = _ELEMENT_TABLES.get(key)
+    if not (done and os.path.exists(done)):
+        done = materialize_path(html_nodes(stored_pages(spark, base_dir, site, latest)), "elements")
+        _ELEMENT_TABLES[key] = done
+    return spark.read.parquet(done)
+
+
 def page_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title and base URL of every stored fetch."""
     pages = stored_pages(spark, base_dir)
-    return ps.page_metadata(pages, html_nodes(pages))
+    return ps.page_metadata(pages, site_nodes(spark, base_dir))
 
 
 def page_links(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = stored_pages(spark, base_dir)
-    return ps.page_links(pages, html_nodes(pages)).select("page_id", "link_ord", "href", "title", "text",
+    return ps.page_links(pages, site_nodes(spark, base_dir)).select("page_id", "link_ord", "href", "title", "text",
                                                           "abs_url")
 
 
 def _wiki_blocks(spark, base_dir):
-    pages = stored_pages(spark, base_dir, "wiki")
-    nodes = materialized_nodes(pages)
+    nodes = site_nodes(spark, base_dir, "wiki")
     return ps.page_blocks(nodes), nodes
 
 
@@ -64,14 +83,12 @@ def section_text(spark: SparkSession, base_dir: str, headings=ps.SECTION_HEADING
 
 
 def table_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = stored_pages(spark, base_dir)
-    return ps.table_cells(materialized_nodes(pages)).select(
+    return ps.table_cells(site_nodes(spark, base_dir)).select(
         "page_id", "table_ord", "row", "col", "cell_ord", "is_origin", "is_header", "bold", "text", "links")
 
 
 def table_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = stored_pages(spark, base_dir)
-    return ps.table_records(ps.table_cells(materialized_nodes(pages))).drop("row")
+    return ps.table_records(ps.table_cells(site_nodes(spark, base_dir))).drop("row")
 
 
 def add_slug(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,7 +103,7 @@ def route_pages(spark: SparkSession, base_dir: str, edition: str = EDITION) -> D
     """Route wiki pages by title: overview, individual, team or mixed team;
     other event pages go to rejects with a reason."""
     pages = stored_pages(spark, base_dir, "wiki")
-    nodes = html_nodes(pages)
+    nodes = site_nodes(spark, base_dir, "wiki")
     meta = ps.page_metadata(pages, nodes)
     knockout = (nodes.where(F.col("element_id") == "Knockout_round").select("page_id").distinct()
                 .withColumn("has_knockout", F.lit(True)))

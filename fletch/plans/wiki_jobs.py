@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from fletch.operators import brackets as br
 from fletch.operators import page_structure as ps
 from fletch.operators import wiki
-from fletch.plans.page_jobs import stored_pages
+from fletch.plans.page_jobs import site_nodes, stored_pages
 from fletch.session import materialize
-from fletch.sources.html import materialized_nodes
 
 
 class _Wiki:
@@ -21,7 +20,7 @@ class _Wiki:
     def __init__(self, spark, base_dir, latest=False, overview=None):
         pages = stored_pages(spark, base_dir, "wiki", latest=latest)
         self.pages = pages
-        self.nodes = materialized_nodes(pages)
+        self.nodes = site_nodes(spark, base_dir, "wiki", latest)
         meta = ps.page_metadata(pages, self.nodes)
         if overview is not None:
             is_over = ~F.col("title").contains(" – ")

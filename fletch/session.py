@@ -95,8 +95,13 @@ def materialize(df, label: str):
     and read it back: later steps start from the written table (short
     lineage, no recomputation, nothing lost with an executor). Unlike an RDD
     checkpoint, the plan runs only once."""
+    return df.sparkSession.read.parquet(materialize_path(df, label))
+
+
+def materialize_path(df, label: str) -> str:
+    """Write a DataFrame as Parquet under the shared checkpoint folder and
+    return the folder it was written to."""
     import uuid
-    spark = df.sparkSession
-    path = os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(checkpoint_dir(df.sparkSession), f"{label}-{uuid.uuid4().hex[:12]}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return path
