@@ -142,7 +142,7 @@ def medal_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# SQL statements of the results, run by DuckDB in the tests
 
 _FIRST_COPIES = """(SELECT * FROM api_responses
   QUALIFY row_number() OVER (PARTITION BY file_name, page_no ORDER BY response_id) = 1)"""

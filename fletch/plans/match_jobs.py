@@ -2,8 +2,8 @@
 
 Each job is job(spark, base_dir) -> DataFrame. Raw exports can hold the same
 file loaded twice; rows sharing (source_file, line_no) are copies, so most
-jobs first keep one row per line. Constants ending in _SQL are reference SQL
-stating the same result over the stored tables.
+jobs first keep one row per line. Constants ending in _SQL are SQL statements
+stating the same result over the stored tables, used by the tests.
 """
 
 from __future__ import annotations
@@ -132,7 +132,7 @@ def clean_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# SQL statements of the results, run by DuckDB in the tests
 
 def _winner_sql(side_expr: str, keys: str) -> str:
     return f"""

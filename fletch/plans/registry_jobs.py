@@ -100,7 +100,7 @@ def enrich_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# SQL statements of the results, run by DuckDB in the tests
 
 def _clean_event(x: str) -> str:
     return (f"upper({strip(f'replace(replace({x}, {chr(39)}MEDAL TALLY - {chr(39)}, {chr(39)}{chr(39)}), '

@@ -1,6 +1,6 @@
-"""SQL text fragments for the reference SQL that accompanies some jobs.
+"""SQL text fragments for the SQL statements that accompany some jobs.
 
-The reference SQL states what a job returns in plain SQL over the stored
+Such a statement says what a job returns in plain SQL over the stored
 tables (registered as views under their own names); the tests run it with
 DuckDB and compare it with the Spark result. DuckDB's regular expressions
 treat \\s as ASCII only, so Unicode white space is spelled out.

@@ -1,4 +1,4 @@
-"""API payload jobs compared with reference SQL, or with plain-Python
+"""API payload jobs compared with SQL statements, or with plain-Python
 versions of the same rules where SQL cannot state them."""
 
 import json
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_sql_statement(spark, data_root, folder, job, sql):
     base = os.path.join(data_root, folder)
     assert_same_rows(job(spark, base), duckdb_frame(base, sql))
 

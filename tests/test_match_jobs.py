@@ -1,4 +1,4 @@
-"""Match-export jobs compared with their reference SQL on small and odd data."""
+"""Match-export jobs compared with their SQL statements on small and odd data."""
 
 import os
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_sql_statement(spark, data_root, folder, job, sql):
     base = os.path.join(data_root, folder)
     assert_same_rows(job(spark, base), duckdb_frame(base, sql))
 

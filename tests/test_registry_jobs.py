@@ -1,4 +1,4 @@
-"""Registry and enrichment jobs compared with their reference SQL."""
+"""Registry and enrichment jobs compared with their SQL statements."""
 
 import os
 
@@ -26,6 +26,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_sql_statement(spark, data_root, folder, job, sql):
     base = os.path.join(data_root, folder)
     assert_same_rows(job(spark, base), duckdb_frame(base, sql))
