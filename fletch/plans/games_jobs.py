@@ -41,8 +41,21 @@ def label_tile_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
     return gm.label_tile_rounds(gm.match_tiles(nodes), gm.round_labels(nodes))
 
 
+_BOARDS: dict = {}
+
+
 def _boards(spark, base_dir) -> "Boards":
-    return Boards(_leaderboard_pages(spark, base_dir), site_nodes(spark, base_dir, "games", True))
+    """The leaderboard pages' shared tables, built once per data folder and
+    application (they are written tables, so later jobs only read them)."""
+    import os
+
+    from fletch.session import table_path
+    path = table_path(base_dir, "stored_pages")
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir),
+           os.path.getmtime(path) if os.path.exists(path) else None)
+    if key not in _BOARDS:
+        _BOARDS[key] = Boards(_leaderboard_pages(spark, base_dir), site_nodes(spark, base_dir, "games", True))
+    return _BOARDS[key]
 
 
 def _leaderboard_pages(spark, base_dir, require_plain_path=False):
