@@ -55,6 +55,37 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, mode: str =
     return q
 
 
+def start_continuous(stream: DataFrame, handler, checkpoint: str, mode: str = "append",
+                     every: str = "1 minute"):
+    """Keep processing new rows at a fixed interval; returns the running
+    query (stop it with query.stop(); a later start resumes from the
+    checkpoint)."""
+    return (stream.writeStream.outputMode(mode).foreachBatch(handler)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
+def continuous_jobs(spark: SparkSession, base_dir: str, root: str, every: str = "1 minute") -> dict:
+    """Start the three incremental jobs over base_dir, keeping their state
+    and results under root; read the current tables with current_snapshots,
+    current_api_matches and current_leaderboards."""
+    from fletch.sources.tables import read_table
+    pages_schema = read_table(spark, base_dir, "stored_pages").schema
+    api_schema = read_table(spark, base_dir, "api_responses").schema
+    aliases = read_table(spark, base_dir, "label_aliases")
+    snap, api, boards = (os.path.join(root, x) for x in ("page-snapshots", "api-matches", "leaderboards"))
+    return {
+        "page_snapshots": start_continuous(
+            snapshot_updates(table_stream(spark, base_dir, "stored_pages", pages_schema)),
+            snapshot_handler(snap), os.path.join(snap, "_progress"), "update", every),
+        "api_matches": start_continuous(
+            table_stream(spark, base_dir, "api_responses", api_schema), api_match_handler(api, aliases),
+            os.path.join(api, "_progress"), "append", every),
+        "leaderboards": start_continuous(
+            table_stream(spark, base_dir, "stored_pages", pages_schema), leaderboard_handler(boards),
+            os.path.join(boards, "_progress"), "append", every),
+    }
+
+
 def new_state_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for a job's state under the shared checkpoint folder."""
     root = checkpoint_dir(spark)
