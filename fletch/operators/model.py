@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fletch.operators.payloads import athlete_sides
+from fletch.session import materialize
 
 # 2026-01-01T00:00:00Z in epoch seconds: matches from then on are scored.
 TEST_FROM = 1767225600
@@ -52,7 +53,8 @@ def match_features(ind: DataFrame) -> DataFrame:
 def winner_model(ind: DataFrame, test_from: int = TEST_FROM) -> tuple[DataFrame, DataFrame]:
     """Fit a logistic regression on matches before test_from and score the
     matches from then on; returns (scores, labelled test rows)."""
-    feats = match_features(ind)
+    # Features are written once: fitting reads the training rows many times.
+    feats = materialize(match_features(ind), "model-features")
     train = feats.where(F.col("time_stamp") < test_from)
     test = feats.where(F.col("time_stamp") >= test_from)
     stages = [
