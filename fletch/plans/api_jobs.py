@@ -115,7 +115,9 @@ def api_records(spark: SparkSession, base_dir: str) -> DataFrame:
     dotted names, which grows with the payload schema, not with the data.
     """
     from fletch.operators import records as rec
-    long = flatten_structs(spark, base_dir)
+    from fletch.session import materialize
+    # Written once: it is read for the column list and again for the pivot.
+    long = materialize(flatten_structs(spark, base_dir), "record-fields")
     keys = ["endpoint", "file_name", "page_no", "response_id", "record_ord"]
     columns = sorted(r[0] for r in long.select("column").distinct().collect())
     return rec.wide_records(long, keys, columns)
