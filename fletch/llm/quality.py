@@ -14,13 +14,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fletch.llm.frames import byte_view, documents, gram_counts, map_texts, sampled
+from fletch.llm.frames import byte_view, documents, gram_counts, map_texts, sampled, text_slices
+from fletch.session import ship_package
 
 DIMS = 2048
 # Texts on which the linear model is trained, about.
@@ -169,6 +171,19 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: list[str], text: s
     return map_texts(docs, keep, text, "quality double, good_reports double, accepted boolean", step)
 
 
+def accepted(docs: DataFrame, model: QualityModel, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of `docs` whose text has a quality of at least `least`, as they are."""
+    ship_package(docs.sparkSession)
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+        scores = [model.score(Measures.of(part.column(0))) for part in text_slices(batch, 0)]
+        return pd.Series(np.concatenate([*scores, []]) >= least)
+
+    return docs.where(good(F.col(text).cast("string")))
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document and whether it is worth training on."""
     docs = documents(spark, base_dir)
