@@ -71,7 +71,7 @@ def starred_key(score: Column) -> Column:
     """
     tokens = F.filter(F.split(collapse_ws(F.coalesce(score, F.lit(""))), " "), lambda t: t != "")
     head = F.get(tokens, 0)
-    tail = F.slice(tokens, 2, 1 << 20)
+    tail = F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1)))
     marked_tail = F.get(F.filter(tail, lambda t: t.rlike(r"[+*]")), 0)
     primary = first_digit_run(head)
     tb_num = (F.when(F.coalesce(head, F.lit("")).rlike(r"[+*]"), first_digit_run(head))

@@ -173,7 +173,10 @@ def text_matches(entries: DataFrame, plans: DataFrame, titles: DataFrame) -> tup
     planned = planned.where((F.col("match_ord") >= F.col("first_match")) & (F.col("match_ord") <= F.col("last_match")))
     needed = plans.groupBy("kind", "section").agg(F.max("last_match").alias("needed"))
     have = m.groupBy("page_id", "kind", "section").agg(F.max("match_ord").alias("have"))
-    short = (have.join(F.broadcast(needed), ["kind", "section"]).where(F.col("have") < F.col("needed"))
+    # every section of the plan counts, also one without a single entry
+    expected = entries.select("page_id", "kind").distinct().join(F.broadcast(needed), "kind")
+    have = expected.join(have, ["page_id", "kind", "section"], "left").withColumn("have", F.coalesce("have", F.lit(0)))
+    short = (have.where(F.col("have") < F.col("needed"))
              .groupBy("page_id").agg(F.min(F.struct("section", "have", "needed")).alias("s"))
              .select("page_id", F.lit("text_brackets").alias("stage"),
                      F.concat(F.lit("section '"), F.col("s.section"), F.lit("' has "),

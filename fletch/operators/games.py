@@ -196,7 +196,9 @@ def name_reason(candidate: Column, state_key: Column) -> Column:
 def athlete_candidates(records: DataFrame, roles: DataFrame) -> DataFrame:
     """Candidate names of the athlete cells of each leaderboard data row,
     with the row's state and score, numbered across the row."""
-    r = records.join(roles.select("page_id", "table_ord", "col", "role"), ["page_id", "table_ord", "col"])
+    with_state = roles.where("role = 'state'").select("page_id", "table_ord").distinct()
+    r = records.join(roles.select("page_id", "table_ord", "col", "role"), ["page_id", "table_ord", "col"]) \
+        .join(with_state, ["page_id", "table_ord"], "left_semi")
     per_row = r.groupBy("page_id", "table_ord", "data_row").agg(
         F.max(F.when(F.col("role") == "state", F.col("value"))).alias("state"),
         F.max(F.when(F.col("role") == "score", F.col("value"))).alias("score"),
@@ -345,9 +347,11 @@ def div_grid_rows(nodes: DataFrame, events: DataFrame) -> DataFrame:
     player = F.when(ok(c(3), c(4)), c(3)).when(ok(c(2), c(3)), c(2))
     state = F.when(ok(c(3), c(4)), c(4)).when(ok(c(2), c(3)), c(3))
     out = per_row.select("page_id", "parent_ord", player.alias("player_name"), state.alias("state_name"),
-                         F.element_at("cells", -1).alias("score")).where(F.col("player_name").isNotNull())
+                         F.element_at("cells", -1).alias("score"))
+    # numbers count the rows on the page, those without an athlete included
     w = Window.partitionBy("page_id").orderBy("parent_ord")
-    out = out.withColumn("row_ord", F.row_number().over(w).cast("int")).join(events, "page_id", "left")
+    out = out.withColumn("row_ord", F.row_number().over(w).cast("int")) \
+        .where(F.col("player_name").isNotNull()).join(events, "page_id", "left")
     return out.select("page_id", "row_ord", "event_name", "player_name", "state_name", "score")
 
 

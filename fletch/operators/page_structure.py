@@ -67,9 +67,17 @@ def page_metadata(pages: DataFrame, nodes: DataFrame) -> DataFrame:
 
 @F.pandas_udf(StringType())
 def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
-    """Resolve a reference against a base URL (RFC 3986 rules)."""
+    """Resolve a reference against a base URL (RFC 3986 rules); null where
+    the reference is malformed."""
     from urllib.parse import urljoin
-    return pd.Series([None if h is None else urljoin(b or "", h) for b, h in zip(base, href)])
+
+    def resolved(b, h):
+        try:
+            return None if h is None else urljoin(b or "", h)
+        except ValueError:
+            return None
+
+    return pd.Series([resolved(b, h) for b, h in zip(base, href)], dtype=object)
 
 
 def page_links(pages: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -256,7 +264,7 @@ def table_origin_cells(nodes: DataFrame) -> DataFrame:
     cells = cells.withColumn("cell_ord", F.row_number().over(
         Window.partitionBy("page_id", "table_ord").orderBy("node_ord")).cast("int"))
     return cells.select("page_id", "table_ord", "table_node", "row", "cell_ord", "node_ord", "tag", "rowspan",
-                        "colspan", "grid_col", "rowspan_n", "colspan_n", "last_row",
+                        "colspan", "grid_col", "rowspan_n", "grid_cols", "last_row",
                         F.coalesce("bold", F.lit(False)).alias("bold"), "text",
                         F.coalesce("_links", F.array().cast(
                             "array<struct<node_ord:int,href:string,title:string,text:string>>")).alias("link_info"))
@@ -272,8 +280,7 @@ def table_cells(nodes: DataFrame) -> DataFrame:
     """
     cells = table_origin_cells(nodes)
     rows = F.sequence(F.col("row"), F.least(F.col("row") + F.col("rowspan_n") - 1, F.col("last_row")))
-    cols = F.sequence(F.col("grid_col"), F.col("grid_col") + F.col("colspan_n") - 1)
-    out = (cells.withColumn("_r", F.explode(rows)).withColumn("_c", F.explode(cols)))
+    out = (cells.withColumn("_r", F.explode(rows)).withColumn("_c", F.explode("grid_cols")))
     return out.select("page_id", "table_ord", F.col("_r").cast("int").alias("row"), F.col("_c").cast("int").alias("col"),
                       "cell_ord", ((F.col("_r") == F.col("row")) & (F.col("_c") == F.col("grid_col"))).alias("is_origin"),
                       (F.col("tag") == "th").alias("is_header"), "bold", clean(F.col("text")).alias("text"),
@@ -306,9 +313,12 @@ def table_records(cells: DataFrame) -> DataFrame:
     hdr = hdr.withColumn("base", F.when(F.coalesce(h, F.lit("")) == "",
                                         F.concat(F.lit("column_"), F.col("col").cast("string"))).otherwise(h))
     wd = Window.partitionBy("page_id", "table_ord", "base").orderBy("col")
-    hdr = hdr.withColumn("_n", F.row_number().over(wd))
-    hdr = hdr.select("page_id", "table_ord", "col", F.when(F.col("_n") == 1, F.col("base"))
-                     .otherwise(F.concat(F.col("base"), F.lit("_"), F.col("_n").cast("string"))).alias("header"))
+    # the second pass is for headers that equal one numbered in the first
+    for _ in range(2):
+        hdr = hdr.withColumn("_n", F.row_number().over(wd)).withColumn(
+            "base", F.when(F.col("_n") == 1, F.col("base"))
+            .otherwise(F.concat(F.col("base"), F.lit("_"), F.col("_n").cast("string"))))
+    hdr = hdr.select("page_id", "table_ord", "col", F.col("base").alias("header"))
     data = labelled.where("is_data")
     rows = data.groupBy("page_id", "table_ord", "row").agg(
         F.map_from_entries(F.collect_list(F.struct("col", "text"))).alias("vals"))

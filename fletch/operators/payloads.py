@@ -270,7 +270,7 @@ def trim_page_runs(responses: DataFrame) -> DataFrame:
     """Pages of each file up to and including its first empty page."""
     df = with_parsed(responses.select("response_id", "file_name", "page_no", "body"))
     df = df.select("response_id", "file_name", "page_no",
-                   (F.col("valid") & (F.size(record_list(F.col("v"))) == 0)).alias("empty"))
+                   (F.col("valid") & (F.coalesce(F.size(record_list(F.col("v"))), F.lit(0)) <= 0)).alias("empty"))
     w = Window.partitionBy("file_name", "page_no").orderBy("response_id")
     df = df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     stop = (df.where("empty").groupBy("file_name").agg(F.min("page_no").alias("stop_page")))

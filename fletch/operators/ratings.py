@@ -36,12 +36,12 @@ def rating_matches(ind: DataFrame) -> DataFrame:
     return m.join(prev, "ok")
 
 
-def elo_ratings(ind: DataFrame, k: float = K, start: float = START, max_rounds: int = 100000) -> DataFrame:
+def elo_ratings(ind: DataFrame, k: float = K, start: float = START) -> DataFrame:
     """Ratings after all rated matches: athlete_id, rating, rated_matches, peak."""
     pending = materialize(rating_matches(ind), "elo-pending")
     spark = ind.sparkSession
     ratings = spark.createDataFrame([], "athlete_id string, rating double, rated_matches bigint, peak double")
-    for _ in range(max_rounds):
+    while True:
         ids = pending.select(F.col("ok").alias("dep"))
         frontier = (pending.join(ids, F.col("prev1") == F.col("dep"), "left_anti")
                     .join(ids, F.col("prev2") == F.col("dep"), "left_anti"))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from fletch.sources.payloads import vget
 
-# Nested objects are opened this many levels deep; deeper ones stay whole
-# (as JSON text) under their dotted prefix.
-MAX_DEPTH = 8
+# Nested objects are opened this many levels at a time, until none is left.
+LEVELS_PER_PASS = 8
 
 
 def _as_map(v: Column) -> Column:
@@ -62,14 +61,22 @@ def explode_lists(records: DataFrame, keys: list[str]) -> DataFrame:
 def flatten_fields(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Nested objects of each row's fields as dotted names, lists kept whole:
     keys + row_ord, _group, column, value (JSON text)."""
-    entries = F.map_entries("fields")
-    for _ in range(MAX_DEPTH):
-        entries = F.flatten(F.transform(entries, lambda e: F.when(
-            _as_map(e["value"]).isNotNull() & (F.size(_as_map(e["value"])) > 0),
-            F.transform(F.map_entries(_as_map(e["value"])),
-                        lambda c: F.struct(F.concat(e["key"], F.lit("."), c["key"]).alias("key"),
-                                           c["value"].alias("value")))).otherwise(F.array(e))))
-    out = rows.select(*keys, "row_ord", "_group", F.explode(entries).alias("e"))
+    open_object = lambda v: _as_map(v).isNotNull() & (F.size(_as_map(v)) > 0)
+
+    def opened(entries: Column) -> Column:
+        for _ in range(LEVELS_PER_PASS):
+            entries = F.flatten(F.transform(entries, lambda e: F.when(
+                open_object(e["value"]),
+                F.transform(F.map_entries(_as_map(e["value"])),
+                            lambda c: F.struct(F.concat(e["key"], F.lit("."), c["key"]).alias("key"),
+                                               c["value"].alias("value")))).otherwise(F.array(e))))
+        return entries
+
+    columns = [*keys, "row_ord", "_group"]
+    out = rows.select(*columns, F.explode(opened(F.map_entries("fields"))).alias("e"))
+    while not (deeper := out.where(open_object(F.col("e.value")))).isEmpty():
+        out = out.where(~F.coalesce(open_object(F.col("e.value")), F.lit(False))) \
+            .union(deeper.select(*columns, F.explode(opened(F.array("e"))).alias("e")))
     return out.select(*keys, "row_ord", "_group", F.col("e.key").alias("column"),
                       F.to_json(F.col("e.value")).alias("value"))
 

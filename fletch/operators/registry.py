@@ -180,18 +180,18 @@ def repair_winners(df: DataFrame, rows: DataFrame) -> DataFrame:
     """Where the winner has no birth date (a team label, say), the side with
     the greater digit-run list becomes the winner and is looked up again."""
     ka, kb = digit_key(F.col("score_a")), digit_key(F.col("score_b"))
-    new_winner = (F.when(F.col("winner_dob").isNull() & (ka > kb), F.col("player_a"))
-                  .when(F.col("winner_dob").isNull() & (kb > ka), F.col("player_b")))
-    df = df.withColumn("_new_winner", new_winner)
+    retried = F.coalesce(F.col("winner_dob").isNull() & (ka != kb), F.lit(False))
+    df = df.withColumn("_retried", retried).withColumn(
+        "_new_winner", F.when(F.col("_retried"), F.when(ka > kb, F.col("player_a")).otherwise(F.col("player_b"))))
     best = best_dated_records(rows).select(F.col("name").alias("_rn"), F.col("dob").alias("_rdob"),
                                            F.col("state_unit").alias("_rstate"))
     df = df.join(best, F.col("_new_winner") == F.col("_rn"), "left")
-    repaired = F.col("_new_winner").isNotNull()
-    return (df.withColumn("repaired", repaired)
-              .withColumn("winner", F.when(repaired, F.col("_new_winner")).otherwise(F.col("winner")))
-              .withColumn("winner_dob", F.when(repaired, F.col("_rdob")).otherwise(F.col("winner_dob")))
-              .withColumn("winner_state", F.when(repaired, F.col("_rstate")).otherwise(F.col("winner_state")))
-              .drop("_new_winner", "_rn", "_rdob", "_rstate"))
+    retried = F.col("_retried")
+    return (df.withColumn("repaired", retried & ~F.col("_new_winner").eqNullSafe(F.col("winner")))
+              .withColumn("winner", F.when(retried, F.col("_new_winner")).otherwise(F.col("winner")))
+              .withColumn("winner_dob", F.when(retried, F.col("_rdob")).otherwise(F.col("winner_dob")))
+              .withColumn("winner_state", F.when(retried, F.col("_rstate")).otherwise(F.col("winner_state")))
+              .drop("_retried", "_new_winner", "_rn", "_rdob", "_rstate"))
 
 
 def registry_coverage(lines: DataFrame, rows: DataFrame, fixes: DataFrame) -> DataFrame:

@@ -75,15 +75,14 @@ def upset_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _record_rows(spark, base_dir):
-    """Records of the pages a paging loop would have read (first copies, up
-    to each request's first empty page), exploded over their list fields."""
+    """Records of the first copy of every valid page, exploded over their list
+    fields."""
     from pyspark.sql import functions as F
 
     from fletch.operators import records as rec
-    from fletch.sources.payloads import record_list, with_parsed
+    from fletch.sources.payloads import keep_first_copies, record_list, with_parsed
     responses = _responses(spark, base_dir)
-    kept = pl.trim_page_runs(responses).select("response_id")
-    parsed = with_parsed(responses.join(kept, "response_id", "left_semi")).where("valid")
+    parsed = with_parsed(keep_first_copies(responses, responses)).where("valid")
     records = parsed.select("endpoint", "file_name", "page_no", "response_id",
                             F.posexplode(record_list(F.col("v"))).alias("pos", "record"))
     records = records.withColumn("record_ord", (F.col("pos") + 1).cast("int")).drop("pos")

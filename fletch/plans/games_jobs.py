@@ -47,12 +47,9 @@ _BOARDS: dict = {}
 def _boards(spark, base_dir) -> "Boards":
     """The leaderboard pages' shared tables, built once per data folder and
     application (they are written tables, so later jobs only read them)."""
-    import os
-
-    from fletch.session import table_path
-    path = table_path(base_dir, "stored_pages")
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir),
-           os.path.getmtime(path) if os.path.exists(path) else None)
+    from fletch.session import path_status, table_path
+    key = (spark.sparkContext.applicationId, base_dir,
+           path_status(spark, table_path(base_dir, "stored_pages")).get("modified"))
     if key not in _BOARDS:
         _BOARDS[key] = Boards(_leaderboard_pages(spark, base_dir), site_nodes(spark, base_dir, "games", True))
     return _BOARDS[key]

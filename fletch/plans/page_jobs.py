@@ -6,7 +6,6 @@ because the optimizer cannot push filters through the Python tokenizer.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from fletch.functions.text import slugify
 from fletch.operators import page_structure as ps
 from fletch.sources.html import html_nodes
-from fletch.session import materialize_path, table_path
+from fletch.session import materialize_path, path_status, table_path
 from fletch.sources.tables import read_table
 
 PAGE_COLUMNS = ["page_id", "url", "site", "fetched_at", "html"]
@@ -37,10 +36,9 @@ def site_nodes(spark: SparkSession, base_dir: str, site: str | None = None, late
     current fetch per url), written once per data folder and application
     and shared by every page job that runs after it."""
     path = table_path(base_dir, "stored_pages")
-    stamp = os.path.getmtime(path) if os.path.exists(path) else None
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), site, latest, stamp)
+    key = (spark.sparkContext.applicationId, base_dir, site, latest, path_status(spark, path).get("modified"))
     done = _ELEMENT_TABLES.get(key)
-    if not (done and os.path.exists(done)):
+    if not (done and path_status(spark, done)):
         done = materialize_path(html_nodes(stored_pages(spark, base_dir, site, latest)), "elements")
         _ELEMENT_TABLES[key] = done
     return spark.read.parquet(done)

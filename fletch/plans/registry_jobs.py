@@ -213,11 +213,12 @@ d AS (SELECT c.*, b1.dob AS player_a_dob, b1.state_unit AS player_a_state, b2.do
       FROM c LEFT JOIN {_BEST} b1 ON b1.name = c.player_a LEFT JOIN {_BEST} b2 ON b2.name = c.player_b
              LEFT JOIN {_BEST} b3 ON b3.name = c.winner0),
 r AS (SELECT d.*, CASE WHEN dob0 IS NULL AND ka > kb THEN player_a
-                       WHEN dob0 IS NULL AND kb > ka THEN player_b END AS new_winner FROM d),
-f AS (SELECT r.*, new_winner IS NOT NULL AS repaired,
-             CASE WHEN new_winner IS NOT NULL THEN new_winner ELSE winner0 END AS winner,
-             CASE WHEN new_winner IS NOT NULL THEN b4.dob ELSE dob0 END AS winner_dob,
-             CASE WHEN new_winner IS NOT NULL THEN b4.state_unit ELSE state0 END AS winner_state
+                       WHEN dob0 IS NULL AND kb > ka THEN player_b END AS new_winner,
+             coalesce(dob0 IS NULL AND ka <> kb, false) AS retried FROM d),
+f AS (SELECT r.*, retried AND new_winner IS DISTINCT FROM winner0 AS repaired,
+             CASE WHEN retried THEN new_winner ELSE winner0 END AS winner,
+             CASE WHEN retried THEN b4.dob ELSE dob0 END AS winner_dob,
+             CASE WHEN retried THEN b4.state_unit ELSE state0 END AS winner_state
       FROM r LEFT JOIN {_BEST} b4 ON b4.name = r.new_winner)"""
 
 ENRICHED_MATCHES_SQL = _ENRICHED_BASE + """

@@ -44,11 +44,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by spark.checkpoint.dir.
 
-    The cluster names a shared folder in that setting; it is only set here
-    when nothing is configured (local runs and tests), using a fresh folder.
+    The cluster names a shared folder in that setting. Only a local session,
+    whose executors share this machine's disk, gets a fresh folder without it.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         current = tempfile.mkdtemp(prefix="fletch-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
@@ -60,6 +62,17 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def path_status(spark: SparkSession, path: str) -> dict:
+    """Whether a path of any file system is a folder and when it was last
+    modified; empty if there is nothing."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = there.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(there):
+        return {}
+    status = files.getFileStatus(there)
+    return {"folder": status.isDirectory(), "modified": status.getModificationTime()}
+
+
 _SHIPPED: set = set()
 
 

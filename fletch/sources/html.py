@@ -34,27 +34,22 @@ NODE_SCHEMA = pa.schema([
     ("element_id", pa.string()), ("classes", pa.list_(pa.string())), ("href", pa.string()),
     ("title", pa.string()), ("rowspan", pa.string()), ("colspan", pa.string()), ("text", pa.string()),
     ("table_node", pa.int32()), ("row_node", pa.int32()), ("cell_node", pa.int32()),
-    ("grid_row", pa.int32()), ("grid_col", pa.int32()), ("rowspan_n", pa.int32()), ("colspan_n", pa.int32()),
+    ("grid_row", pa.int32()), ("grid_col", pa.int32()), ("rowspan_n", pa.int32()), ("grid_cols", pa.list_(pa.int32())),
 ])
 
 NODE_DDL = ("page_id bigint, node_ord int, parent_ord int, depth int, ancestors array<int>, tag string, "
             "element_id string, classes array<string>, href string, title string, rowspan string, "
             "colspan string, text string, table_node int, row_node int, cell_node int, grid_row int, grid_col int, "
-            "rowspan_n int, colspan_n int")
+            "rowspan_n int, grid_cols array<int>")
 
 
-# Span limits of the HTML table model.
-MAX_ROWSPAN = 65534
-MAX_COLSPAN = 1000
-
-
-def _span(value, limit: int) -> int:
+def _span(value) -> int:
     """A span attribute as a count: missing, non-numeric or zero counts 1."""
     try:
         n = int(str(value).strip())
     except (TypeError, ValueError):
         return 1
-    return min(n, limit) if n > 0 else 1
+    return n if n > 0 else 1
 
 
 class _Collector(HTMLParser):
@@ -74,23 +69,25 @@ class _Collector(HTMLParser):
         self.ords = []       # their node ordinals
         self.pieces = []
         self.raw_depth = 0
-        self.grids = {}      # table node_ord -> [rows seen, spans [(row0, row1, col0, col1)]]
+        self.grids = {}      # table node_ord -> [rows seen, {column: last row held}]
 
     def _place(self, table: int, rowspan, colspan) -> list:
-        """HTML table model: the cell takes the first column of the current
-        row not covered by an earlier cell; spans are kept as rectangles."""
-        grid = self.grids.setdefault(table, [0, []])
+        """The cell takes the first columns of the current row that no earlier
+        cell holds; a wide cell continues behind columns held from above. The
+        table's last row ends all row spans, so long ones are cut to an int."""
+        grid = self.grids.setdefault(table, [0, {}])
         row = grid[0]
         if row == 0:
             return [None, None, None, None]
-        rs, cs = _span(rowspan, MAX_ROWSPAN), _span(colspan, MAX_COLSPAN)
-        covered = sorted((c0, c1) for r0, r1, c0, c1 in grid[1] if r0 <= row <= r1)
-        col = 1
-        for c0, c1 in covered:
-            if c0 <= col <= c1:
-                col = c1 + 1
-        grid[1].append((row, row + rs - 1, col, col + cs - 1))
-        return [row, col, rs, cs]
+        rs, cs = min(_span(rowspan), 1 << 30), _span(colspan)
+        held, cols, col = grid[1], [], 1
+        while len(cols) < cs:
+            if held.get(col, 0) < row:
+                cols.append(col)
+            col += 1
+        for col in cols:
+            held[col] = row + rs - 1
+        return [row, cols[0], rs, cols]
 
     def _pop_to(self, pos: int) -> None:
         end = len(self.pieces)
@@ -118,7 +115,7 @@ class _Collector(HTMLParser):
         row_node = self._nearest(("tr",), ("table",))
         grid = [None, None, None, None]
         if tag == "tr" and table:
-            self.grids.setdefault(table, [0, []])[0] += 1
+            self.grids.setdefault(table, [0, {}])[0] += 1
         elif tag in ("td", "th") and table and row_node:
             grid = self._place(table, a.get("rowspan"), a.get("colspan"))
         self.rows.append([node_ord, self.ords[-1] if self.ords else 0, len(self.stack), list(self.ords), tag,

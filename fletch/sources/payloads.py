@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fletch.functions.text import strip_ws
-
 # Keys searched, in order, for the record list of an object body.
 RECORD_KEYS = ("Items", "items", "Results", "results", "Data", "data")
 
@@ -24,25 +22,7 @@ MATCH = (f"struct<Phase:int,Cat:string,TimeStamp:bigint,IsLive:boolean,"
 MATCH_ITEM = f"struct<Code:string,Matches:array<{MATCH}>>"
 QUALIFICATION_RESULT = f"struct<Rnk:int,Score:int,Gold:int,Xnine:int,Athlete:{ATHLETE}>"
 
-_CLOSERS = {"{": "}", "[": "]"}
-
-
-def parsed(body: Column) -> Column:
-    """The body as a variant, or null when it is not valid JSON."""
-    return F.try_parse_json(body)
-
-
-def is_valid_json(body: Column) -> Column:
-    """One complete JSON value with only white space around it.
-
-    try_parse_json rejects truncated and malformed text; a container must
-    also end with its own closing bracket, which rejects trailing text after
-    the value.
-    """
-    t = strip_ws(body)
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    closed = (F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(F.lit(True)))
-    return parsed(body).isNotNull() & closed
+_END = "~end~"
 
 
 def vget(v: Column, path: str, type_: str) -> Column:
@@ -68,9 +48,19 @@ def record_list(v: Column) -> Column:
 
 
 def with_parsed(responses: DataFrame) -> DataFrame:
-    """Add the parsed body (v) and its validity flag (valid)."""
-    return (responses.withColumn("v", parsed(F.col("body")))
-                     .withColumn("valid", is_valid_json(F.col("body"))))
+    """Add the parsed body (v) and whether it is one complete JSON value
+    (valid); v is null where it is not.
+
+    The parser stops after the first value. Each body is therefore parsed as
+    the first element of an array that a marker ends: text after the value
+    breaks the array or adds elements. Objects may repeat a key.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]')))
+    parts = vget(F.col("_parts"), "$", "array<variant>")
+    valid = F.coalesce((F.size(parts) == 2) & (vget(F.get(parts, 1), "$", "string") == _END), F.lit(False))
+    return (responses.withColumn("_parts", pair).withColumn("valid", valid)
+                     .withColumn("v", F.when(F.col("valid"), F.get(parts, 0))).drop("_parts"))
 
 
 def first_copy_ids(responses: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fletch.operators import payloads as pl
-from fletch.session import checkpoint_dir, table_path
+from fletch.session import checkpoint_dir, path_status, table_path
 from fletch.sources.payloads import with_parsed
 
 
@@ -31,7 +31,7 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, schema: StructTy
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if path_status(spark, path).get("folder"):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)
 
@@ -42,7 +42,7 @@ def _write_batch(df: DataFrame, root: str, part: str, batch_id: int) -> None:
 
 def _read_parts(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
     path = os.path.join(root, part)
-    if not os.path.isdir(path):
+    if not path_status(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.option("basePath", path).parquet(path)
 
