@@ -40,42 +40,76 @@ def bracket_tables(blocks: DataFrame) -> DataFrame:
 BRONZE_LABEL = "Bronze medal match"
 
 
-def seeded_entries(cells: DataFrame, tables: DataFrame, split_medals: bool = False) -> DataFrame:
+def seeded_entries(cells: DataFrame, tables: DataFrame) -> DataFrame:
     """(seed, name, score) entries at each round's start column, with
     repeats of the previous entry (row spans) dropped.
 
-    With split_medals, entries below a 'Bronze medal match' label row of a
-    finals table, from the label's column rightward, form the bronze round;
-    the entries above it keep their column's round (the gold medal match).
+    A 'Bronze medal match' cell below the first row ends the last round; the
+    entries below it that start in its first column are the bronze round.
     """
     g = cells.drop("table_ord").join(tables, ["page_id", "table_node"])
     tkeys = ["page_id", "table_ord"]
     w_row = Window.partitionBy(*tkeys, "row").orderBy("col")
     g = (g.withColumn("_n1", F.lead("text", 1).over(w_row)).withColumn("_n2", F.lead("text", 2).over(w_row))
-          .withColumn("_left", F.lag("text", 1).over(w_row))
-          .withColumn("_bold", F.lead("bold", 1).over(w_row) | F.lead("bold", 2).over(w_row))
-          .withColumn("_links", F.lead("link_info", 1).over(w_row)))
+          .withColumn("_left", F.lag("text", 1).over(w_row)))
     first_row = g.where(F.col("row") == 1)
     starts = first_row.where((F.col("text") != "") & (F.col("_left").isNull() | (F.col("text") != F.col("_left"))))
-    starts = starts.select(*tkeys, "col", F.col("text").alias("round"))
-    e = g.join(starts, tkeys + ["col"])
-    e = e.where(F.col("text").rlike("^[0-9]+$") & (F.col("_n1") != "") & F.col("_n2").rlike("^[0-9]"))
-    e = e.select(*tkeys, "round", "col", "row", F.col("text").alias("seed"), F.col("_n1").alias("name"),
-                 F.col("_n2").alias("score"), F.coalesce(F.col("_bold"), F.lit(False)).alias("bold"),
-                 F.col("_links").alias("links"))
-    if split_medals:
-        label = (g.where(F.col("text") == BRONZE_LABEL).groupBy(*tkeys)
-                 .agg(F.min(F.struct("row", "col")).alias("_b")))
-        e = e.join(label, tkeys, "left")
-        bronze = F.col("_b").isNotNull() & (F.col("row") > F.col("_b.row")) & (F.col("col") >= F.col("_b.col"))
-        e = (e.withColumn("round", F.when(bronze, F.lit(BRONZE_LABEL)).otherwise(F.col("round")))
-              .withColumn("col", F.when(bronze, -F.col("col")).otherwise(F.col("col"))).drop("_b"))
+    starts = starts.select(*tkeys, "col", F.col("text").alias("round"),
+                           (F.col("col") == F.max("col").over(Window.partitionBy(*tkeys))).alias("_last"))
+    label = (g.where((F.col("text") == BRONZE_LABEL) & (F.col("row") > 1)).groupBy(*tkeys)
+             .agg(F.min(F.struct("row", "col")).alias("_b")))
+    e = g.where(F.col("text").rlike("^[0-9]+$") & (F.col("_n1") != "") & F.col("_n2").rlike("^[0-9]"))
+    e = e.join(starts, tkeys + ["col"], "left").join(label, tkeys, "left")
+    below = F.coalesce(F.col("row") > F.col("_b.row"), F.lit(False))
+    bronze = below & (F.col("col") == F.col("_b.col"))
+    e = e.select(*tkeys, F.when(bronze, F.lit(BRONZE_LABEL)).when(~(below & F.col("_last")), F.col("round")).alias("round"),
+                 F.when(bronze, -F.col("col")).otherwise(F.col("col")).alias("col"), "row",
+                 F.col("text").alias("seed"), F.col("_n1").alias("name"), F.col("_n2").alias("score"))
+    e = e.where(F.col("round").isNotNull())
     w_round = Window.partitionBy(*tkeys, "col").orderBy("row")
     prev = F.lag(F.struct("name", "score")).over(w_round)
     e = e.withColumn("_prev", prev).where(~F.struct("name", "score").eqNullSafe(F.col("_prev"))).drop("_prev")
     return e.withColumn("entry_no", F.row_number().over(w_round))
 
 
+# Texts that name a round wherever they stand in a bracket table.
+ROUND_LABEL = (r"(?i)^(round of [0-9]+|1/[0-9]+ eliminations?|quarter-?finals?|semi-?finals?|finals?"
+               r"|(gold|bronze) medal match|(first|second|third|preliminary) round)$")
+
+
+def labelled_entries(cells: DataFrame, tables: DataFrame, total_last: DataFrame) -> DataFrame:
+    """Entries of brackets whose round labels span their columns.
+
+    A column belongs to the closest label above, so labels may stand again
+    further down and the bronze match may have one of its own. Under a label an
+    entry is a seed, which may be missing, a name and one or more scores: the
+    total comes first, on the pages in `total_last` last. An entry without a
+    name keeps its place with a null name."""
+    tkeys = ["page_id", "table_ord"]
+    g = cells.drop("table_ord").join(tables, ["page_id", "table_node"])
+    label = (F.col("text") != "") & ((F.col("row") == 1) | F.col("text").rlike(ROUND_LABEL))
+    g = g.withColumn("_first", F.min("col").over(Window.partitionBy(*tkeys, "row", "cell_ord")))
+    g = g.withColumn("_label", label).withColumn("_own", F.last(
+        F.when(F.col("_label"), F.struct(F.col("row").alias("at"), F.col("_first").alias("col"),
+                                         F.col("text").alias("round"))), ignorenulls=True)
+        .over(Window.partitionBy(*tkeys, "col").orderBy("row")))
+    g = g.where(~F.col("_label") & F.col("_own").isNotNull() & F.col("is_origin"))
+    place = F.col("col") - F.col("_own.col")
+    scores = F.array_sort(F.collect_list(F.when((place > 1) & (F.col("text") != ""), F.struct("col", "text"))))
+    e = g.groupBy(*tkeys, "row", F.col("_own.col").alias("col"), F.col("_own.round").alias("round")).agg(
+        F.max(F.when(place == 1, F.col("text"))).alias("name"), scores.alias("_scores"),
+        F.max(F.when(place > 0, F.col("bold"))).alias("bold"),
+        F.max_by("link_info", F.when(place == 1, F.lit(1))).alias("links"))
+    # without a name cell of its own the row only continues or pads other cells
+    e = e.where(F.col("name").isNotNull() & ((F.col("name") != "") | (F.size("_scores") > 0)))
+    e = e.join(total_last.select("page_id", F.lit(True).alias("_total_last")), "page_id", "left")
+    score = F.when(F.col("_total_last"), F.try_element_at("_scores", F.lit(-1))["text"]) \
+        .otherwise(F.get("_scores", F.lit(0))["text"])
+    return e.select(*tkeys, "round", "col", "row", F.when(F.col("name") != "", F.col("name")).alias("name"),
+                    score.alias("score"), F.coalesce("bold", F.lit(False)).alias("bold"), "links",
+                    F.row_number().over(Window.partitionBy(*tkeys, "round", "col").orderBy("row")).alias("entry_no"))
+
+
 def pair_entries(entries: DataFrame, keys: list[str], order: str = "entry_no") -> DataFrame:
     """Entries 1 and 2, 3 and 4, ... of each group become matches."""
     e = entries.withColumn("match_ord", ((F.col(order) + 1) / 2).cast("int"))
@@ -83,11 +117,10 @@ def pair_entries(entries: DataFrame, keys: list[str], order: str = "entry_no") -
     return e
 
 
-def seeded_pairs(cells: DataFrame, blocks: DataFrame, split_medals: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Paired entries of seeded bracket tables (names, scores, bold marks
-    and name links of both sides) and the pages rejected for an odd entry
-    count in some round."""
-    entries = seeded_entries(cells, bracket_tables(blocks), split_medals)
+def entry_pairs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Paired entries (every column that names a side's name, score, bold mark
+    or links, for both sides) and the pages rejected for an odd entry count in
+    some round."""
     counts = entries.groupBy("page_id", "table_ord", "col", "round").agg(F.count(F.lit(1)).alias("n"))
     rejects = (counts.where(F.col("n") % 2 == 1).groupBy("page_id")
                .agg(F.min(F.struct("table_ord", "round", "n")).alias("r"))
@@ -96,17 +129,17 @@ def seeded_pairs(cells: DataFrame, blocks: DataFrame, split_medals: bool = False
                                 F.col("r.table_ord").cast("string")).alias("reason")))
     e = pair_entries(entries.join(rejects.select("page_id"), "page_id", "left_anti"), [])
     keys = ["page_id", "table_ord", "round", "col", "match_ord"]
-    m = e.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("side") == s, F.col(c))).alias(f"{out}_{s}")
-        for s in ("a", "b") for c, out in (("name", "player"), ("score", "score"), ("bold", "bold"))],
-        *[F.first(F.when(F.col("side") == s, F.col("links")), ignorenulls=True).alias(f"links_{s}") for s in ("a", "b")])
+    sides = {c: out for c, out in (("name", "player"), ("score", "score"), ("bold", "bold"), ("links", "links"))
+             if c in entries.columns}
+    m = e.groupBy(*keys).agg(*[F.max_by(c, F.when(F.col("side") == s, F.lit(1))).alias(f"{out}_{s}")
+                               for s in ("a", "b") for c, out in sides.items()])
     return m, rejects
 
 
 def seeded_matches(cells: DataFrame, blocks: DataFrame, titles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Matches of seeded bracket tables, winners by the shoot-off rule, and
     the pages rejected for an odd entry count in some round."""
-    m, rejects = seeded_pairs(cells, blocks)
+    m, rejects = entry_pairs(seeded_entries(cells, bracket_tables(blocks)))
     pa, pb = shootoff_pair(F.col("score_a")), shootoff_pair(F.col("score_b"))
     m = m.withColumn("winner", F.when(pb > pa, F.col("player_b")).otherwise(F.col("player_a")))
     m = m.join(titles, "page_id")
@@ -199,3 +232,49 @@ def page_kind(title: Column) -> Column:
     t = F.lower(title)
     return (F.when(t.contains("mixed team"), F.lit("mixed_team")).when(t.contains("team"), F.lit("team"))
              .otherwise(F.lit("individual")))
+
+
+def round_stage(label: Column) -> Column:
+    """Players of a round: 8 for quarter-finals, 2 for the final; 3 stands for
+    the bronze medal match, null for preliminary and unknown rounds."""
+    t = F.replace(F.lower(label), F.lit("-"), F.lit(""))
+    return (F.when(t.rlike("^round of [0-9]+$"), F.regexp_extract(t, "([0-9]+)$", 1).try_cast("int"))
+             .when(t.rlike("^1/[0-9]+ eliminations?$"), F.regexp_extract(t, "^1/([0-9]+)", 1).try_cast("int") * 2)
+             .when(t.rlike("^quarterfinals?$"), 8).when(t.rlike("^semifinals?$"), 4)
+             .when(t.isin("final", "gold medal match"), 2).when(t == "bronze medal match", 3))
+
+
+def bracket_breaks(matches: DataFrame) -> DataFrame:
+    """Players who could not have reached their round, or vanish after a win.
+
+    Problems by event (championship_url, event_title): 'not_won' plays in a
+    stage without a win in the next larger one, 'missing' won a match but does
+    not play in the next smaller stage, 'bronze' plays for bronze without a lost
+    semi-final. Undecided matches never make a problem."""
+    event = ["championship_url", "event_title"]
+    side = F.explode(F.array(*[F.struct(F.col(f"player_{s}").alias("player"), F.lit(s).alias("side")) for s in ("a", "b")]))
+    rows = matches.select(*event, round_stage(F.col("round")).alias("stage"), "winner_side", side.alias("s")) \
+        .where(F.col("stage").isNotNull())
+    won = F.col("winner_side") == F.col("s.side")
+    players = rows.where(F.col("s.player").isNotNull()).groupBy(*event, "stage", F.col("s.player").alias("player")).agg(
+        F.max(F.coalesce(won, F.lit(False))).alias("won"), F.max(F.coalesce(won, F.lit(True))).alias("may_have_won"),
+        F.max(F.coalesce(~won, F.lit(True))).alias("may_have_lost"))
+    by_size = Window.partitionBy(*event).orderBy("stage")
+    stages = rows.select(*event, "stage").distinct()
+    chain = stages.where("stage != 3").select(*event, "stage", F.lead("stage").over(by_size).alias("larger"),
+                                              F.lag("stage").over(by_size).alias("smaller"))
+    semis = stages.where("stage = 4").select(*event, F.lit(3).alias("stage"), F.lit(4).alias("larger"),
+                                             F.lit(None).cast("int").alias("smaller"))
+    placed = players.join(chain.unionByName(semis), event + ["stage"])
+    there = players.select(*event, F.col("stage").alias("_stage"), "player", F.col("may_have_won").alias("_won"),
+                           F.col("may_have_lost").alias("_lost"))
+    before = placed.where("larger is not null").join(there.withColumnRenamed("_stage", "larger"),
+                                                     event + ["larger", "player"], "left")
+    bronze = F.col("stage") == 3
+    earned = F.coalesce(F.when(bronze, F.col("_lost")).otherwise(F.col("_won")), F.lit(False))
+    unearned = before.where(~earned).select(
+        *event, F.when(bronze, F.lit("bronze")).otherwise(F.lit("not_won")).alias("problem"), "stage", "player")
+    missing = placed.where("won and smaller is not null").join(
+        there.withColumnRenamed("_stage", "smaller"), event + ["smaller", "player"], "left_anti") \
+        .select(*event, F.lit("missing").alias("problem"), "stage", "player")
+    return unearned.unionByName(missing)

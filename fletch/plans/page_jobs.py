@@ -21,8 +21,13 @@ EDITION = "2022 Asian Games"
 
 
 def stored_pages(spark: SparkSession, base_dir: str, site: str | None = None,
-                 latest: bool = False) -> DataFrame:
-    pages = read_table(spark, base_dir, "stored_pages", PAGE_COLUMNS)
+                 latest: bool = False, table: str = "stored_pages") -> DataFrame:
+    """Pages of a table; event_pages holds wiki pages only and has no site."""
+    if table == "event_pages":
+        pages = read_table(spark, base_dir, table, [c for c in PAGE_COLUMNS if c != "site"]) \
+            .withColumn("site", F.lit("wiki"))
+    else:
+        pages = read_table(spark, base_dir, table, PAGE_COLUMNS)
     if site:
         pages = pages.where(F.col("site") == site)
     return ps.latest_fetches(pages) if latest else pages
@@ -31,15 +36,16 @@ def stored_pages(spark: SparkSession, base_dir: str, site: str | None = None,
 _ELEMENT_TABLES: dict = {}
 
 
-def site_nodes(spark: SparkSession, base_dir: str, site: str | None = None, latest: bool = False) -> DataFrame:
+def site_nodes(spark: SparkSession, base_dir: str, site: str | None = None, latest: bool = False,
+               table: str = "stored_pages") -> DataFrame:
     """The element relation of a site's stored pages (every fetch, or the
     current fetch per url), written once per data folder and application
     and shared by every page job that runs after it."""
-    path = table_path(base_dir, "stored_pages")
-    key = (spark.sparkContext.applicationId, base_dir, site, latest, path_status(spark, path).get("modified"))
+    path = table_path(base_dir, table)
+    key = (spark.sparkContext.applicationId, base_dir, table, site, latest, path_status(spark, path).get("modified"))
     done = _ELEMENT_TABLES.get(key)
     if not (done and path_status(spark, done)):
-        done = materialize_path(html_nodes(stored_pages(spark, base_dir, site, latest)), "elements")
+        done = materialize_path(html_nodes(stored_pages(spark, base_dir, site, latest, table)), "elements")
         _ELEMENT_TABLES[key] = done
     return spark.read.parquet(done)
 

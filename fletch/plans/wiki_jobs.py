@@ -3,6 +3,8 @@ event links, ranking countries and bracket matches."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,20 @@ from fletch.plans.page_jobs import site_nodes, stored_pages
 from fletch.session import materialize
 
 
+ALL_PAGES = ("stored_pages", "event_pages")
+# Editions whose brackets give the total after the scores of the ends.
+TOTAL_LAST_EDITIONS = ("2022 Asian Games", "2022 Meridian Games")
+
+
 class _Wiki:
     """Wiki pages with their element relation, metadata, blocks and table
     cells, each written once and shared by the steps of a job."""
 
-    def __init__(self, spark, base_dir, latest=False, overview=None):
-        pages = stored_pages(spark, base_dir, "wiki", latest=latest)
+    def __init__(self, spark, base_dir, latest=False, overview=None, tables=("stored_pages",)):
+        # no url is in two tables, so the latest fetch is chosen in each
+        pages = reduce(DataFrame.unionByName, [stored_pages(spark, base_dir, "wiki", latest, t) for t in tables])
         self.pages = pages
-        self.nodes = site_nodes(spark, base_dir, "wiki", latest)
+        self.nodes = reduce(DataFrame.unionByName, [site_nodes(spark, base_dir, "wiki", latest, t) for t in tables])
         meta = ps.page_metadata(pages, self.nodes)
         if overview is not None:
             is_over = ~F.col("title").contains(" – ")
@@ -104,7 +112,7 @@ def seeded_bracket_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _seeded(spark, base_dir):
-    w = _Wiki(spark, base_dir, latest=True, overview=False)
+    w = _Wiki(spark, base_dir, latest=True, overview=False, tables=ALL_PAGES)
     return br.seeded_matches(w.cells(), w.blocks, _titles(w))
 
 
@@ -144,37 +152,61 @@ def _entry_keys(links, name):
 
 def championship_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every bracket match of the events scheduled on each championship
-    overview, with countries from the event's ranking table (the first
-    lookup key of an entry found there wins), winners by the marked rule (a
-    bold side wins, else digit runs decide) and the bronze medal match of
-    finals tables told apart from the gold medal match."""
+    overview. Athletes have the country of the event's ranking table (the first
+    lookup key of an entry found there wins) or the one in parentheses after
+    their name, teams their roster from that table. A bold side wins, else digit
+    runs decide."""
+    return _championship(spark, base_dir)[0]
+
+
+def championship_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event pages left out of championship_matches, with the reason."""
+    return _championship(spark, base_dir)[1]
+
+
+def _championship(spark, base_dir):
     from fletch.operators.matches import marked_winner_side
-    w = _Wiki(spark, base_dir, latest=True)
+    w = _Wiki(spark, base_dir, latest=True, tables=ALL_PAGES)
     cells = w.cells()
     records = materialize(ps.table_records(cells), "table-records")
+    pages = w.pages.select("page_id", "url")
     events = wiki.schedule_events(w.only(cells, True), w.only(records, True), w.only(w.blocks, True), w.nodes,
                                   w.only(w.meta, True))
-    events = events.select(F.col("page_id").alias("overview_id"), "championship_name", "event_title", "event_url")
+    events = events.join(pages, "page_id").select(F.col("url").alias("championship_url"), "championship_name",
+                                                  "event_title", F.col("event_url").alias("url"))
     event_blocks = w.only(w.blocks, False)
-    pairs, _ = br.seeded_pairs(w.only(cells, False), event_blocks, split_medals=True)
-    pages = w.pages.select("page_id", F.col("url").alias("event_url"))
-    linked = pairs.join(pages, "page_id").join(events, "event_url")
+    total_last = w.meta.where(F.col("title").rlike("|".join(TOTAL_LAST_EDITIONS)))
+    entries = br.labelled_entries(w.only(cells, False), br.bracket_tables(event_blocks), total_last)
+    pairs, rejects = br.entry_pairs(materialize(entries, "bracket-entries"))
+    keys = ["page_id", "table_ord", "round", "col", "match_ord"]
     ranking = wiki.locate_section_tables(event_blocks, w.nodes)[0].where(F.col("role") == "ranking")
     countries = wiki.athlete_countries(cells, records, ranking)
+    teams = w.meta.where(F.lower(F.col("title")).contains("team")).select("page_id", F.lit(True).alias("is_team"))
+    team_cells = ps.table_origin_cells(w.nodes.join(teams, "page_id", "left_semi"))
+    rosters = wiki.team_rosters(team_cells, ranking.join(teams, "page_id", "left_semi")).groupBy("page_id", "team").agg(
+        F.min_by("members", "table_ord").alias("members"))
+    matches = pairs.join(teams, "page_id", "left")
     for side in ("a", "b"):
-        keys = linked.select("page_id", "table_ord", "round", "match_ord",
-                             F.posexplode(_entry_keys(F.col(f"links_{side}"), F.col(f"player_{side}")))
-                             .alias("pos", "lookup_key"))
-        found = (keys.join(countries, ["page_id", "lookup_key"])
-                 .groupBy("page_id", "table_ord", "round", "match_ord")
-                 .agg(F.min_by("country", "pos").alias(f"country_{side}")))
-        linked = linked.join(found, ["page_id", "table_ord", "round", "match_ord"], "left")
-    side = marked_winner_side(F.col("bold_a"), F.col("bold_b"), F.col("score_a"), F.col("score_b"))
-    linked = linked.withColumn("winner_side", side)
+        player = F.col(f"player_{side}")
+        lookups = pairs.select(*keys, F.posexplode(_entry_keys(F.col(f"links_{side}"), player)).alias("pos", "lookup_key"))
+        found = (lookups.join(countries, ["page_id", "lookup_key"]).groupBy(*keys)
+                 .agg(F.min_by("country", "pos").alias("_found")))
+        team = F.regexp_replace(player, r"\s*\([^)]*\)$", "")
+        roster = rosters.select("page_id", F.col("team").alias("_team"), F.array_join("members", " / ").alias(f"roster_{side}"))
+        code = F.regexp_extract(player, r"\(([^)]*)\)$", 1)
+        matches = matches.join(found, keys, "left").withColumn("_team", F.when(F.col("is_team"), team)) \
+            .join(roster, ["page_id", "_team"], "left") \
+            .withColumn(f"country_{side}", F.coalesce("_team", "_found", F.when(code != "", code))).drop("_team", "_found")
+    matches = matches.withColumn("winner_side", marked_winner_side(
+        F.col("bold_a"), F.col("bold_b"), F.col("score_a"), F.col("score_b")))
+    of_winner = lambda c: F.when(F.col("winner_side") == "a", F.col(f"{c}_a")).when(F.col("winner_side") == "b", F.col(f"{c}_b"))
+    linked = matches.join(pages, "page_id").join(events, "url")
     return linked.select(
-        "overview_id", "championship_name", F.col("event_title").alias("event"), "page_id", "table_ord",
-        "round", "match_ord", "player_a", "country_a", "score_a", "player_b", "country_b", "score_b", "winner_side",
-        F.when(F.col("winner_side") == "a", F.col("player_a")).when(F.col("winner_side") == "b", F.col("player_b"))
-        .alias("winner"),
-        F.when(F.col("winner_side") == "a", F.col("country_a")).when(F.col("winner_side") == "b", F.col("country_b"))
-        .alias("winner_country"))
+        "championship_url", "championship_name", "event_title", "page_id", "table_ord", "round", "match_ord",
+        "player_a", "country_a", "roster_a", "score_a", "player_b", "country_b", "roster_b", "score_b", "winner_side",
+        of_winner("player").alias("winner"), of_winner("country").alias("winner_country")), rejects
+
+
+def bracket_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Players of championship brackets who could not have reached their round."""
+    return br.bracket_breaks(materialize(championship_matches(spark, base_dir), "championship-matches"))

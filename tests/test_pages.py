@@ -206,7 +206,7 @@ FINALS = """<h1 id="firstHeading">Cup – Women's individual</h1><div class="mw-
 def test_finals_table_tells_bronze_from_gold(spark):
     pages = pages_df(spark, [(1, "u1", "wiki", FINALS)])
     nodes = html_nodes(pages)
-    pairs, rejects = br.seeded_pairs(ps.table_cells(nodes), ps.page_blocks(nodes), split_medals=True)
+    pairs, rejects = br.entry_pairs(br.seeded_entries(ps.table_cells(nodes), br.bracket_tables(ps.page_blocks(nodes))))
     got = sorted((r.round, r.player_a, r.player_b) for r in pairs.collect())
     assert got == [("Bronze medal match", "Di", "Cy"), ("Gold medal match", "Ana", "Bo"),
                    ("Semifinals", "Ana", "Di"), ("Semifinals", "Bo", "Cy")]
