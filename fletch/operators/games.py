@@ -294,8 +294,8 @@ def match_tiles(nodes: DataFrame) -> DataFrame:
                                                    ignorenulls=True).over(w_after)))
     # p directly inside a div.team gives the state of that side.
     team_p = (parts.where(F.col("kind") == "p").select("page_id", F.col("parent_ord").alias("node_ord"),
-                                                      F.col("t").alias("p_text"))
-              .groupBy("page_id", "node_ord").agg(F.first("p_text").alias("p_text")))
+                                                      F.col("node_ord").alias("p_ord"), F.col("t").alias("p_text"))
+              .groupBy("page_id", "node_ord").agg(F.min_by("p_text", "p_ord").alias("p_text")))
     sides = parts.where(is_side).join(team_p, ["page_id", "node_ord"], "left")
     name_ok = F.col("next_name").isNotNull() & (F.col("next_side").isNull()
                                                 | (F.col("next_name.node_ord") < F.col("next_side")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fletch.functions.text import strip_ws
 from fletch.operators.joins import bounded_broadcast
 from fletch.operators.labels import unambiguous_aliases
 from fletch.sources.payloads import (MATCH_ITEM, QUALIFICATION_RESULT, keep_first_copies, record_list,
@@ -128,6 +129,26 @@ def athlete_progress(ind: DataFrame) -> DataFrame:
                       placing.alias("placing"), "matches", "wins")
 
 
+def arrow_stats(responses: DataFrame) -> DataFrame:
+    """Arrows of every athlete and category in individual matches: 'X' is worth
+    10, 'M' nothing. Shoot-off arrows, and values that are no arrow, do not count."""
+    rows = match_items(responses).where(~F.col("file_name").contains("team"))
+    sides = F.explode(F.array(*[F.struct(F.col(f"m.Competitor{k}.Athlete.Id").alias("athlete_id"),
+                                         F.col(f"m.Competitor{k}.Arr").alias("text")) for k in (1, 2)]))
+    rows = keep_first_copies(rows.select("response_id", "file_name", "page_no", "code", sides.alias("s")), responses)
+    values = F.transform(F.split("s.text", ","), lambda v: F.upper(strip_ws(v)))
+    rows = rows.where("s.athlete_id is not null").select(
+        F.col("s.athlete_id").alias("athlete_id"), "code",
+        F.filter(values, lambda v: v.rlike("^(X|M|[1-9]|10)$")).alias("arrows")).where(F.size("arrows") > 0)
+    count = lambda *kinds: F.sum(F.size(F.filter("arrows", lambda v: v.isin(*kinds)))).cast("bigint")
+    worth = F.aggregate("arrows", F.lit(0), lambda total, v: total + F.when(v == "X", 10).when(v == "M", 0)
+                        .otherwise(v.try_cast("int")))
+    return rows.groupBy("athlete_id", "code").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum(F.size("arrows")).cast("bigint").alias("arrows"),
+        (F.sum(worth) / F.sum(F.size("arrows"))).alias("mean_arrow"), count("10", "X").alias("tens"),
+        count("X").alias("xs"), count("M").alias("misses"))
+
+
 def upset_rates(ind: DataFrame) -> DataFrame:
     df = ind.where(F.col("won_side").isNotNull() & F.col("qual_rank_1").isNotNull()
                    & F.col("qual_rank_2").isNotNull() & (F.col("qual_rank_1") != F.col("qual_rank_2")))

@@ -117,6 +117,43 @@ def correct_names(lines: DataFrame, fixes: DataFrame) -> DataFrame:
                       F.col("canonical").isNotNull().alias("fixed"), "mentions")
 
 
+def _pieces(length: Column, part) -> list[Column]:
+    """A text's length cut into three: part(number, start, size) for each."""
+    cuts = [F.lit(0), F.floor(length / 3), F.floor(length * 2 / 3), length]
+    return [part(i, cuts[i].cast("int"), (cuts[i + 1] - cuts[i]).cast("int")) for i in range(3)]
+
+
+def close_names(names: DataFrame, listed: DataFrame) -> DataFrame:
+    """The listed names closest to each name, at most two edits away, ties
+    included: name, suggestion, distance.
+
+    Two edits leave at least one of three pieces of a listed name as it is,
+    moved by at most two places. So only names that share a piece, for a fitting
+    length, are compared, and a name has the same few keys however long it is."""
+    piece = lambda text, start, size: F.substring(text, start + 1, size)
+    keys = F.array(*_pieces(F.length("suggestion"), lambda i, start, size: F.struct(
+        F.length("suggestion").alias("n"), F.lit(i).alias("i"), piece(F.col("suggestion"), start, size).alias("piece"))))
+    listed = listed.select(F.col("name").alias("suggestion")).select("suggestion", F.explode(keys).alias("key"))
+    lengths = F.explode(F.filter(F.sequence(F.length("name") - 2, F.length("name") + 2), lambda n: n > 0))
+    moved = F.flatten(F.array(*_pieces(F.col("n"), lambda i, start, size: F.transform(
+        F.filter(F.sequence(F.greatest(start - 2, F.lit(0)), start + 2), lambda at: at + size <= F.length("name")),
+        lambda at: F.struct(F.col("n").alias("n"), F.lit(i).alias("i"), piece(F.col("name"), at, size).alias("piece"))))))
+    wanted = names.select("name", lengths.alias("n")).select("name", F.explode(F.array_distinct(moved)).alias("key"))
+    pairs = wanted.join(listed, "key").select("name", "suggestion", F.levenshtein("name", "suggestion", 2).alias("distance")) \
+        .where("distance between 1 and 2").distinct()
+    least = pairs.groupBy("name").agg(F.min("distance").alias("distance"))
+    return pairs.join(least, ["name", "distance"]).select("name", "suggestion", "distance")
+
+
+def name_fix_candidates(lines: DataFrame, rows: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Suggested corrections for match names that no athlete list contains, with
+    the number of lines that mention them."""
+    listed = rows.select(name_key(F.col("name")).alias("name")).where(F.col("name") != "").distinct()
+    unknown = corrected_role_names(lines, fixes).join(listed, "name", "left_anti") \
+        .select("name", "source_file", "line_no").distinct().groupBy("name").agg(F.count(F.lit(1)).alias("mentions"))
+    return close_names(unknown, listed).join(unknown, "name")
+
+
 def attach_birth_dates(lines: DataFrame, rows: DataFrame, fixes: DataFrame) -> DataFrame:
     names = corrected_role_names(lines, fixes).select("name").distinct()
     return names.join(best_dated_records(rows), "name", "left")

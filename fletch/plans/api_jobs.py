@@ -70,6 +70,11 @@ def athlete_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.athlete_progress(_individual(spark, base_dir))
 
 
+def arrow_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrows shot by every athlete per category: their mean, tens, Xs and misses."""
+    return pl.arrow_stats(_responses(spark, base_dir))
+
+
 def upset_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.upset_rates(_individual(spark, base_dir))
 
@@ -217,6 +222,21 @@ SELECT file_name, code, athlete_id, min(phase)::INT AS best_phase,
   count(*) AS matches, count(*) FILTER (WHERE won) AS wins
 FROM {_SIDES} s GROUP BY file_name, code, athlete_id"""
 
+ARROWS_BY_ATHLETE_SQL = f"""
+WITH s AS (SELECT file_name, item->>'$.Code' AS code, unnest([mt->'$.Competitor1', mt->'$.Competitor2']) AS c FROM {_MATCH_ROWS} m),
+v AS (SELECT c->>'$.Athlete.Id' AS athlete_id, code,
+        list_filter(list_transform(string_split(c->>'$.Arr', ','), lambda x: upper(trim(x))),
+                    lambda x: regexp_full_match(x, 'X|M|[1-9]|10')) AS arrows
+      FROM s WHERE NOT contains(file_name, 'team')),
+n AS (SELECT *, list_transform(arrows, lambda x: CASE x WHEN 'X' THEN 10 WHEN 'M' THEN 0 ELSE TRY_CAST(x AS INT) END) AS worth
+      FROM v WHERE athlete_id IS NOT NULL AND len(arrows) > 0)
+SELECT athlete_id, code, count(*) AS matches, sum(len(arrows))::BIGINT AS arrows,
+  sum(list_sum(worth)) / sum(len(arrows)) AS mean_arrow,
+  sum(len(list_filter(worth, lambda x: x = 10)))::BIGINT AS tens,
+  sum(len(list_filter(arrows, lambda x: x = 'X')))::BIGINT AS xs,
+  sum(len(list_filter(arrows, lambda x: x = 'M')))::BIGINT AS misses
+FROM n GROUP BY athlete_id, code"""
+
 UPSET_RATES_SQL = f"""
 SELECT code, phase, count(*) AS matches,
   count(*) FILTER (WHERE (won_side = 1 AND qual_rank_1 > qual_rank_2) OR (won_side = 2 AND qual_rank_2 > qual_rank_1)) AS upsets,

@@ -270,5 +270,6 @@ def _tile_matches(spark, base_dir, attach: bool) -> DataFrame:
 
 
 def attach_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Team-event tiles with state labels replaced by resolved rosters."""
-    return tile_matches(spark, base_dir)
+    """Tiles of team events with state labels replaced by resolved rosters; a
+    state without one keeps its label."""
+    return tile_matches(spark, base_dir).where(gm.classify_events(F.col("event"))["is_team"])

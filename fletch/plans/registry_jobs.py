@@ -56,6 +56,12 @@ def correct_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return reg.correct_names(distinct_match_rows(spark, base_dir, NAME_LINE_COLUMNS), _fixes(spark, base_dir))
 
 
+def name_fix_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The closest athlete-list names for every match name that no list contains."""
+    return reg.name_fix_candidates(distinct_match_rows(spark, base_dir, NAME_LINE_COLUMNS),
+                                   _athletes(spark, base_dir), _fixes(spark, base_dir))
+
+
 def attach_birth_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return reg.attach_birth_dates(distinct_match_rows(spark, base_dir, NAME_LINE_COLUMNS),
                                   _athletes(spark, base_dir), _fixes(spark, base_dir))

@@ -16,7 +16,7 @@ RECORD_KEYS = ("Items", "items", "Results", "results", "Data", "data")
 ATHLETE = "struct<Id:string,FName:string,GName:string,NOC:string>"
 MEMBER = "struct<Id:string,FName:string,GName:string>"
 COMPETITOR = (f"struct<QualRank:int,Score:int,WinLose:boolean,Bye:boolean,Athlete:{ATHLETE},"
-              f"NOC:string,Name:string,Members:array<{MEMBER}>>")
+              f"NOC:string,Name:string,Members:array<{MEMBER}>,Arr:string>")
 MATCH = (f"struct<Phase:int,Cat:string,TimeStamp:bigint,IsLive:boolean,"
          f"Competitor1:{COMPETITOR},Competitor2:{COMPETITOR}>")
 MATCH_ITEM = f"struct<Code:string,Matches:array<{MATCH}>>"

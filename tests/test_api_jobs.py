@@ -21,6 +21,7 @@ CASES = [
     (aj.head_to_head, aj.HEAD_TO_HEAD_SQL),
     (aj.athlete_progress, aj.ATHLETE_PROGRESS_SQL),
     (aj.upset_rates, aj.UPSET_RATES_SQL),
+    (aj.arrow_stats, aj.ARROWS_BY_ATHLETE_SQL),
     (aj.medal_table, aj.MEDAL_TABLE_SQL),
     (aj.qualification_results, aj.QUALIFICATION_ROWS_SQL),
 ]
