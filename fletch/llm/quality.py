@@ -2,8 +2,9 @@
 
 Simple heuristics each report one kind of fault. None is reliable alone and
 they overlap. Expectation-maximisation over the counts of all report patterns
-estimates how often each heuristic speaks up on good and on poor text, which
-gives each pattern a probability of being good text. These probabilities then
+estimates how often each heuristic speaks up on good text and on text with each
+kind of fault, which gives each pattern a probability of being good text,
+however common one kind of fault is. These probabilities then
 serve as labels for a linear model over hashed features of the text (shapes of
 character sequences and how much repeats), which also scores texts whose
 faults stay below the heuristics' bounds.
@@ -80,6 +81,9 @@ HEURISTICS = {
     "few different words": lambda m: (m.words >= 12) & (m.repeated > 0.8),
 }
 
+# The kind of fault each heuristic looks for: symbols, letter case and marks, repetition.
+KINDS = np.array([0, 0, 1, 1, 2, 2])
+
 
 def patterns(measures: Measures) -> np.ndarray:
     """The reports on each text as the bits of one number."""
@@ -88,18 +92,28 @@ def patterns(measures: Measures) -> np.ndarray:
 
 def good_probabilities(counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """Probability of good text for every report pattern, from the number of
-    texts with each. Heuristics are taken as independent given the quality;
-    at the start, text without a report counts as good."""
+    texts with each. Texts are good or have mainly one kind of fault, and
+    heuristics are taken as independent given that. At the start, text without
+    a report counts as good. A heuristic speaks up on at least half of the texts
+    with its kind of fault and on at most half of all others, so no kind can
+    take the place of good text or of another kind. Heuristics miss faults, so
+    no text is surely good."""
     n = len(HEURISTICS)
     reports = np.arange(len(counts))[:, None] >> np.arange(n) & 1
+    own = np.arange(KINDS.max() + 1)[:, None] == KINDS  # kind, heuristic
+    speaks = np.vstack([np.zeros(n, bool), own])
     good = np.where(reports.any(axis=1), 0.1, 0.9)
+    kinds = reports @ own.T + 0.01
+    share = np.vstack([good, (1 - good) * (kinds / kinds.sum(axis=1, keepdims=True)).T])  # good and each kind, pattern
     for _ in range(rounds):
-        weights = np.stack([counts * good, counts * (1 - good)])
+        weights = counts * share
         total = weights.sum(axis=1)
-        rate = (weights @ reports + 0.1) / (total[:, None] + 1)  # quality, heuristic
-        like = np.log(total + 1) + reports @ np.log(rate).T + (1 - reports) @ np.log(1 - rate).T
-        good = 1 / (1 + np.exp(np.clip(like[:, 1] - like[:, 0], -50, 50)))
-    return good
+        rate = np.clip((weights @ reports + 0.1) / (total[:, None] + 1),
+                       np.where(speaks, 0.5, 0), np.where(speaks, 1, 0.5))
+        like = np.log(total + 1)[:, None] + np.log(rate) @ reports.T + np.log(1 - rate) @ (1 - reports).T
+        share = np.exp(like - like.max(axis=0))
+        share /= share.sum(axis=0)
+    return np.minimum(share[0], 0.99)
 
 
 def features(m: Measures) -> np.ndarray:
