@@ -28,6 +28,10 @@ from fletch.session import ship_package
 DIMS = 2048
 # Texts on which the linear model is trained, about.
 TRAINING_TEXTS = 20_000
+# Words among which repetition is counted, and words of a passage that does not
+# recur by chance, however long the text.
+WINDOW = 1000
+PASSAGE = 12
 
 # Classes of bytes: space, lower, upper, digit, sentence marks, symbols, part of other characters.
 _CLASS = np.full(256, 6, np.uint8)
@@ -36,13 +40,33 @@ _CLASS[:128] = [0 if chr(c).isspace() else 1 if chr(c).islower() else 2 if chr(c
 
 
 def _repeats(text: str) -> tuple[int, float, float]:
-    """Words, share of repeated words, share of repeated runs of three."""
+    """Words, share of repeated words, share of repeated runs of three. Both
+    are counted within windows, as any long text uses its words again.
+    Passages that come back further away count by runs too long to recur by
+    chance, over the whole text."""
     words = text.split()
-    if len(words) < 3:
-        return len(words), 0.0, 0.0
-    runs = len(words) - 2
-    return (len(words), 1 - len(set(words)) / len(words),
-            1 - len(set(zip(words, words[1:], words[2:]))) / runs)
+    n = len(words)
+    if n < 3:
+        return n, 0.0, 0.0
+    different = runs = different_runs = 0
+    for start in range(0, n, WINDOW):
+        part = words[start:start + WINDOW]
+        different += len(set(part))
+        runs += max(len(part) - 2, 0)
+        different_runs += len(set(zip(part, part[1:], part[2:])))
+    far = _repeated_passages(words) if n > WINDOW else 0.0
+    return n, max(1 - different / n, far), max(1 - different_runs / runs, far)
+
+
+def _repeated_passages(words: list[str]) -> float:
+    """Share of the runs of PASSAGE words that stood before."""
+    hashed = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+    ends = len(words) - PASSAGE + 1
+    runs = np.zeros(ends, np.uint64)
+    for i in range(PASSAGE):
+        runs = (runs ^ hashed[i:i + ends]) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= runs >> np.uint64(29)
+    return 1 - len(np.unique(runs)) / ends
 
 
 @dataclass
