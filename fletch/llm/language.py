@@ -24,8 +24,8 @@ from fletch.session import ship_package
 
 DIMS = 4096
 CENTROIDS = 4
-# Labelled texts clustered for each language, about; document frequencies are
-# counted over all of them.
+# Different labelled texts clustered for each language, about; document
+# frequencies are counted over all labelled texts.
 TEXTS_PER_LANGUAGE = 2000
 # Share of a language's training texts that lie further out than its reach.
 OUTSIDE = 0.002
@@ -106,11 +106,13 @@ class LanguageModel:
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
         texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from all rows with a text and a language. Languages are fitted
-    side by side, each from about `texts_per_language` of its texts."""
+    side by side, each from about `texts_per_language` of its different texts:
+    copies are drawn together, so they count once."""
     known = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text")) \
         .where("lang is not null and text is not null")
     idf = inverse_frequencies(known.select("text"))
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in known.select("lang", F.xxhash64("text")).distinct()
+             .groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel(idf, np.zeros((0, DIMS), np.float32), [], np.zeros(0))
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, texts_per_language / n))])
@@ -122,7 +124,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
         reach = float(np.quantile((vectors @ found.T).max(axis=1), OUTSIDE))
         return pd.DataFrame({"lang": texts["lang"].iloc[0], "reach": reach, "center": [c.tolist() for c in found]})
 
-    rows = sampled(known, share[F.col("lang")]).groupBy("lang") \
+    rows = sampled(known, share[F.col("lang")]).distinct().groupBy("lang") \
         .applyInPandas(centers, "lang string, reach double, center array<float>").collect()
     rows.sort(key=lambda r: (r["lang"], r["center"]))
     return LanguageModel(idf, np.array([r["center"] for r in rows], np.float32).reshape(-1, DIMS),

@@ -82,6 +82,12 @@ def test_fingerprints_of_equal_and_edited_texts(docs):
     assert found[4].edited == "Short text."[:-quarter] and found[6].edited == ""
 
 
+def test_languages_of_many_copies_are_learned(spark):
+    copied = {f"l{i}": f"{w} {w}ing {w}ed" for i, w in enumerate("walk jump sail bark hunt".split())}
+    rows = spark.createDataFrame([(t, l) for l, t in copied.items() for _ in range(200)], "text string, lang string")
+    assert set(language.fit(rows, texts_per_language=2).languages) == set(copied)
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [2.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]),
             (6, [None, 1.0]), (7, [float("inf"), 1.0]), (8, [2.0, 0.0]), (9, [1.0, 1.0, 1.0])]
