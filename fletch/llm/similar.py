@@ -3,11 +3,11 @@
 A text is the set of its runs of five words (shingles). Two texts are linked if
 their sets have a Jaccard similarity of at least 0.8.
 
-Candidates come from a forest of MinHash signatures. A tree orders texts by a
-sequence of independent minima, so texts with a common prefix are neighbours in
-it, the likelier the more alike they are. Prefixes start long and are shortened
-until the forest is expected to bring together the wanted share of pairs at
-the threshold. Texts under one prefix are then compared exactly.
+Candidates come from bands of MinHash signatures. A band (a tree below) is a
+fixed number of independent minima, its prefix; texts with an equal prefix are
+compared exactly. The length of prefixes follows from the similarity alone: the
+longest that is expected to bring together the wanted share of pairs at the
+threshold.
 
 Copies of a text count as one text throughout. Each pair is compared under the
 first prefix it shares and never written out: comparisons return, for each
