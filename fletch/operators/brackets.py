@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fletch.functions.scores import shootoff_pair, starred_key
 from fletch.functions.text import collapse_ws, strip_ws
-from fletch.sources.html import BR
+from fletch.sources.html import BR, has_class, joined_text
 
 BRACKET_SECTION_IDS = ("Competition_bracket", "Knockout_round", "Elimination_rounds")
 
@@ -147,13 +147,21 @@ def seeded_matches(cells: DataFrame, blocks: DataFrame, titles: DataFrame) -> tu
                      "player_b", "score_b", "winner"), rejects)
 
 
+def bracket_texts(pages: DataFrame) -> DataFrame:
+    """The text of every div.bracket-text."""
+    divs = F.filter("nodes", lambda n: (n["tag"] == "div") & has_class(n, "bracket-text"))
+    texts = F.transform(divs, lambda n: F.struct(n["node_ord"], joined_text(n).alias("text")))
+    return pages.select("page_id", F.inline(texts))
+
+
 def text_lines(blocks: DataFrame, bracket_divs: DataFrame) -> DataFrame:
     """Lines of each div.bracket-text with the section heading it sits under."""
     w = Window.partitionBy("page_id").orderBy("block_ord").rowsBetween(Window.unboundedPreceding, 0)
     b = blocks.withColumn("section", F.last(F.when(F.col("heading_level").isNotNull(), F.col("heading_text")),
                                             ignorenulls=True).over(w))
-    divs = bracket_divs.join(b.select("page_id", F.col("node_ord").alias("block_node"), "section", "block_ord"),
-                             ["page_id", "block_node"])
+    b = b.select(F.col("page_id").alias("_page"), F.col("node_ord").alias("_from"), F.col("last_node").alias("_to"),
+                 "section", "block_ord")
+    divs = bracket_divs.join(b, (F.col("page_id") == F.col("_page")) & F.col("node_ord").between(F.col("_from"), F.col("_to")))
     lines = F.split(F.regexp_replace(F.col("text"), BR, "\n"), "\n")
     out = divs.select("page_id", "section", "block_ord", "node_ord", F.posexplode(lines).alias("line_no", "line"))
     out = out.withColumn("line", strip_ws(collapse_ws(F.col("line"))))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fletch.functions.scores import digit_key
 from fletch.functions.text import collapse_ws, lookup_key, slugify, strip_ws
-from fletch.operators.page_structure import _anchors, descendants_of, elements, has_class
-from fletch.sources.html import clean
+from fletch.operators.joins import bounded_broadcast
+from fletch.sources.html import below, children, first_of, has_class, joined_text, shown_text
 
 UI_WORDS = ("view", "fixtures", "details", "results")
 ATHLETE_TERMS = ("name", "player", "athlete", "archer", "participant", "member")
@@ -71,34 +71,25 @@ def pair_event_pages(pages: DataFrame) -> DataFrame:
 
 # --- event cards -------------------------------------------------------------------
 
-def event_cards(nodes: DataFrame) -> DataFrame:
+def event_cards(pages: DataFrame) -> DataFrame:
     """Cards that open fixtures, with index, label and active flag."""
-    el = elements(nodes)
-    cards = el.where((F.col("tag") == "div") & has_class("card"))
-    anchors = _anchors(cards)
-    below = descendants_of(anchors, nodes)
-    buttons = below.where(F.col("tag") == "button")
-    fixture_cards = (buttons.where(F.lower(F.col("text")).contains("fixture"))
-                     .select("page_id", F.col("anchor_ord").alias("node_ord")).distinct())
-    button_nodes = buttons.select("page_id", F.col("node_ord").alias("_b"))
-    texts = below.select("page_id", "anchor_ord", "node_ord", "tag", "ancestors",
-                         clean(F.col("text")).alias("t"))
-    in_button = (texts.select("page_id", "node_ord", F.explode("ancestors").alias("_b"))
-                 .join(button_nodes, ["page_id", "_b"], "left_semi").select("page_id", "node_ord").distinct()
-                 .withColumn("_in_button", F.lit(True)))
-    texts = texts.join(in_button, ["page_id", "node_ord"], "left")
-    first = lambda cond: F.min(F.when(cond, F.struct("node_ord", "t")))["t"]
-    labels = texts.groupBy("page_id", "anchor_ord").agg(
-        first((F.col("tag") == "p") & (F.col("t") != "")).alias("p_label"),
-        first(F.col("tag").isin("h1", "h2", "h3", "h4", "h5", "h6")).alias("h_label"),
-        first((F.col("tag") == "#text") & F.col("_in_button").isNull() & (F.col("t") != "")
-              & ~F.lower(F.col("t")).isin(*UI_WORDS) & (F.col("tag") != "button")).alias("t_label"))
-    kept = cards.join(fixture_cards, ["page_id", "node_ord"], "left_semi")
-    kept = kept.join(labels.withColumnRenamed("anchor_ord", "node_ord"), ["page_id", "node_ord"], "left")
-    w = Window.partitionBy("page_id").orderBy("node_ord")
-    return kept.select("page_id", (F.row_number().over(w) - 1).cast("int").alias("card_index"),
-                       F.coalesce("p_label", "h_label", "t_label").alias("label"),
-                       has_class("active").alias("active"), "node_ord")
+    is_button = lambda n: n["tag"] == "button"
+
+    def card(c: Column) -> Column:
+        inside = below(c)
+        buttons = F.filter(inside, is_button)
+        named = first_of(inside, lambda n: (n["tag"] == "p") & (shown_text(n) != ""))
+        heading = first_of(inside, lambda n: n["tag"].isin("h1", "h2", "h3", "h4", "h5", "h6"))
+        in_button = lambda n: F.exists(buttons, lambda b: (b["node_ord"] < n["node_ord"]) & (n["node_ord"] <= b["last_node"]))
+        loose = first_of(inside, lambda n: (n["tag"] == "#text") & ~F.lower(shown_text(n)).isin("", *UI_WORDS) & ~in_button(n))
+        return F.struct(F.coalesce(named, heading, loose).alias("label"), has_class(c, "active").alias("active"),
+                        F.exists(buttons, lambda b: F.lower(joined_text(b)).contains("fixture")).alias("opens"))
+
+    cards = F.transform(F.filter("nodes", lambda n: (n["tag"] == "div") & has_class(n, "card")), card)
+    shown = F.transform(F.filter(cards, lambda c: c["opens"]), lambda c: F.struct(
+        F.when(c["label"].isNotNull(), shown_text(c["label"])).alias("label"), c["active"]))
+    return pages.select("page_id", F.posexplode(shown).alias("card_index", "c")) \
+        .select("page_id", "card_index", "c.label", "c.active")
 
 
 def active_labels(cards: DataFrame) -> DataFrame:
@@ -252,78 +243,83 @@ def collect_rosters(checked: DataFrame) -> DataFrame:
     return members.join(states, ["page_id", "state_key"]).select("page_id", "state_key", "state_name", "members")
 
 
-# --- tiles --------------------------------------------------------------------------------
+def merge_rosters(rosters: DataFrame) -> DataFrame:
+    """Rosters (championship, category, state_key, event_no, page_id, members)
+    accumulated over the events of a championship, category and state: for each
+    event the names of all events up to it, each once, in order of appearance.
+
+    Names are reduced to their first appearance before a team's list is put
+    together, so every roster is read once however many events follow it."""
+    keys = ["championship", "category", "state_key"]
+    names = rosters.select(*keys, "event_no", "page_id", F.posexplode_outer("members").alias("pos", "name"))
+    first = names.groupBy(*keys, "name").agg(
+        F.min(F.struct("event_no", "page_id", "pos")).alias("at"), F.collect_set("event_no").alias("events"))
+    teams = first.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.when(F.col("name").isNotNull(), F.struct("at", "name")))).alias("names"),
+        F.array_distinct(F.flatten(F.collect_list("events"))).alias("events"))
+    return teams.select(*keys, F.explode("events").alias("event_no"), "names").select(
+        *keys, F.col("event_no").cast("int"), F.transform(
+            F.filter("names", lambda n: n["at"]["event_no"] <= F.col("event_no")), lambda n: n["name"]).alias("members"))
+
+
+def known_rosters(events: DataFrame, known: DataFrame) -> DataFrame:
+    """Rosters known beforehand for events without any data.
+
+    events: page_id, event_name. known: event (part of an event name), state,
+    members. An event takes the rosters of the longest part that its name holds,
+    both in lower case with other characters than letters and digits as spaces."""
+    plain = lambda c: F.trim(F.regexp_replace(F.lower(c), "[^a-z0-9]+", " "))
+    parts = known.select(plain(F.col("event")).alias("part"), lookup_key(F.col("state")).alias("state_key"),
+                         F.col("state").alias("state_name"), "members").where("part != ''")
+    names = events.select("event_name").distinct().withColumn("_name", plain(F.col("event_name")))
+    best = names.join(bounded_broadcast(parts.select("part").distinct()), F.col("_name").contains(F.col("part"))) \
+        .groupBy("event_name").agg(F.max(F.struct(F.length("part"), "part"))["part"].alias("part"))
+    return events.join(best, "event_name").join(parts, "part").select("page_id", "state_key", "state_name", "members")
 
-def _classes_all(*names: str) -> Column:
-    out = F.lit(True)
-    for n in names:
-        out = out & has_class(n)
-    return out
 
+# --- tiles --------------------------------------------------------------------------------
 
-def match_tiles(nodes: DataFrame) -> DataFrame:
-    el = elements(nodes)
-    brackets = el.where((F.col("tag") == "div") & _classes_all("m-4", "flex", "gap-4") & ~has_class("w-100"))
-    brackets = brackets.withColumn("bracket_ord", F.row_number().over(
-        Window.partitionBy("page_id").orderBy("node_ord")).cast("int"))
-    cols = el.where(F.col("tag") == "div").join(
-        brackets.select("page_id", F.col("node_ord").alias("parent_ord"), "bracket_ord"), ["page_id", "parent_ord"])
-    cols = cols.withColumn("col_ord", F.row_number().over(
-        Window.partitionBy("page_id", "bracket_ord").orderBy("node_ord")).cast("int"))
-    tiles = descendants_of(_anchors(cols, alias="col_node", extra=[F.col("bracket_ord"), F.col("col_ord")]),
-                           el.where((F.col("tag") == "div") & has_class("event-tile")), "col_node")
-    tiles = tiles.withColumn("tile_ord", F.row_number().over(
-        Window.partitionBy("page_id", "bracket_ord", "col_ord").orderBy("node_ord")).cast("int"))
-    parts = descendants_of(_anchors(tiles, alias="tile_node",
-                                    extra=[F.col("bracket_ord"), F.col("col_ord"), F.col("tile_ord")]),
-                           el, "tile_node")
-    kind = (F.when((F.col("tag") == "div") & has_class("team"), F.lit("team"))
-             .when((F.col("tag") == "div") & has_class("line-clamp-2"), F.lit("clamp"))
-             .when((F.col("tag") == "span") & has_class("elimination-span-fixed-height"), F.lit("name"))
-             .when((F.col("tag") == "div") & has_class("score"), F.lit("score"))
-             .when(F.col("tag") == "p", F.lit("p")))
-    parts = parts.withColumn("kind", kind).where(F.col("kind").isNotNull())
-    parts = parts.withColumn("t", clean(F.col("text")))
-    tile_keys = ["page_id", "bracket_ord", "col_ord", "tile_ord"]
-    w_after = Window.partitionBy(*tile_keys).orderBy("node_ord").rowsBetween(1, Window.unboundedFollowing)
-    is_side = F.col("kind").isin("team", "clamp")
-    parts = (parts.withColumn("next_side", F.min(F.when(is_side, F.col("node_ord"))).over(w_after))
-                  .withColumn("next_score", F.first(F.when(F.col("kind") == "score", F.col("t")), ignorenulls=True)
-                              .over(w_after))
-                  .withColumn("next_name", F.first(F.when(F.col("kind") == "name", F.struct("node_ord", "t")),
-                                                   ignorenulls=True).over(w_after)))
-    # p directly inside a div.team gives the state of that side.
-    team_p = (parts.where(F.col("kind") == "p").select("page_id", F.col("parent_ord").alias("node_ord"),
-                                                      F.col("node_ord").alias("p_ord"), F.col("t").alias("p_text"))
-              .groupBy("page_id", "node_ord").agg(F.min_by("p_text", "p_ord").alias("p_text")))
-    sides = parts.where(is_side).join(team_p, ["page_id", "node_ord"], "left")
-    name_ok = F.col("next_name").isNotNull() & (F.col("next_side").isNull()
-                                                | (F.col("next_name.node_ord") < F.col("next_side")))
-    sides = sides.select(
-        *tile_keys, "node_ord",
-        F.when(F.col("kind") == "team", F.when(name_ok, F.col("next_name.t")))
-         .otherwise(strip_ws(F.regexp_extract(F.col("t"), r"^(.*?)(?: \(|$)", 1))).alias("name"),
-        F.when(F.col("kind") == "team", F.col("p_text"))
-         .otherwise(F.when(F.col("t").rlike(r"\([^)]*\)"), strip_ws(F.regexp_extract(F.col("t"), r"\(([^)]*)\)", 1))))
-         .alias("state"),
-        F.col("next_score").alias("score"))
-    sides = sides.withColumn("side_ord", F.row_number().over(Window.partitionBy(*tile_keys).orderBy("node_ord")))
-    sides = sides.where(F.col("side_ord") <= 2)
-    t = sides.groupBy(*tile_keys).agg(
-        *[F.max(F.when(F.col("side_ord") == k, F.col(c))).alias(f"{c}_{s}")
-          for k, s in ((1, "a"), (2, "b")) for c in ("name", "state", "score")])
-    base = tiles.select(*tile_keys)
-    return base.join(t, tile_keys, "left").select(*tile_keys, "name_a", "state_a", "score_a",
-                                                  "name_b", "state_b", "score_b")
-
-
-def round_labels(nodes: DataFrame) -> DataFrame:
-    el = elements(nodes)
-    header = el.where((F.col("tag") == "div") & _classes_all("flex", "gap-4", "m-4", "w-100"))
-    first = header.groupBy("page_id").agg(F.min("node_ord").alias("parent_ord"))
-    kids = el.where(F.col("tag") == "div").join(first, ["page_id", "parent_ord"])
-    return kids.select("page_id", F.row_number().over(Window.partitionBy("page_id").orderBy("node_ord"))
-                       .cast("int").alias("col_ord"), clean(F.col("text")).alias("label"))
+def match_tiles(pages: DataFrame) -> DataFrame:
+    """Tiles of every bracket with the name, state and score of both sides."""
+    is_div = lambda n, *names: (n["tag"] == "div") & has_class(n, *names)
+    kind = lambda n: (F.when(is_div(n, "team"), "team").when(is_div(n, "line-clamp-2"), "clamp")
+                      .when((n["tag"] == "span") & has_class(n, "elimination-span-fixed-height"), "name")
+                      .when(is_div(n, "score"), "score").when(n["tag"] == "p", "p"))
+    part = lambda n: F.struct(n["node_ord"], n["parent_ord"], kind(n).alias("kind"), shown_text(n).alias("t"))
+    tile = lambda t: F.transform(F.filter(below(t), lambda n: kind(n).isNotNull()), part)
+    column = lambda c: F.transform(F.filter(below(c), lambda n: is_div(n, "event-tile")), tile)
+    bracket = lambda b: F.transform(F.filter(children(b), lambda n: n["tag"] == "div"), column)
+    brackets = F.filter("nodes", lambda n: is_div(n, "m-4", "flex", "gap-4") & ~has_class(n, "w-100"))
+    numbered = lambda parts: F.transform(parts, lambda p, i: F.struct((i + 1).alias("ord"), p.alias("parts")))
+    tiles = pages.select("page_id", F.explode(numbered(F.transform(brackets, bracket))).alias("b")) \
+        .select("page_id", F.col("b.ord").alias("bracket_ord"), F.explode(numbered(F.col("b.parts"))).alias("c")) \
+        .select("page_id", "bracket_ord", F.col("c.ord").alias("col_ord"), F.explode(numbered(F.col("c.parts"))).alias("t")) \
+        .select("page_id", "bracket_ord", "col_ord", F.col("t.ord").alias("tile_ord"), F.col("t.parts").alias("parts"))
+
+    def side(s: Column) -> Column:
+        later = lambda *kinds: first_of(F.col("parts"), lambda p: (p["node_ord"] > s["node_ord"]) & p["kind"].isin(*kinds))
+        name, after = later("name"), later("team", "clamp")
+        own = F.when(after.isNull() | (name["node_ord"] < after["node_ord"]), name["t"])
+        # p directly inside a div.team gives the state of that side
+        state = first_of(F.col("parts"), lambda p: (p["kind"] == "p") & (p["parent_ord"] == s["node_ord"]))["t"]
+        team = s["kind"] == "team"
+        in_parentheses = F.when(s["t"].rlike(r"\([^)]*\)"), strip_ws(F.regexp_extract(s["t"], r"\(([^)]*)\)", 1)))
+        return F.struct(
+            F.when(team, own).otherwise(strip_ws(F.regexp_extract(s["t"], r"^(.*?)(?: \(|$)", 1))).alias("name"),
+            F.when(team, state).otherwise(in_parentheses).alias("state"), later("score")["t"].alias("score"))
+
+    sides = F.transform(F.filter("parts", lambda p: p["kind"].isin("team", "clamp")), side)
+    return tiles.withColumn("sides", sides).select(
+        "page_id", "bracket_ord", "col_ord", "tile_ord",
+        *[F.get("sides", i)[c].alias(f"{c}_{s}") for i, s in enumerate("ab") for c in ("name", "state", "score")])
+
+
+def round_labels(pages: DataFrame) -> DataFrame:
+    """The labels above the columns of a page's first bracket."""
+    header = first_of(F.col("nodes"), lambda n: (n["tag"] == "div") & has_class(n, "flex", "gap-4", "m-4", "w-100"))
+    labels = F.transform(F.filter(children(header), lambda n: n["tag"] == "div"), shown_text)
+    return pages.select("page_id", F.posexplode(labels).alias("pos", "label")) \
+        .select("page_id", (F.col("pos") + 1).alias("col_ord"), "label")
 
 
 def label_tile_rounds(tiles: DataFrame, labels: DataFrame) -> DataFrame:
@@ -333,25 +329,21 @@ def label_tile_rounds(tiles: DataFrame, labels: DataFrame) -> DataFrame:
     return t.select("page_id", "bracket_ord", "col_ord", "tile_ord", name.alias("round_name"))
 
 
-def div_grid_rows(nodes: DataFrame, events: DataFrame) -> DataFrame:
-    el = elements(nodes)
-    rows = el.where((F.col("tag") == "div") & has_class("row"))
-    cells = el.join(rows.select("page_id", F.col("node_ord").alias("parent_ord")), ["page_id", "parent_ord"])
-    cells = cells.where(F.exists("classes", lambda c: c.startswith("col-sm")))
-    per_row = cells.groupBy("page_id", "parent_ord").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("node_ord", clean(F.col("text")).alias("t")))),
-                    lambda x: x["t"]).alias("cells"))
-    per_row = per_row.where(F.size("cells") >= 4)
+def div_grid_rows(pages: DataFrame, events: DataFrame) -> DataFrame:
+    """Rows of leaderboards laid out in div elements; those without an athlete
+    are counted but not returned."""
+    cells = lambda row: F.transform(F.filter(children(row), lambda n: F.exists(n["classes"], lambda c: c.startswith("col-sm"))),
+                                    shown_text)
+    rows = F.transform(F.filter("nodes", lambda n: (n["tag"] == "div") & has_class(n, "row")), cells)
+    rows = F.filter(rows, lambda r: F.size(r) >= 4)
+    per_row = pages.select("page_id", F.posexplode(rows).alias("pos", "cells"))
     c = lambda i: F.get(F.col("cells"), i - 1)
     ok = lambda p, s: (p != "") & (s != "") & ~p.rlike("^[0-9]+$")
     player = F.when(ok(c(3), c(4)), c(3)).when(ok(c(2), c(3)), c(2))
     state = F.when(ok(c(3), c(4)), c(4)).when(ok(c(2), c(3)), c(3))
-    out = per_row.select("page_id", "parent_ord", player.alias("player_name"), state.alias("state_name"),
-                         F.element_at("cells", -1).alias("score"))
-    # numbers count the rows on the page, those without an athlete included
-    w = Window.partitionBy("page_id").orderBy("parent_ord")
-    out = out.withColumn("row_ord", F.row_number().over(w).cast("int")) \
-        .where(F.col("player_name").isNotNull()).join(events, "page_id", "left")
+    out = per_row.select("page_id", (F.col("pos") + 1).alias("row_ord"), player.alias("player_name"),
+                         state.alias("state_name"), F.element_at("cells", -1).alias("score"))
+    out = out.where(F.col("player_name").isNotNull()).join(events, "page_id", "left")
     return out.select("page_id", "row_ord", "event_name", "player_name", "state_name", "score")
 
 

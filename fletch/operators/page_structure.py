@@ -1,5 +1,5 @@
-"""Page structure from the element relation: titles, links, article blocks,
-section outlines and profiles, section text and table grids."""
+"""Page structure from parsed pages: titles, links, article blocks, section
+outlines and profiles, section text and table grids."""
 
 from __future__ import annotations
 
@@ -8,61 +8,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fletch.functions.text import collapse_ws, strip_ws
-from fletch.sources.html import BR, clean
+from fletch.functions.text import collapse_ws
+from fletch.sources.html import BR, below, children, first_of, has_class, joined_text, shown_text
 
 HEADING_TAGS = ("h2", "h3", "h4", "h5", "h6")
 SKIPPED_BLOCK_TAGS = ("script", "style", "meta", "link")
 
 
-def latest_fetches(pages: DataFrame) -> DataFrame:
-    """Keep the current fetch of every url: greatest fetched_at, then page_id.
-
-    The choice is made on the narrow key columns (a partial aggregate, safe
-    for a url fetched very often) and applied with a semi-join.
-    """
-    keep = (pages.select("url", "fetched_at", "page_id").groupBy("url")
-            .agg(F.max(F.struct("fetched_at", "page_id")).alias("k")).select(F.col("k.page_id").alias("page_id")))
-    return pages.join(keep, "page_id", "left_semi")
-
-
-def elements(nodes: DataFrame) -> DataFrame:
-    return nodes.where(F.col("tag") != "#text")
-
-
-def has_class(name: str) -> Column:
-    return F.array_contains(F.col("classes"), name)
+def replaced_fetches(pages: DataFrame) -> DataFrame:
+    """The page_id of every fetch that a later one of the same url replaces; the
+    current fetch has the greatest fetched_at, then page_id. Reads the narrow key
+    columns only, with a partial aggregate that is safe for a url fetched very
+    often."""
+    fetches = pages.select("url", "fetched_at", "page_id")
+    last = fetches.groupBy(F.col("url").alias("_url")).agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("_last"))
+    return fetches.join(last, F.col("url").eqNullSafe(F.col("_url")) & (F.col("page_id") != F.col("_last"))) \
+        .select("page_id").distinct()
 
 
-def descendants_of(anchors: DataFrame, nodes: DataFrame, anchor_key: str = "anchor_ord") -> DataFrame:
-    """Pair each anchor (page_id, anchor_key) with the nodes below it.
-
-    Nodes are exploded over their ancestor lists (one row per ancestor, so
-    linear in page depth) and equi-joined to the anchors: no pairing of
-    unrelated elements within a page.
-    """
-    exploded = nodes.select("*", F.explode("ancestors").alias("_anc"))
-    return exploded.join(anchors, (exploded["page_id"] == anchors["_a_page"])
-                         & (exploded["_anc"] == anchors[anchor_key])).drop("_anc", "_a_page")
-
+# --- titles and links -------------------------------------------------------
 
-def _anchors(df: DataFrame, ord_col: str = "node_ord", alias: str = "anchor_ord", extra=()) -> DataFrame:
-    return df.select(F.col("page_id").alias("_a_page"), F.col(ord_col).alias(alias), *extra)
+def with_title(pages: DataFrame) -> DataFrame:
+    """Add the title of each page: #firstHeading (non-empty), else the first h1,
+    else the title element, else 'Unknown title'."""
+    heading = first_of(F.col("nodes"), lambda n: (n["element_id"] == "firstHeading") & (shown_text(n) != ""))
+    tagged = lambda tag: first_of(F.col("nodes"), lambda n: n["tag"] == tag)
+    title = F.coalesce(heading, tagged("h1"), tagged("title"))
+    return pages.withColumn("title", title).withColumn(
+        "title", F.when(F.col("title").isNull(), F.lit("Unknown title")).otherwise(shown_text(F.col("title"))))
 
 
-# --- titles and links -------------------------------------------------------
-
-def page_metadata(pages: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Title from #firstHeading (non-empty), else the first h1, else the
-    title element, else 'Unknown title'; base URL is the page url."""
-    el = elements(nodes).withColumn("t", clean(F.col("text")))
-    rank = (F.when((F.col("element_id") == "firstHeading") & (F.col("t") != ""), 1)
-             .when(F.col("tag") == "h1", 2).when(F.col("tag") == "title", 3))
-    cand = el.withColumn("rank", rank).where(F.col("rank").isNotNull())
-    best = cand.groupBy("page_id").agg(F.min(F.struct("rank", "node_ord", "t")).alias("b"))
-    out = pages.select("page_id", "url").join(best, "page_id", "left")
-    return out.select("page_id", F.coalesce(F.col("b.t"), F.lit("Unknown title")).alias("title"),
-                      F.col("url").alias("base_url"))
+def page_metadata(pages: DataFrame) -> DataFrame:
+    """Title and base URL (the page's own) of each page that has its title."""
+    return pages.select("page_id", "title", F.col("url").alias("base_url"))
 
 
 @F.pandas_udf(StringType())
@@ -80,58 +58,48 @@ def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
     return pd.Series([resolved(b, h) for b, h in zip(base, href)], dtype=object)
 
 
-def page_links(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+def page_links(pages: DataFrame) -> DataFrame:
+    """Every anchor with its number on the page, text and absolute URL."""
     from fletch.session import ship_package
     ship_package(pages.sparkSession)
-    anchors = elements(nodes).where(F.col("tag") == "a")
-    w = Window.partitionBy("page_id").orderBy("node_ord")
-    out = anchors.withColumn("link_ord", F.row_number().over(w).cast("int"))
-    out = out.join(pages.select("page_id", "url"), "page_id")
-    return out.select("page_id", "link_ord", "href", "title", clean(F.col("text")).alias("text"),
-                      F.when(F.col("href").isNotNull(), resolve_url(F.col("url"), F.col("href"))).alias("abs_url"),
-                      "node_ord", "ancestors")
+    link = lambda l: F.struct(l["href"], l["title"], shown_text(l).alias("text"), l["node_ord"])
+    out = pages.select("page_id", "url", F.posexplode(F.transform("links", link)).alias("pos", "l"))
+    return out.select("page_id", (F.col("pos") + 1).alias("link_ord"), "l.href", "l.title", "l.text",
+                      F.when(F.col("l.href").isNotNull(), resolve_url(F.col("url"), F.col("l.href"))).alias("abs_url"),
+                      "l.node_ord")
 
 
 # --- article blocks ------------------------------------------------------------
 
-def page_blocks(nodes: DataFrame) -> DataFrame:
+def article_blocks(pages: DataFrame) -> DataFrame:
+    """The elements directly below div.mw-parser-output, in document order, as
+    an array column `blocks` of nodes."""
+    roots = F.filter("nodes", lambda n: (n["tag"] == "div") & has_class(n, "mw-parser-output"))
+    blocks = F.array_sort(F.flatten(F.transform(roots, children)))
+    return pages.withColumn("blocks", blocks)
+
+
+def page_blocks(pages: DataFrame) -> DataFrame:
     """Direct children of div.mw-parser-output with their heading details."""
-    el = elements(nodes)
-    roots = el.where((F.col("tag") == "div") & has_class("mw-parser-output")).select(
-        "page_id", F.col("node_ord").alias("parent_ord"))
-    blocks = el.join(roots, ["page_id", "parent_ord"], "left_semi")
-    w = Window.partitionBy("page_id").orderBy("node_ord")
-    blocks = blocks.withColumn("block_ord", F.row_number().over(w).cast("int"))
-    wrapper = (F.col("tag") == "div") & F.exists("classes", lambda c: c.startswith("mw-heading"))
-    # Headings inside mw-heading wrappers: the first h2-h6 below the block.
-    wrappers = blocks.where(wrapper)
-    inner = descendants_of(_anchors(wrappers), el.where(F.col("tag").isin(*HEADING_TAGS)))
-    inner = (inner.groupBy("page_id", "anchor_ord")
-             .agg(F.min(F.struct("node_ord", "tag", "element_id", "text")).alias("h"))
-             .select("page_id", F.col("anchor_ord").alias("node_ord"), F.col("h.node_ord").alias("h_ord"),
-                     F.col("h.tag").alias("h_tag"), F.col("h.element_id").alias("h_id"),
-                     F.col("h.text").alias("h_text")))
-    blocks = blocks.join(inner, ["page_id", "node_ord"], "left")
-    is_h = F.col("tag").isin(*HEADING_TAGS)
-    blocks = (blocks.withColumn("heading_ord", F.when(is_h, F.col("node_ord")).otherwise(F.col("h_ord")))
-                    .withColumn("heading_tag", F.when(is_h, F.col("tag")).otherwise(F.col("h_tag")))
-                    .withColumn("heading_own_id", F.when(is_h, F.col("element_id")).otherwise(F.col("h_id")))
-                    .withColumn("heading_raw", F.when(is_h, F.col("text")).otherwise(F.col("h_text"))))
-    # .mw-headline inside the heading element.
-    heads = blocks.where(F.col("heading_ord").isNotNull())
-    headline = descendants_of(_anchors(heads, "heading_ord"), el.where(has_class("mw-headline")))
-    headline = (headline.groupBy("page_id", "anchor_ord")
-                .agg(F.min(F.struct("node_ord", "element_id", "text")).alias("hl"))
-                .select("page_id", F.col("anchor_ord").alias("heading_ord"),
-                        F.col("hl.element_id").alias("hl_id"), F.col("hl.text").alias("hl_text")))
-    blocks = blocks.join(headline, ["page_id", "heading_ord"], "left")
-    htext = collapse_ws(F.regexp_replace(clean(F.coalesce("hl_text", "heading_raw")), r"(?i)\[edit\]$", ""))
-    return blocks.select(
-        "page_id", "block_ord", "node_ord", "tag", "element_id", "classes",
-        F.substring("heading_tag", 2, 1).cast("int").alias("heading_level"),
-        F.coalesce("heading_own_id", "hl_id").alias("heading_id"),
-        F.when(F.col("heading_tag").isNotNull(), htext).alias("heading_text"),
-        clean(F.col("text")).alias("text"), F.col("text").alias("raw_text"))
+    is_heading = lambda n: n["tag"].isin(*HEADING_TAGS)
+
+    def heading(block: Column) -> Column:
+        wrapper = (block["tag"] == "div") & F.exists(block["classes"], lambda c: c.startswith("mw-heading"))
+        return F.when(is_heading(block), block).when(wrapper, first_of(below(block), is_heading))
+
+    with_heading = F.transform("blocks", lambda b: F.struct(b.alias("b"), heading(b).alias("h")))
+    with_headline = F.transform(with_heading, lambda x: F.struct(
+        x["b"], x["h"], F.when(x["h"].isNotNull(), first_of(below(x["h"]), lambda n: has_class(n, "mw-headline"))).alias("l")))
+    described = F.transform(with_headline, lambda x: F.struct(
+        x["b"], x["h"], x["l"], joined_text(x["b"]).alias("text"),
+        F.when(x["h"].isNotNull(), shown_text(F.coalesce(x["l"], x["h"]))).alias("heading_text")))
+    out = article_blocks(pages).select("page_id", F.posexplode(described).alias("pos", "x"))
+    return out.select(
+        "page_id", (F.col("pos") + 1).alias("block_ord"), "x.b.node_ord", "x.b.last_node", "x.b.tag", "x.b.element_id",
+        "x.b.classes", F.substring("x.h.tag", 2, 1).cast("int").alias("heading_level"),
+        F.coalesce("x.h.element_id", "x.l.element_id").alias("heading_id"),
+        collapse_ws(F.regexp_replace("x.heading_text", r"(?i)\[edit\]$", "")).alias("heading_text"),
+        collapse_ws(F.regexp_replace("x.text", BR, "")).alias("text"), F.col("x.text").alias("raw_text"))
 
 
 PAGE_BLOCK_COLUMNS = ["page_id", "block_ord", "tag", "element_id", "heading_level", "heading_id",
@@ -169,26 +137,24 @@ def _shorten(c: Column, limit: int = 90) -> Column:
     return F.when(F.length(t) > limit, F.concat(F.rtrim(F.substring(t, 1, limit - 3)), F.lit("..."))).otherwise(t)
 
 
-def block_profile(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
-    b = blocks.where(~F.col("tag").isin(*SKIPPED_BLOCK_TAGS))
-    el = elements(nodes)
-    kids = (el.join(b.select("page_id", F.col("node_ord").alias("parent_ord")), ["page_id", "parent_ord"])
-            .groupBy("page_id", "parent_ord")
-            .agg(F.array_sort(F.collect_list(F.struct("node_ord", "tag"))).alias("kids"),
-                 F.count(F.when(F.col("tag") == "li", 1)).alias("li_count"),
-                 F.min(F.when(F.col("tag") == "caption", F.struct("node_ord", "text"))).alias("cap"))
-            .withColumnRenamed("parent_ord", "node_ord"))
-    out = b.join(kids, ["page_id", "node_ord"], "left")
-    names = F.transform(F.coalesce("kids", F.array()), lambda k: k["tag"])
+def block_profile(pages: DataFrame) -> DataFrame:
+    """Tag, id, first classes, short text, list size, caption and child names of
+    every article block that is shown."""
+    profile = F.transform("blocks", lambda b: F.struct(
+        b.alias("b"), joined_text(b).alias("text"), F.transform(children(b), lambda n: n["tag"]).alias("names"),
+        joined_text(first_of(children(b), lambda n: n["tag"] == "caption")).alias("caption")))
+    out = article_blocks(pages).select("page_id", F.posexplode(profile).alias("pos", "x"))
+    tag, names = F.col("x.b.tag"), F.col("x.names")
     n = F.size(names)
     listed = F.array_join(F.slice(names, 1, 6), ", ")
-    children = F.when(n > 6, F.concat(listed, F.lit(", +"), (n - 6).cast("string"), F.lit(" more"))).otherwise(listed)
-    return out.select(
-        "page_id", "block_ord", "tag", "element_id", F.slice("classes", 1, 3).alias("classes"),
-        F.when(F.col("tag").isin("p", "li", "blockquote"), _shorten(F.col("raw_text"))).alias("preview"),
-        F.when(F.col("tag").isin("ul", "ol"), F.coalesce("li_count", F.lit(0))).cast("int").alias("items"),
-        F.when(F.col("tag") == "table", _shorten(F.col("cap.text"))).alias("caption"),
-        F.when(~F.col("tag").isin("p", "li") & (n > 0), children).alias("children"))
+    shown = F.when(n > 6, F.concat(listed, F.lit(", +"), (n - 6).cast("string"), F.lit(" more"))).otherwise(listed)
+    return out.where(~tag.isin(*SKIPPED_BLOCK_TAGS)).select(
+        "page_id", (F.col("pos") + 1).alias("block_ord"), "x.b.tag", "x.b.element_id",
+        F.slice("x.b.classes", 1, 3).alias("classes"),
+        F.when(tag.isin("p", "li", "blockquote"), _shorten(F.col("x.text"))).alias("preview"),
+        F.when(tag.isin("ul", "ol"), F.size(F.filter(names, lambda t: t == "li"))).alias("items"),
+        F.when(tag == "table", _shorten(F.col("x.caption"))).alias("caption"),
+        F.when(~tag.isin("p", "li") & (n > 0), shown).alias("children"))
 
 
 SECTION_HEADINGS = ("Section 1", "Section 2", "Section 3", "Section 4", "Finals", "Competition bracket")
@@ -229,101 +195,85 @@ def section_text(blocks: DataFrame, bounds: DataFrame) -> DataFrame:
 
 # --- tables ----------------------------------------------------------------------
 
-def _nearest(anchors: DataFrame, nodes: DataFrame, anchor_key: str) -> DataFrame:
-    """Each node with its nearest enclosing anchor (the deepest one)."""
-    d = descendants_of(anchors, nodes, anchor_key)
-    w = Window.partitionBy("page_id", "node_ord").orderBy(F.col(anchor_key).desc())
-    return d.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-
+def table_origin_cells(pages: DataFrame) -> DataFrame:
+    """Source cells of every table, with the text and links of tables inside
+    them."""
+    link = lambda l: F.struct(l["node_ord"], l["href"], l["title"], shown_text(l).alias("text"))
+    cell = lambda c: F.struct(c.alias("c"), joined_text(c).alias("text"), F.transform(
+        F.slice("links", c["link_from"] + 1, c["link_to"] - c["link_from"]), link).alias("link_info"))
+    return pages.select("page_id", F.explode(F.transform("cells", cell)).alias("x")) \
+        .select("page_id", "x.c.*", "x.text", "x.link_info").drop("text_from", "text_to", "link_from", "link_to")
 
-def table_origin_cells(nodes: DataFrame) -> DataFrame:
-    """Source cells of every table with row number and order within the table.
 
-    Each element carries its nearest enclosing table, row and cell from the
-    tokenizer, so rows, cells, bold marks and links are attached with
-    equi-joins on those ordinals.
-    """
-    el = elements(nodes)
-    tables = el.where(F.col("tag") == "table").select(
-        "page_id", F.col("node_ord").alias("table_node"),
-        F.row_number().over(Window.partitionBy("page_id").orderBy("node_ord")).cast("int").alias("table_ord"))
-    rows = el.where((F.col("tag") == "tr") & (F.col("table_node") > 0)).select(
-        "page_id", "table_node", F.col("node_ord").alias("row_node"),
-        F.row_number().over(Window.partitionBy("page_id", "table_node").orderBy("node_ord")).cast("int").alias("row"))
-    cells = (el.where(F.col("tag").isin("td", "th") & (F.col("row_node") > 0))
-             .join(rows, ["page_id", "table_node", "row_node"]).join(tables, ["page_id", "table_node"]))
-    cells = cells.withColumn("last_row", F.max("row").over(Window.partitionBy("page_id", "table_node")))
-    bold_inside = (el.where(F.col("tag").isin("b", "strong") & (F.col("cell_node") > 0))
-                   .select("page_id", F.col("cell_node").alias("node_ord")).distinct()
-                   .withColumn("bold", F.lit(True)))
-    links_inside = (el.where((F.col("tag") == "a") & (F.col("cell_node") > 0))
-                    .groupBy("page_id", F.col("cell_node").alias("node_ord"))
-                    .agg(F.array_sort(F.collect_list(F.struct("node_ord", "href", "title", "text"))).alias("_links")))
-    cells = (cells.join(bold_inside, ["page_id", "node_ord"], "left")
-                  .join(links_inside, ["page_id", "node_ord"], "left"))
-    cells = cells.withColumn("cell_ord", F.row_number().over(
-        Window.partitionBy("page_id", "table_ord").orderBy("node_ord")).cast("int"))
-    return cells.select("page_id", "table_ord", "table_node", "row", "cell_ord", "node_ord", "tag", "rowspan",
-                        "colspan", "grid_col", "rowspan_n", "grid_cols", "last_row",
-                        F.coalesce("bold", F.lit(False)).alias("bold"), "text",
-                        F.coalesce("_links", F.array().cast(
-                            "array<struct<node_ord:int,href:string,title:string,text:string>>")).alias("link_info"))
-
-
-def table_cells(nodes: DataFrame) -> DataFrame:
+def table_cells(pages: DataFrame) -> DataFrame:
     """Every held (row, col) position of every table with its cell.
 
-    The tokenizer places each cell by the HTML table model (first column of
-    its row not covered by an earlier span); here each cell is expanded over
-    its row and column span with two generators, row spans stopping at the
-    table's last row.
+    The parser places each cell by the HTML table model (first column of its row
+    not covered by an earlier span); here each cell is expanded over its row and
+    column span with two generators, row spans stopping at the table's last row.
     """
-    cells = table_origin_cells(nodes)
-    rows = F.sequence(F.col("row"), F.least(F.col("row") + F.col("rowspan_n") - 1, F.col("last_row")))
-    out = (cells.withColumn("_r", F.explode(rows)).withColumn("_c", F.explode("grid_cols")))
-    return out.select("page_id", "table_ord", F.col("_r").cast("int").alias("row"), F.col("_c").cast("int").alias("col"),
-                      "cell_ord", ((F.col("_r") == F.col("row")) & (F.col("_c") == F.col("grid_col"))).alias("is_origin"),
-                      (F.col("tag") == "th").alias("is_header"), "bold", clean(F.col("text")).alias("text"),
+    cells = table_origin_cells(pages).withColumn("text", collapse_ws(F.regexp_replace("text", BR, "")))
+    rows = F.sequence(F.col("row"), F.least(F.col("row") + F.col("rowspan") - 1, F.col("last_row")))
+    out = cells.withColumn("_r", F.explode(rows)).withColumn("_c", F.explode("cols"))
+    return out.select("page_id", "table_ord", F.col("_r").alias("row"), F.col("_c").alias("col"),
+                      "cell_ord", ((F.col("_r") == F.col("row")) & (F.col("_c") == F.col("col"))).alias("is_origin"),
+                      (F.col("tag") == "th").alias("is_header"), "bold", "text",
                       F.transform("link_info", lambda l: l["href"]).alias("links"), "link_info", "node_ord",
                       "table_node")
 
 
-def table_records(cells: DataFrame) -> DataFrame:
-    """Header-value records per data row, with unique header names.
-
-    Table-level facts (header row, width) are window aggregates over the
-    table's cells rather than joins of the cells with their own aggregates.
-    """
-    wt = Window.partitionBy("page_id", "table_ord")
-    wr = Window.partitionBy("page_id", "table_ord", "row")
-    c = (cells.withColumn("hrow", F.min(F.when(F.col("is_header"), F.col("row"))).over(wt))
-              .withColumn("width", F.max("col").over(wt))
-              .withColumn("has_td", F.max(F.when(~F.col("is_header"), 1)).over(wr)))
-    is_data = (F.col("hrow").isNull() | (F.col("row") > F.col("hrow"))) & (F.col("has_td") == 1)
-    is_head = F.col("row") == F.col("hrow")
-    labelled = c.select("page_id", "table_ord", "row", "col", "width", "text", "is_header",
-                        is_data.alias("is_data"), is_head.alias("is_head"))
-    per_table = labelled.groupBy("page_id", "table_ord").agg(
-        F.max("width").alias("width"),
-        F.map_from_entries(F.collect_list(F.when(F.col("is_head") & F.col("is_header"),
-                                                 F.struct("col", "text")))).alias("hmap"))
-    hdr = per_table.select("page_id", "table_ord", "hmap",
-                           F.explode(F.sequence(F.lit(1), F.col("width"))).alias("col"))
-    h = F.element_at(F.col("hmap"), F.col("col"))
-    hdr = hdr.withColumn("base", F.when(F.coalesce(h, F.lit("")) == "",
-                                        F.concat(F.lit("column_"), F.col("col").cast("string"))).otherwise(h))
-    wd = Window.partitionBy("page_id", "table_ord", "base").orderBy("col")
+def _with_header_row(cells: DataFrame) -> DataFrame:
+    """Cells with their table's header row (hrow) and width."""
+    table = Window.partitionBy("page_id", "table_ord")
+    return cells.withColumn("hrow", F.min(F.when(F.col("is_header"), F.col("row"))).over(table)) \
+        .withColumn("width", F.max("col").over(table))
+
+
+def table_headers(cells: DataFrame, stacked: bool = False) -> DataFrame:
+    """The unique header name of every column of every table, also of tables
+    without data rows: page_id, table_ord, col, header.
+
+    The header row is the first with a th. With `stacked`, the rows below it that
+    hold nothing but th belong to it, and a column's header joins their different
+    texts from top to bottom."""
+    c = _with_header_row(cells)
+    head = F.col("row") == F.col("hrow")
+    if stacked:
+        # the header block ends above the first row with a td
+        row = Window.partitionBy("page_id", "table_ord", "row")
+        c = c.withColumn("_td", F.max(F.when(~F.col("is_header"), F.col("row"))).over(row))
+        c = c.withColumn("_end", F.min(F.when(F.col("_td") > F.col("hrow"), F.col("_td")))
+                         .over(Window.partitionBy("page_id", "table_ord")))
+        head = head | ((F.col("row") > F.col("hrow")) & (F.col("_end").isNull() | (F.col("row") < F.col("_end"))))
+    parts = F.array_sort(F.collect_list(F.when(head & F.col("is_header"), F.struct("row", "text"))))
+    names = c.groupBy("page_id", "table_ord", "col").agg(parts.alias("parts"), F.max("width").alias("width"))
+    text = F.array_join(F.array_distinct(F.filter(F.transform("parts", lambda p: p["text"]), lambda t: t != "")), " ")
+    per_table = names.groupBy("page_id", "table_ord").agg(
+        F.max("width").alias("width"), F.map_from_entries(F.collect_list(F.struct("col", text.alias("text")))).alias("names"))
+    # columns that no cell holds have headers too
+    h = per_table.select("page_id", "table_ord", "names", F.explode(F.sequence(F.lit(1), F.col("width"))).alias("col"))
+    name = F.coalesce(F.try_element_at("names", F.col("col")), F.lit(""))
+    h = h.select("page_id", "table_ord", "col", F.when(name == "", F.concat(F.lit("column_"), F.col("col").cast("string")))
+                 .otherwise(name).alias("header"))
+    same = Window.partitionBy("page_id", "table_ord", "header").orderBy("col")
     # the second pass is for headers that equal one numbered in the first
     for _ in range(2):
-        hdr = hdr.withColumn("_n", F.row_number().over(wd)).withColumn(
-            "base", F.when(F.col("_n") == 1, F.col("base"))
-            .otherwise(F.concat(F.col("base"), F.lit("_"), F.col("_n").cast("string"))))
-    hdr = hdr.select("page_id", "table_ord", "col", F.col("base").alias("header"))
-    data = labelled.where("is_data")
+        h = h.withColumn("_n", F.row_number().over(same)).withColumn(
+            "header", F.when(F.col("_n") == 1, F.col("header"))
+            .otherwise(F.concat(F.col("header"), F.lit("_"), F.col("_n").cast("string"))))
+    return h.drop("_n")
+
+
+def table_records(cells: DataFrame, stacked: bool = False) -> DataFrame:
+    """Header-value records per data row (a row below the header row with a td),
+    padded to the table's width; see table_headers for `stacked`."""
+    row = Window.partitionBy("page_id", "table_ord", "row")
+    c = _with_header_row(cells).withColumn("has_td", F.max(~F.col("is_header")).over(row))
+    data = c.where((F.col("hrow").isNull() | (F.col("row") > F.col("hrow"))) & F.col("has_td"))
     rows = data.groupBy("page_id", "table_ord", "row").agg(
         F.map_from_entries(F.collect_list(F.struct("col", "text"))).alias("vals"))
-    rows = rows.withColumn("data_row", F.dense_rank().over(
+    rows = rows.withColumn("data_row", F.row_number().over(
         Window.partitionBy("page_id", "table_ord").orderBy("row")).cast("int"))
-    out = rows.join(hdr, ["page_id", "table_ord"])
-    return out.select("page_id", "table_ord", "data_row", "col", "header",
-                      F.element_at(F.col("vals"), F.col("col")).alias("value"), "row")
+    return rows.join(table_headers(cells, stacked), ["page_id", "table_ord"]).select(
+        "page_id", "table_ord", "data_row", "col", "header",
+        F.try_element_at("vals", F.col("col")).alias("value"), "row")

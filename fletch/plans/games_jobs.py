@@ -3,42 +3,49 @@ bracket tiles, from stored leaderboard and bracket pages."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fletch.functions.text import lookup_key
 from fletch.operators import games as gm
 from fletch.operators import page_structure as ps
-from fletch.plans.page_jobs import site_nodes, stored_pages
-from fletch.session import materialize
-from fletch.sources.html import clean, materialized_nodes
-
-
-def _games(spark, base_dir, latest=False):
-    return stored_pages(spark, base_dir, "games", latest=latest)
+from fletch.plans.page_jobs import site_pages
+from fletch.session import checkpoint_dir, materialize, path_status, table_path
+from fletch.sources.html import first_of, parsed_pages, shown_text
+from fletch.sources.sinks import write_parquet
 
 
 def event_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event cards that open fixtures, with index, label and active flag."""
-    return gm.event_cards(site_nodes(spark, base_dir, "games")).drop("node_ord")
+    return gm.event_cards(site_pages(spark, base_dir, "games")).drop("node_ord")
 
 
 def classify_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    cards = gm.event_cards(site_nodes(spark, base_dir, "games"))
+    cards = gm.event_cards(site_pages(spark, base_dir, "games"))
     return gm.event_classes(cards)
 
 
 def pair_event_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gm.pair_event_pages(_games(spark, base_dir, latest=True).drop("html"))
+    return gm.pair_event_pages(site_pages(spark, base_dir, "games", True))
 
 
 def match_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gm.match_tiles(site_nodes(spark, base_dir, "games"))
+    """Bracket tiles with the name, state and score of both sides."""
+    return gm.match_tiles(site_pages(spark, base_dir, "games"))
 
 
 def label_tile_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
-    nodes = site_nodes(spark, base_dir, "games")
-    return gm.label_tile_rounds(gm.match_tiles(nodes), gm.round_labels(nodes))
+    """The round that each bracket tile belongs to."""
+    pages = site_pages(spark, base_dir, "games")
+    return gm.label_tile_rounds(gm.match_tiles(pages), gm.round_labels(pages))
+
+
+def leaderboard_pages(pages: DataFrame) -> DataFrame:
+    """Games-site leaderboard pages (path ending /leaderboard, no stage)."""
+    pages = gm.with_url_fields(pages.where(F.col("site") == "games"))
+    return pages.where(F.col("path").endswith("/leaderboard") & F.col("stage").isNull())
 
 
 _BOARDS: dict = {}
@@ -47,64 +54,40 @@ _BOARDS: dict = {}
 def _boards(spark, base_dir) -> "Boards":
     """The leaderboard pages' shared tables, built once per data folder and
     application (they are written tables, so later jobs only read them)."""
-    from fletch.session import path_status, table_path
     key = (spark.sparkContext.applicationId, base_dir,
            path_status(spark, table_path(base_dir, "stored_pages")).get("modified"))
     if key not in _BOARDS:
-        _BOARDS[key] = Boards(_leaderboard_pages(spark, base_dir), site_nodes(spark, base_dir, "games", True))
+        _BOARDS[key] = Boards(leaderboard_pages(site_pages(spark, base_dir, latest=True)))
     return _BOARDS[key]
 
 
-def _leaderboard_pages(spark, base_dir, require_plain_path=False):
-    pages = gm.with_url_fields(_games(spark, base_dir, latest=True))
-    pages = pages.where(F.col("path").endswith("/leaderboard") & F.col("stage").isNull())
-    if require_plain_path:
-        pages = pages.where((F.col("query") == "") & F.col("path").rlike("/events/[0-9]+/leaderboard$"))
-    return pages
-
-
 def div_grid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = gm.with_url_fields(_games(spark, base_dir, latest=True)).where(F.col("path").endswith("/leaderboard"))
-    nodes = materialize(site_nodes(spark, base_dir, "games", True).join(pages.select("page_id"), "page_id",
-                                                                         "left_semi"), "board-elements")
-    return gm.div_grid_rows(nodes, gm.active_labels(gm.event_cards(nodes)))
+    """Athletes of leaderboards that are laid out without a table."""
+    pages = gm.with_url_fields(site_pages(spark, base_dir, "games", True)).where(F.col("path").endswith("/leaderboard"))
+    return gm.div_grid_rows(pages, gm.active_labels(gm.event_cards(pages)))
 
 
 class Boards:
-    """Leaderboard pages with their element relation, cards, table records,
-    column roles and checked athlete-name candidates."""
-
-    def __init__(self, pages: DataFrame, nodes: DataFrame | None = None):
-        self.pages = pages
-        if nodes is None:
-            self.nodes = materialized_nodes(self.pages)
-        else:
-            # The page choice (current fetch, path) is applied once and written,
-            # so the many reads of the elements below do not repeat it.
-            self.nodes = materialize(nodes.join(pages.select("page_id"), "page_id", "left_semi"), "board-elements")
-        self.cards = gm.event_cards(self.nodes)
-        self.events = gm.active_labels(self.cards)
-        self.records = ps.table_records(ps.table_cells(self.nodes))
-        headers = self.records.select("page_id", "table_ord", "col", "header").distinct()
-        self.roles = gm.column_roles(headers, fallback_athletes=False, exclude_metric=False)
-        # Checked candidate names feed the leaderboard, roster and tile jobs;
-        # they are written once so those branches do not repeat the work.
-        self.checked = materialize(gm.filter_athlete_names(gm.athlete_candidates(self.records, self.roles)),
+    """Parsed leaderboard pages with their events, column headers and checked
+    athlete-name candidates. The candidates feed the leaderboard, roster and tile
+    jobs and are written once."""
+
+    def __init__(self, pages: DataFrame):
+        events = gm.active_labels(gm.event_cards(pages))
+        classes = gm.classify_events(F.col("event_name"))
+        self.info = materialize(pages.select("page_id", "championship", "event_no").join(events, "page_id", "left")
+                                .select("*", *[v.alias(k) for k, v in classes.items()]), "page-info")
+        self.events = self.info.where(F.col("event_name").isNotNull()).select("page_id", "event_name")
+        cells = materialize(ps.table_cells(pages), "board-cells")
+        self.headers = materialize(ps.table_headers(cells), "board-headers")
+        roles = gm.column_roles(self.headers, fallback_athletes=False, exclude_metric=False)
+        self.checked = materialize(gm.filter_athlete_names(gm.athlete_candidates(ps.table_records(cells), roles)),
                                    "name-candidates")
-        c = gm.classify_events(F.col("event_name"))
-        self.info = materialize(self.pages.select("page_id", "championship", "event_no")
-                     .join(self.events, "page_id", "left")
-                     .select("page_id", "championship", "event_no", "event_name",
-                             *[v.alias(k) for k, v in c.items()]), "page-info")
-
-    def page_info(self):
-        return self.info
 
 
 def infer_column_roles(spark: SparkSession, base_dir: str) -> DataFrame:
-    boards = _boards(spark, base_dir)
-    headers = boards.records.select("page_id", "table_ord", "col", "header").distinct()
-    return gm.column_roles(headers)
+    """What every column of every leaderboard table holds, from its header."""
+    return gm.column_roles(_boards(spark, base_dir).headers)
 
 
 def filter_athlete_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,47 +99,38 @@ def filter_athlete_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One leaderboard table for all events: event, state, athlete, score."""
+    """One leaderboard table for all events: event, state, athlete, score. The
+    table is written and then read back."""
     b = _boards(spark, base_dir)
-    return gm.leaderboard_rows(b.checked, b.events)
+    return materialize(gm.leaderboard_rows(b.checked, b.events), "leaderboards")
 
 
 def leaderboard_table(pages: DataFrame) -> DataFrame:
-    """Leaderboard rows of the given leaderboard pages."""
-    b = Boards(pages)
+    """Leaderboard rows of the given stored leaderboard pages."""
+    parsed = materialize(parsed_pages(pages), "parsed-pages")
+    b = Boards(parsed)
     return gm.leaderboard_rows(b.checked, b.events)
 
 
-def leaderboard_pages(pages: DataFrame) -> DataFrame:
-    """Games-site leaderboard pages (path ending /leaderboard, no stage)."""
-    p = gm.with_url_fields(pages.where(F.col("site") == "games"))
-    return p.where(F.col("path").endswith("/leaderboard") & F.col("stage").isNull())
-
-
 def collect_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The athletes that each leaderboard page lists for each state."""
     return gm.collect_rosters(_boards(spark, base_dir).checked)
 
 
 def _rosters_with_info(b: Boards) -> DataFrame:
-    return gm.collect_rosters(b.checked).join(b.page_info(), "page_id")
+    return gm.collect_rosters(b.checked).join(b.info, "page_id")
 
 
 def merge_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rosters accumulated per championship, category and state over the
     events up to each event number, distinct by exact name."""
-    r = _rosters_with_info(_boards(spark, base_dir))
-    keys = ["championship", "category", "state_key"]
-    w = Window.partitionBy(*keys).orderBy("event_no").rangeBetween(Window.unboundedPreceding, 0)
-    r = r.withColumn("acc", F.collect_list(F.struct("event_no", "page_id", "members")).over(w))
-    merged = F.array_distinct(F.flatten(F.transform(F.array_sort("acc"), lambda x: x["members"])))
-    return (r.select(*keys, F.col("event_no").cast("int"), merged.alias("members"))
-            .dropDuplicates(keys + ["event_no"]))
+    return gm.merge_rosters(_rosters_with_info(_boards(spark, base_dir)))
 
 
 def _derived(b: Boards) -> DataFrame:
     r = _rosters_with_info(b)
     sources = r.where(F.lower(F.col("event_name")).contains("individual") & F.col("discipline").isNotNull())
-    teams = b.page_info().where(F.col("is_team") & F.col("discipline").isNotNull())
+    teams = b.info.where(F.col("is_team") & F.col("discipline").isNotNull())
     s = sources.select("championship", "discipline", F.col("gender").alias("s_gender"),
                        F.col("event_no").alias("s_no"), "state_key", "state_name", "members")
     t = teams.select(F.col("page_id").alias("t_page"), "championship", "discipline",
@@ -182,8 +156,8 @@ def derive_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
     return _derived(_boards(spark, base_dir)).select("page_id", "state_key", "members")
 
 
-def _resolved(b: Boards) -> DataFrame:
-    teams = b.page_info().where("is_team").select("page_id")
+def _resolved(b: Boards, known: DataFrame | None = None) -> DataFrame:
+    teams = b.info.where("is_team").select("page_id")
     own = gm.collect_rosters(b.checked).join(teams, "page_id", "left_semi").select(
         "page_id", "state_key", F.col("state_name").alias("own_state"), F.col("members").alias("own"))
     derived = _derived(b).join(teams, "page_id", "left_semi").select(
@@ -194,73 +168,73 @@ def _resolved(b: Boards) -> DataFrame:
     display = (F.when(source == "own", F.array_join("own", " / "))
                 .when(source == "derived", F.array_join("derived", " / "))
                 .otherwise(F.coalesce("own_state", "d_state")))
-    return j.select("page_id", "state_key", source.alias("roster_source"), display.alias("display"))
-
-
-def resolve_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _resolved(_boards(spark, base_dir))
-
-
-def export_event_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cells of every games leaderboard table, named for per-table export."""
-    pages = _leaderboard_pages(spark, base_dir, require_plain_path=True)
-    nodes = materialize(site_nodes(spark, base_dir, "games", True).join(pages.select("page_id"), "page_id",
-                                                                         "left_semi"), "board-elements")
-    records = ps.table_records(ps.table_cells(nodes))
-    events = gm.active_labels(gm.event_cards(nodes))
-    counts = records.groupBy("page_id").agg(F.countDistinct("table_ord").alias("n_tables"))
-    out = (records.join(counts, "page_id").join(events, "page_id", "left")
-           .join(pages.select("page_id", "event_no"), "page_id"))
+    out = j.select("page_id", "state_key", source.alias("roster_source"), display.alias("display"))
+    if known is None:
+        return out
+    # known rosters stand in only where no event of the whole category has data
+    filled = _rosters_with_info(b).select("championship", "category").union(
+        out.where("roster_source != 'state'").join(b.info, "page_id").select("championship", "category")).distinct()
+    bare = b.info.where("is_team").join(filled, ["championship", "category"], "left_anti")
+    return out.join(bare, "page_id", "left_anti").unionByName(
+        gm.known_rosters(bare.select("page_id", "event_name"), known).select(
+            "page_id", "state_key", F.lit("known").alias("roster_source"), F.array_join("members", " / ").alias("display")))
+
+
+def resolve_rosters(spark: SparkSession, base_dir: str, known: DataFrame | None = None) -> DataFrame:
+    """The athletes to show for each team of a team event: its own roster, else
+    one derived from individual events, else its state. `known` may hold rosters
+    (event, state, members) for categories without any data."""
+    return _resolved(_boards(spark, base_dir), known)
+
+
+def event_tables(pages: DataFrame) -> DataFrame:
+    """Cells of the data rows of every table of parsed leaderboard pages, with a
+    name for each table."""
+    pages = pages.where((F.col("query") == "") & F.col("path").rlike("/events/[0-9]+/leaderboard$"))
+    events = gm.active_labels(gm.event_cards(pages))
+    tables = F.size(F.filter("nodes", lambda n: n["tag"] == "table")).alias("n_tables")
+    out = ps.table_records(ps.table_cells(pages)).join(pages.select("page_id", "event_no", tables), "page_id") \
+        .join(events, "page_id", "left")
     name = gm.table_slug(F.col("event_no"), F.col("event_name"), F.col("table_ord"), F.col("n_tables"))
     return out.select(name.alias("table_name"), "page_id", F.col("data_row").alias("row_ord"),
                       F.col("col").alias("col_ord"), "header", "value")
 
 
-def write_event_tables(df: DataFrame, out_dir: str) -> None:
-    """Write one dataset per table_name (a partition folder each)."""
-    df.write.mode("overwrite").partitionBy("table_name").parquet(out_dir)
-
-
-def _championship_names(nodes: DataFrame) -> DataFrame:
-    h2 = ps.elements(nodes).where(F.col("tag") == "h2")
-    return h2.groupBy("page_id").agg(F.min(F.struct("node_ord", clean(F.col("text")).alias("t")))["t"]
-                                     .alias("championship_name"))
+def export_event_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every games leaderboard table as a dataset of its own (a folder each,
+    below the checkpoint folder); returns the cells written."""
+    tables = event_tables(leaderboard_pages(site_pages(spark, base_dir, latest=True)))
+    folder = f"{checkpoint_dir(spark)}/event-tables-{uuid.uuid4().hex[:12]}"
+    write_parquet(tables, folder, ["table_name"])
+    return spark.read.schema(tables.schema).parquet(folder).select(tables.columns)
 
 
 def tile_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bracket tiles as matches with round names, states, team rosters and
     winners (digit-run rule; both scores must be present)."""
-    return _tile_matches(spark, base_dir, attach=True)
-
-
-def _tile_matches(spark, base_dir, attach: bool) -> DataFrame:
-    games = _games(spark, base_dir, latest=True)
-    fields = gm.with_url_fields(games)
-    brackets = fields.where(F.col("path").endswith("/elimination") | (F.col("stage") == "elimination"))
-    nodes = materialize(site_nodes(spark, base_dir, "games", True).join(brackets.select("page_id"), "page_id",
-                                                                         "left_semi"), "bracket-elements")
-    tiles = gm.match_tiles(nodes)
-    rounds = gm.label_tile_rounds(tiles, gm.round_labels(nodes))
+    games = site_pages(spark, base_dir, "games", True)
+    pairs = gm.pair_event_pages(games).select(F.col("bracket_page_id").alias("page_id"), "leaderboard_page_id")
+    return bracket_matches(games, pairs, _resolved(_boards(spark, base_dir)))
+
+
+def bracket_matches(pages: DataFrame, pairs: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Matches of parsed bracket pages. pairs: page_id and the leaderboard page of
+    the same event; rosters: page_id (of the leaderboard), state_key, display."""
+    pages = gm.with_url_fields(pages)
+    pages = pages.where(F.col("path").endswith("/elimination") | (F.col("stage") == "elimination"))
+    tiles = gm.match_tiles(pages)
+    rounds = gm.label_tile_rounds(tiles, gm.round_labels(pages))
     keys = ["page_id", "bracket_ord", "col_ord", "tile_ord"]
-    cards = gm.event_cards(nodes)
-    info = (gm.active_labels(cards).join(_championship_names(nodes), "page_id", "full_outer"))
-    t = tiles.join(rounds, keys).join(info, "page_id", "left")
+    heading = first_of(F.col("nodes"), lambda n: n["tag"] == "h2")
+    names = pages.select("page_id", F.when(heading.isNotNull(), shown_text(heading)).alias("championship_name"))
+    t = tiles.join(rounds, keys).join(names, "page_id").join(gm.active_labels(gm.event_cards(pages)), "page_id", "left")
     t = t.where(F.coalesce(F.col("name_a"), F.col("state_a")).isNotNull()
-                | F.coalesce(F.col("name_b"), F.col("state_b")).isNotNull())
-    if attach:
-        b = _boards(spark, base_dir)
-        pairs = gm.pair_event_pages(games.drop("html")).select(
-            F.col("bracket_page_id").alias("page_id"), F.col("leaderboard_page_id"))
-        resolved = _resolved(b)
-        t = t.join(pairs, "page_id", "left")
-        for s in ("a", "b"):
-            r = resolved.select(F.col("page_id").alias("leaderboard_page_id"),
-                                F.col("state_key").alias(f"_k_{s}"), F.col("display").alias(f"_roster_{s}"))
-            t = (t.withColumn(f"_k_{s}", lookup_key(F.col(f"state_{s}")))
-                  .join(r, ["leaderboard_page_id", f"_k_{s}"], "left"))
-            team_side = F.col(f"name_{s}").isNull()
-            t = t.withColumn(f"name_{s}", F.when(team_side, F.coalesce(F.col(f"_roster_{s}"), F.col(f"state_{s}")))
-                             .otherwise(F.col(f"name_{s}")))
+                | F.coalesce(F.col("name_b"), F.col("state_b")).isNotNull()).join(pairs, "page_id", "left")
+    for s in ("a", "b"):
+        r = rosters.select(F.col("page_id").alias("leaderboard_page_id"),
+                           F.col("state_key").alias(f"_k_{s}"), F.col("display").alias(f"_roster_{s}"))
+        t = t.withColumn(f"_k_{s}", lookup_key(F.col(f"state_{s}"))).join(r, ["leaderboard_page_id", f"_k_{s}"], "left") \
+            .withColumn(f"name_{s}", F.coalesce(f"name_{s}", f"_roster_{s}", f"state_{s}"))
     side = gm.tile_winner(F.col("score_a"), F.col("score_b"))
     return t.select(
         *keys, "championship_name", F.col("event_name").alias("event"), F.col("round_name").alias("round"),

@@ -12,87 +12,81 @@ from pyspark.sql import functions as F
 
 from fletch.functions.text import slugify
 from fletch.operators import page_structure as ps
-from fletch.sources.html import html_nodes
-from fletch.session import materialize_path, path_status, table_path
+from fletch.operators.joins import bounded_broadcast
+from fletch.sources.html import PAGE_TABLE_OPTIONS, parsed_pages
+from fletch.session import shared_table, table_path
 from fletch.sources.tables import read_table
 
 PAGE_COLUMNS = ["page_id", "url", "site", "fetched_at", "html"]
 EDITION = "2022 Asian Games"
 
 
-def stored_pages(spark: SparkSession, base_dir: str, site: str | None = None,
-                 latest: bool = False, table: str = "stored_pages") -> DataFrame:
+def stored_pages(spark: SparkSession, base_dir: str, table: str = "stored_pages") -> DataFrame:
     """Pages of a table; event_pages holds wiki pages only and has no site."""
-    if table == "event_pages":
-        pages = read_table(spark, base_dir, table, [c for c in PAGE_COLUMNS if c != "site"]) \
-            .withColumn("site", F.lit("wiki"))
-    else:
-        pages = read_table(spark, base_dir, table, PAGE_COLUMNS)
-    if site:
-        pages = pages.where(F.col("site") == site)
-    return ps.latest_fetches(pages) if latest else pages
-
-
-_ELEMENT_TABLES: dict = {}
+    if table != "event_pages":
+        return read_table(spark, base_dir, table, PAGE_COLUMNS)
+    return read_table(spark, base_dir, table, [c for c in PAGE_COLUMNS if c != "site"]).withColumn("site", F.lit("wiki"))
 
 
-def site_nodes(spark: SparkSession, base_dir: str, site: str | None = None, latest: bool = False,
+def site_pages(spark: SparkSession, base_dir: str, site: str | None = None, latest: bool = False,
                table: str = "stored_pages") -> DataFrame:
-    """The element relation of a site's stored pages (every fetch, or the
-    current fetch per url), written once per data folder and application
-    and shared by every page job that runs after it."""
-    path = table_path(base_dir, table)
-    key = (spark.sparkContext.applicationId, base_dir, table, site, latest, path_status(spark, path).get("modified"))
-    done = _ELEMENT_TABLES.get(key)
-    if not (done and path_status(spark, done)):
-        done = materialize_path(html_nodes(stored_pages(spark, base_dir, site, latest, table)), "elements")
-        _ELEMENT_TABLES[key] = done
-    return spark.read.parquet(done)
+    """A site's stored pages (every fetch, or the current fetch per url) with
+    their title and their markup parsed. Each fetch of a data folder is parsed once in an
+    application; sites and fetches are chosen from that table. The fetches that
+    later ones replace are few, so they are sent to the pages rather than the
+    pages shuffled."""
+    source = [table_path(base_dir, table)]
+    pages = shared_table(spark, "parsed-pages", source, lambda: ps.with_title(parsed_pages(stored_pages(spark, base_dir, table))),
+                         **PAGE_TABLE_OPTIONS)
+    if site:
+        pages = pages.where(F.col("site") == site)
+    if latest:
+        replaced = shared_table(spark, "replaced-fetches", source,
+                                lambda: ps.replaced_fetches(stored_pages(spark, base_dir, table)))
+        pages = pages.join(bounded_broadcast(replaced), "page_id", "left_anti")
+    return pages
 
 
 def page_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title and base URL of every stored fetch."""
-    pages = stored_pages(spark, base_dir)
-    return ps.page_metadata(pages, site_nodes(spark, base_dir))
+    return ps.page_metadata(site_pages(spark, base_dir))
 
 
 def page_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = stored_pages(spark, base_dir)
-    return ps.page_links(pages, site_nodes(spark, base_dir)).select("page_id", "link_ord", "href", "title", "text",
-                                                          "abs_url")
-
-
-def _wiki_blocks(spark, base_dir):
-    nodes = site_nodes(spark, base_dir, "wiki")
-    return ps.page_blocks(nodes), nodes
+    """Every hyperlink with its text, title and absolute URL."""
+    return ps.page_links(site_pages(spark, base_dir)).drop("node_ord")
 
 
 def page_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _wiki_blocks(spark, base_dir)[0].select(*ps.PAGE_BLOCK_COLUMNS)
+    """The top-level blocks of every wiki article with their headings."""
+    return ps.page_blocks(site_pages(spark, base_dir, "wiki")).select(*ps.PAGE_BLOCK_COLUMNS)
 
 
 def page_outline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ps.page_outline(_wiki_blocks(spark, base_dir)[0])
+    """Headings with their parents, and blocks with the section they belong to."""
+    return ps.page_outline(ps.page_blocks(site_pages(spark, base_dir, "wiki")))
 
 
 def block_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    blocks, nodes = _wiki_blocks(spark, base_dir)
-    return ps.block_profile(blocks, nodes)
+    """What every article block looks like, to survey page layouts."""
+    return ps.block_profile(site_pages(spark, base_dir, "wiki"))
 
 
 def section_text(spark: SparkSession, base_dir: str, headings=ps.SECTION_HEADINGS) -> DataFrame:
-    blocks = _wiki_blocks(spark, base_dir)[0]
+    """The text of the named sections of every wiki article."""
+    blocks = ps.page_blocks(site_pages(spark, base_dir, "wiki"))
     wanted = spark.createDataFrame([(h,) for h in headings], "heading string")
     return ps.section_text(blocks, ps.section_bounds(blocks, wanted))
 
 
 def table_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ps.table_cells(site_nodes(spark, base_dir)).select(
-        "page_id", "table_ord", "row", "col", "cell_ord", "is_origin", "is_header", "bold", "text", "links")
+    """Every position of every table with its cell."""
+    return ps.table_cells(site_pages(spark, base_dir)).drop("link_info", "node_ord", "table_node")
 
 
 def table_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ps.table_records(ps.table_cells(site_nodes(spark, base_dir))).drop("row")
+    """Every table as header-value records."""
+    return ps.table_records(ps.table_cells(site_pages(spark, base_dir))).drop("row")
 
 
 def add_slug(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,18 +100,16 @@ def add_slug(spark: SparkSession, base_dir: str) -> DataFrame:
 def route_pages(spark: SparkSession, base_dir: str, edition: str = EDITION) -> DataFrame:
     """Route wiki pages by title: overview, individual, team or mixed team;
     other event pages go to rejects with a reason."""
-    pages = stored_pages(spark, base_dir, "wiki")
-    nodes = site_nodes(spark, base_dir, "wiki")
-    meta = ps.page_metadata(pages, nodes)
-    knockout = (nodes.where(F.col("element_id") == "Knockout_round").select("page_id").distinct()
-                .withColumn("has_knockout", F.lit(True)))
+    pages = site_pages(spark, base_dir, "wiki")
+    knockout = pages.select("page_id", F.exists("nodes", lambda n: n["element_id"] == "Knockout_round").alias("has_knockout"))
+    meta = ps.page_metadata(pages)
     t = F.lower(F.col("title"))
     route = (F.when(~F.col("title").contains(" – "), F.lit("overview"))
               .when(t.contains("mixed team"), F.lit("mixed_team"))
               .when(t.contains("team"), F.lit("team"))
               .when(t.contains("individual"), F.lit("individual"))
               .otherwise(F.lit("reject")))
-    out = meta.join(knockout, "page_id", "left")
+    out = meta.join(knockout, "page_id")
     return out.select("page_id", "title", route.alias("route"),
                       F.when(route == "reject", F.lit("unknown event type")).alias("reason"),
                       (F.col("title").contains(edition) & F.coalesce("has_knockout", F.lit(False)))

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from fletch.operators import brackets as br
 from fletch.operators import page_structure as ps
 from fletch.operators import wiki
-from fletch.plans.page_jobs import site_nodes, stored_pages
-from fletch.session import materialize
+from fletch.operators.joins import bounded_broadcast
+from fletch.operators.matches import marked_winner_side
+from fletch.plans.page_jobs import site_pages
+from fletch.session import materialize, shared_table, table_path
 
 
 ALL_PAGES = ("stored_pages", "event_pages")
@@ -21,53 +23,48 @@ TOTAL_LAST_EDITIONS = ("2022 Asian Games", "2022 Meridian Games")
 
 
 class _Wiki:
-    """Wiki pages with their element relation, metadata, blocks and table
-    cells, each written once and shared by the steps of a job."""
+    """Parsed wiki pages with their titles, article blocks and table cells; blocks
+    and cells are written once and shared by the steps of a job.
 
-    def __init__(self, spark, base_dir, latest=False, overview=None, tables=("stored_pages",)):
+    overview chooses overview pages (title without ' – ') or event pages, urls the
+    pages with those addresses (event_url)."""
+
+    def __init__(self, spark, base_dir, latest=False, overview=None, tables=("stored_pages",), urls=None):
         # no url is in two tables, so the latest fetch is chosen in each
-        pages = reduce(DataFrame.unionByName, [stored_pages(spark, base_dir, "wiki", latest, t) for t in tables])
-        self.pages = pages
-        self.nodes = reduce(DataFrame.unionByName, [site_nodes(spark, base_dir, "wiki", latest, t) for t in tables])
-        meta = ps.page_metadata(pages, self.nodes)
+        pages = reduce(DataFrame.unionByName, [site_pages(spark, base_dir, "wiki", latest, t) for t in tables])
         if overview is not None:
             is_over = ~F.col("title").contains(" – ")
-            meta = meta.where(is_over if overview else ~is_over)
-        self.meta = materialize(meta, "page-titles")
-        self.ids = self.meta.select("page_id")
-        self.blocks = materialize(ps.page_blocks(self.nodes).join(self.ids, "page_id", "left_semi"), "blocks")
+            pages = pages.where(is_over if overview else ~is_over)
+        if urls is not None:
+            pages = pages.join(bounded_broadcast(urls.select(F.col("event_url").alias("url")).distinct()), "url", "left_semi")
+        self.pages = pages
+        self.meta = ps.page_metadata(pages)
+        self.blocks = materialize(ps.page_blocks(pages), "blocks")
         self._cells = None
 
     def cells(self):
         if self._cells is None:
-            self._cells = materialize(ps.table_cells(self.nodes.join(self.ids, "page_id", "left_semi")),
-                                      "table-cells")
+            self._cells = materialize(ps.table_cells(self.pages), "table-cells")
         return self._cells
 
-    def only(self, df, overview: bool):
-        """Rows of overview pages (title without ' – ') or of event pages."""
-        is_over = ~F.col("title").contains(" – ")
-        ids = self.meta.where(is_over if overview else ~is_over).select("page_id")
-        return df.join(ids, "page_id", "left_semi")
-
 
 def locate_section_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranking and bracket tables of every wiki page, found by heading ids."""
     w = _Wiki(spark, base_dir)
-    return wiki.locate_section_tables(w.blocks, w.nodes)[0]
+    return wiki.locate_section_tables(w.blocks, w.pages)[0]
 
 
 def missing_sections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejects: event pages without a ranking or a bracket section."""
     w = _Wiki(spark, base_dir, overview=False)
-    return wiki.locate_section_tables(w.blocks, w.nodes)[1]
+    return wiki.locate_section_tables(w.blocks, w.pages)[1]
 
 
 def schedule_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each championship's events from the schedule table of its overview."""
     w = _Wiki(spark, base_dir, latest=True, overview=True)
     cells = w.cells()
-    return wiki.schedule_events(cells, ps.table_records(cells), w.blocks, w.nodes, w.meta)
+    return wiki.schedule_events(cells, ps.table_records(cells), w.blocks, w.pages, w.meta)
 
 
 def order_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,14 +73,13 @@ def order_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_event_links(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _Wiki(spark, base_dir, latest=True, overview=True)
-    links = ps.page_links(w.pages, w.nodes).join(w.ids, "page_id", "left_semi")
-    return wiki.filter_event_links(links, w.blocks, w.meta)
+    return wiki.filter_event_links(ps.page_links(w.pages), w.blocks, w.meta)
 
 
 def athlete_countries(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _Wiki(spark, base_dir, overview=False)
     cells = w.cells()
-    located = wiki.locate_section_tables(w.blocks, w.nodes)[0]
+    located = wiki.locate_section_tables(w.blocks, w.pages)[0]
     ranking = located.where(F.col("role") == "ranking")
     return wiki.athlete_countries(cells, ps.table_records(cells), ranking)
 
@@ -92,10 +88,9 @@ def team_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rosters of the teams of wiki team events, from their ranking tables."""
     w = _Wiki(spark, base_dir, overview=False)
     teams = w.meta.where(F.lower(F.col("title")).contains("team")).select("page_id")
-    located = wiki.locate_section_tables(w.blocks, w.nodes)[0]
+    located = wiki.locate_section_tables(w.blocks, w.pages)[0]
     ranking = located.where(F.col("role") == "ranking").join(teams, "page_id", "left_semi")
-    cells = ps.table_origin_cells(w.nodes.join(teams, "page_id", "left_semi"))
-    return wiki.team_rosters(cells, ranking)
+    return wiki.team_rosters(ps.table_origin_cells(w.pages), ranking)
 
 
 def _titles(w: _Wiki) -> DataFrame:
@@ -118,11 +113,7 @@ def _seeded(spark, base_dir):
 
 def _bracket_text(spark, base_dir):
     w = _Wiki(spark, base_dir, latest=True)
-    divs = ps.elements(w.nodes).where((F.col("tag") == "div") & ps.has_class("bracket-text"))
-    divs = divs.join(w.ids, "page_id", "left_semi")
-    divs = divs.select("page_id", "node_ord", "text",
-                       F.explode(F.array_union("ancestors", F.array("node_ord"))).alias("block_node"))
-    lines = br.text_lines(w.blocks, divs)
+    lines = br.text_lines(w.blocks, br.bracket_texts(w.pages))
     kinds = w.meta.select("page_id", br.page_kind(F.col("title")).alias("kind"))
     entries = br.text_entries(lines, kinds)
     return br.text_matches(entries, br.plan_table(spark), _titles(w))
@@ -156,57 +147,65 @@ def championship_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     lookup key of an entry found there wins) or the one in parentheses after
     their name, teams their roster from that table. A bold side wins, else digit
     runs decide."""
-    return _championship(spark, base_dir)[0]
+    return _shared(spark, base_dir, "championship-matches", lambda: _championship(spark, base_dir))
 
 
 def championship_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Event pages left out of championship_matches, with the reason."""
-    return _championship(spark, base_dir)[1]
+    """Scheduled event pages left out of championship_matches, with the reason."""
+    return br.entry_pairs(_shared(spark, base_dir, "bracket-entries", lambda: _entries(_scheduled(spark, base_dir)[1])))[1]
 
 
-def _championship(spark, base_dir):
-    from fletch.operators.matches import marked_winner_side
-    w = _Wiki(spark, base_dir, latest=True, tables=ALL_PAGES)
-    cells = w.cells()
-    records = materialize(ps.table_records(cells), "table-records")
-    pages = w.pages.select("page_id", "url")
-    events = wiki.schedule_events(w.only(cells, True), w.only(records, True), w.only(w.blocks, True), w.nodes,
-                                  w.only(w.meta, True))
-    events = events.join(pages, "page_id").select(F.col("url").alias("championship_url"), "championship_name",
-                                                  "event_title", F.col("event_url").alias("url"))
-    event_blocks = w.only(w.blocks, False)
+def _shared(spark, base_dir, label, build):
+    return shared_table(spark, label, [table_path(base_dir, t) for t in ALL_PAGES], build)
+
+
+def _scheduled(spark, base_dir):
+    """The events of all championship schedules, and the pages of those events."""
+    over = _Wiki(spark, base_dir, latest=True, overview=True, tables=ALL_PAGES)
+    events = wiki.schedule_events(over.cells(), ps.table_records(over.cells()), over.blocks, over.pages, over.meta)
+    events = materialize(events.join(over.pages.select("page_id", F.col("url").alias("championship_url")), "page_id"),
+                         "scheduled-events")
+    return events, _Wiki(spark, base_dir, latest=True, overview=False, tables=ALL_PAGES, urls=events)
+
+
+def _entries(w: _Wiki) -> DataFrame:
     total_last = w.meta.where(F.col("title").rlike("|".join(TOTAL_LAST_EDITIONS)))
-    entries = br.labelled_entries(w.only(cells, False), br.bracket_tables(event_blocks), total_last)
-    pairs, rejects = br.entry_pairs(materialize(entries, "bracket-entries"))
-    keys = ["page_id", "table_ord", "round", "col", "match_ord"]
-    ranking = wiki.locate_section_tables(event_blocks, w.nodes)[0].where(F.col("role") == "ranking")
-    countries = wiki.athlete_countries(cells, records, ranking)
-    teams = w.meta.where(F.lower(F.col("title")).contains("team")).select("page_id", F.lit(True).alias("is_team"))
-    team_cells = ps.table_origin_cells(w.nodes.join(teams, "page_id", "left_semi"))
-    rosters = wiki.team_rosters(team_cells, ranking.join(teams, "page_id", "left_semi")).groupBy("page_id", "team").agg(
-        F.min_by("members", "table_ord").alias("members"))
-    matches = pairs.join(teams, "page_id", "left")
+    return br.labelled_entries(w.cells(), br.bracket_tables(w.blocks), total_last)
+
+
+def _championship(spark, base_dir):
+    events, w = _scheduled(spark, base_dir)
+    entries = _shared(spark, base_dir, "bracket-entries", lambda: _entries(w))
+    ranking = materialize(wiki.locate_section_tables(w.blocks, w.pages)[0].where(F.col("role") == "ranking"), "ranking-tables")
+    ranked = w.cells().join(ranking.select("page_id", "table_ord"), ["page_id", "table_ord"], "left_semi")
+    countries = wiki.athlete_countries(ranked, ps.table_records(ranked), ranking)
+    is_team = F.lower(F.col("title")).contains("team")
+    rosters = wiki.team_rosters(ps.table_origin_cells(w.pages), ranking).groupBy("page_id", "team").agg(
+        F.array_join(F.min_by("members", "table_ord"), " / ").alias("roster"))
+    # what the ranking tables of a page know, as one map for all of its matches
+    lookup = lambda rows, key, value: rows.groupBy("page_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(key, value))).alias(value))
+    matches = br.entry_pairs(entries)[0].join(w.meta.select("page_id", "base_url", is_team.alias("is_team")), "page_id") \
+        .join(lookup(countries, "lookup_key", "country"), "page_id", "left").join(lookup(rosters, "team", "roster"), "page_id", "left")
     for side in ("a", "b"):
         player = F.col(f"player_{side}")
-        lookups = pairs.select(*keys, F.posexplode(_entry_keys(F.col(f"links_{side}"), player)).alias("pos", "lookup_key"))
-        found = (lookups.join(countries, ["page_id", "lookup_key"]).groupBy(*keys)
-                 .agg(F.min_by("country", "pos").alias("_found")))
-        team = F.regexp_replace(player, r"\s*\([^)]*\)$", "")
-        roster = rosters.select("page_id", F.col("team").alias("_team"), F.array_join("members", " / ").alias(f"roster_{side}"))
+        team = F.when(F.col("is_team"), F.regexp_replace(player, r"\s*\([^)]*\)$", ""))
+        found = F.filter(F.transform(_entry_keys(F.col(f"links_{side}"), player), lambda k: F.try_element_at("country", k)),
+                         lambda c: c.isNotNull())
         code = F.regexp_extract(player, r"\(([^)]*)\)$", 1)
-        matches = matches.join(found, keys, "left").withColumn("_team", F.when(F.col("is_team"), team)) \
-            .join(roster, ["page_id", "_team"], "left") \
-            .withColumn(f"country_{side}", F.coalesce("_team", "_found", F.when(code != "", code))).drop("_team", "_found")
+        matches = matches.withColumn(f"roster_{side}", F.try_element_at("roster", team)) \
+            .withColumn(f"country_{side}", F.coalesce(team, F.get(found, 0), F.when(code != "", code)))
     matches = matches.withColumn("winner_side", marked_winner_side(
         F.col("bold_a"), F.col("bold_b"), F.col("score_a"), F.col("score_b")))
     of_winner = lambda c: F.when(F.col("winner_side") == "a", F.col(f"{c}_a")).when(F.col("winner_side") == "b", F.col(f"{c}_b"))
-    linked = matches.join(pages, "page_id").join(events, "url")
+    linked = matches.withColumnRenamed("base_url", "event_url").join(
+        events.select("championship_url", "championship_name", "event_title", "event_url"), "event_url")
     return linked.select(
         "championship_url", "championship_name", "event_title", "page_id", "table_ord", "round", "match_ord",
         "player_a", "country_a", "roster_a", "score_a", "player_b", "country_b", "roster_b", "score_b", "winner_side",
-        of_winner("player").alias("winner"), of_winner("country").alias("winner_country")), rejects
+        of_winner("player").alias("winner"), of_winner("country").alias("winner_country"))
 
 
 def bracket_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Players of championship brackets who could not have reached their round."""
-    return br.bracket_breaks(materialize(championship_matches(spark, base_dir), "championship-matches"))
+    return br.bracket_breaks(championship_matches(spark, base_dir))

@@ -111,10 +111,22 @@ def materialize(df, label: str):
     return df.sparkSession.read.parquet(materialize_path(df, label))
 
 
-def materialize_path(df, label: str) -> str:
+def materialize_path(df, label: str, **options: str) -> str:
     """Write a DataFrame as Parquet under the shared checkpoint folder and
     return the folder it was written to."""
     import uuid
     path = os.path.join(checkpoint_dir(df.sparkSession), f"{label}-{uuid.uuid4().hex[:12]}")
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return path
+
+
+_SHARED: dict = {}
+
+
+def shared_table(spark: SparkSession, label: str, sources: list[str], build, **options: str):
+    """A table that several jobs of an application need: built and written by
+    the first of them, and again once a source (a path) has changed."""
+    key = (spark.sparkContext.applicationId, label, *((s, path_status(spark, s).get("modified")) for s in sources))
+    if key not in _SHARED or not path_status(spark, _SHARED[key]):
+        _SHARED[key] = materialize_path(build(), label, **options)
+    return spark.read.parquet(_SHARED[key])

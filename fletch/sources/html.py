@@ -1,13 +1,17 @@
-"""Stored HTML pages as a relation of elements.
-
-The only Python step of the page jobs: each page is tokenized on the
-executors with the standard library's html.parser, inside mapInArrow, into
-one row per element (and per non-blank text run) with its document-order
-ordinal, parent, ancestors and the attributes the jobs read. Everything
-else -- finding sections, tables, links, cards and tiles -- is done with
-DataFrame operations over this relation. Filters on pages (site, latest
-fetch) must be applied before this step, since the optimizer cannot push
-them through a Python function.
+"""Stored HTML pages as parsed pages: one row per page with its elements.
+
+The only Python step of the page jobs. Each page is tokenized on the executors
+with the standard library's html.parser, inside mapInArrow. A parsed page keeps
+the columns of the stored one, without its markup, and has
+
+* runs: the page's text, cut where elements begin and end;
+* nodes: its elements and non-blank text runs in document order;
+* links and cells: its anchors and table cells.
+
+Text is stored once. An element holds the numbers of the runs inside it
+(text_from, text_to), and the elements inside it are the nodes after it up to
+last_node. So titles, blocks, links, tables and tiles are all read within the
+page's own row, with array functions and without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,8 +19,10 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Marker written into element text where a <br> appears: dropped by the
 # usual text cleaning, turned into a newline where line breaks matter.
@@ -27,20 +33,19 @@ RAW_TEXT_TAGS = frozenset(("script", "style"))
 # Start tags that end an open paragraph, as browsers do.
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 "
                      "header hr main nav ol p pre section table ul".split())
+# The widest cell that browsers lay out.
+WIDEST_CELL = 1000
 
-NODE_SCHEMA = pa.schema([
-    ("page_id", pa.int64()), ("node_ord", pa.int32()), ("parent_ord", pa.int32()),
-    ("depth", pa.int32()), ("ancestors", pa.list_(pa.int32())), ("tag", pa.string()),
-    ("element_id", pa.string()), ("classes", pa.list_(pa.string())), ("href", pa.string()),
-    ("title", pa.string()), ("rowspan", pa.string()), ("colspan", pa.string()), ("text", pa.string()),
-    ("table_node", pa.int32()), ("row_node", pa.int32()), ("cell_node", pa.int32()),
-    ("grid_row", pa.int32()), ("grid_col", pa.int32()), ("rowspan_n", pa.int32()), ("grid_cols", pa.list_(pa.int32())),
-])
+NODE = ("node_ord int, last_node int, parent_ord int, tag string, element_id string, classes array<string>, "
+        "text_from int, text_to int")
+LINK = "node_ord int, href string, title string, text_from int, text_to int"
+# row and col: the cell's first position; cols: all columns it holds; last_row: the table's last row with a cell
+CELL = ("node_ord int, table_ord int, table_node int, cell_ord int, tag string, row int, col int, rowspan int, "
+        "cols array<int>, last_row int, bold boolean, text_from int, text_to int, link_from int, link_to int")
+PARSED = f"runs array<string>, nodes array<struct<{NODE}>>, links array<struct<{LINK}>>, cells array<struct<{CELL}>>"
 
-NODE_DDL = ("page_id bigint, node_ord int, parent_ord int, depth int, ancestors array<int>, tag string, "
-            "element_id string, classes array<string>, href string, title string, rowspan string, "
-            "colspan string, text string, table_node int, row_node int, cell_node int, grid_row int, grid_col int, "
-            "rowspan_n int, grid_cols array<int>")
+# Markup that is parsed before its pages are handed on.
+BATCH_CHARS = 2 << 20
 
 
 def _span(value) -> int:
@@ -52,185 +57,230 @@ def _span(value) -> int:
     return n if n > 0 else 1
 
 
-class _Collector(HTMLParser):
-    """Element and text rows of one page in document order.
+class _Table:
+    """Where the cells of an open table stand."""
 
-    Text runs are kept once in a list; an element's text is the slice of
-    that list between its start and end tags.
-    """
+    def __init__(self, node_ord: int, table_ord: int):
+        self.node_ord, self.table_ord = node_ord, table_ord
+        self.row = self.last_row = 0
+        self.held = {}      # column -> last row held there
+        self.cells = []
 
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        # per node: [node_ord, parent, depth, ancestors, tag, id, classes, href, title, rowspan, colspan,
-        #            text, first_piece, last_piece, table_node, row_node, cell_node]
-        self.rows = []
-        self.stack = []      # row indexes of open elements
-        self.tags = []       # their tags
-        self.ords = []       # their node ordinals
-        self.pieces = []
-        self.raw_depth = 0
-        self.grids = {}      # table node_ord -> [rows seen, {column: last row held}]
-
-    def _place(self, table: int, rowspan, colspan) -> list:
+    def place(self, rowspan, colspan) -> dict:
         """The cell takes the first columns of the current row that no earlier
         cell holds; a wide cell continues behind columns held from above. The
         table's last row ends all row spans, so long ones are cut to an int."""
-        grid = self.grids.setdefault(table, [0, {}])
-        row = grid[0]
-        if row == 0:
-            return [None, None, None, None]
-        rs, cs = min(_span(rowspan), 1 << 30), _span(colspan)
-        held, cols, col = grid[1], [], 1
-        while len(cols) < cs:
-            if held.get(col, 0) < row:
+        rows, width = min(_span(rowspan), 1 << 30), min(_span(colspan), WIDEST_CELL)
+        cols, col = [], 1
+        while len(cols) < width:
+            if self.held.get(col, 0) < self.row:
                 cols.append(col)
             col += 1
         for col in cols:
-            held[col] = row + rs - 1
-        return [row, cols[0], rs, cols]
+            self.held[col] = self.row + rows - 1
+        self.last_row = self.row
+        return {"table_ord": self.table_ord, "table_node": self.node_ord, "cell_ord": len(self.cells) + 1,
+                "row": self.row, "col": cols[0], "rowspan": rows, "cols": cols, "bold": False}
+
+
+class _Open:
+    """An open element: its node, the link or cell it is, and what is around it."""
+    __slots__ = ("tag", "node", "link", "cell", "table", "in_row")
+
+    def __init__(self, tag, node, link, cell, table, in_row):
+        self.tag, self.node, self.link, self.cell, self.table, self.in_row = tag, node, link, cell, table, in_row
+
+
+class _Collector(HTMLParser):
+    """Text runs, elements, links and cells of one page in document order."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.runs, self.nodes, self.links = [], [], []
+        self.tables = []
+        self.stack: list[_Open] = []
+        self.raw_depth = 0
+
+    def _end(self, element: _Open) -> None:
+        for part in (element.node, element.link, element.cell):
+            if part:
+                part["text_to"] = len(self.runs)
+        element.node["last_node"] = len(self.nodes)
+        if element.cell:
+            element.cell["link_to"] = len(self.links)
 
     def _pop_to(self, pos: int) -> None:
-        end = len(self.pieces)
-        for i, tag in zip(self.stack[pos:], self.tags[pos:]):
-            self.rows[i][13] = end
-            if tag in RAW_TEXT_TAGS:
-                self.raw_depth -= 1
-        del self.stack[pos:], self.tags[pos:], self.ords[pos:]
-
-    def _close_to(self, tag: str, stop: tuple = ()) -> None:
-        tags = self.tags
-        for pos in range(len(tags) - 1, -1, -1):
-            if tags[pos] in stop:
-                return
-            if tags[pos] == tag:
-                self._pop_to(pos)
+        for element in self.stack[pos:]:
+            self._end(element)
+            self.raw_depth -= element.tag in RAW_TEXT_TAGS
+        del self.stack[pos:]
+
+    def _close(self, tags: tuple, stop: tuple = ()) -> None:
+        """Close the innermost open element with one of the tags, unless a stop
+        tag stands in between."""
+        for pos in range(len(self.stack) - 1, -1, -1):
+            tag = self.stack[pos].tag
+            if tag in tags:
+                return self._pop_to(pos)
+            if tag in stop:
                 return
 
-    def _add(self, tag, attrs, text=None):
-        a = dict(attrs)
-        classes = (a.get("class") or "").split()
-        node_ord = len(self.rows) + 1
-        start = len(self.pieces)
-        table = self._nearest(("table",))
-        row_node = self._nearest(("tr",), ("table",))
-        grid = [None, None, None, None]
-        if tag == "tr" and table:
-            self.grids.setdefault(table, [0, {}])[0] += 1
-        elif tag in ("td", "th") and table and row_node:
-            grid = self._place(table, a.get("rowspan"), a.get("colspan"))
-        self.rows.append([node_ord, self.ords[-1] if self.ords else 0, len(self.stack), list(self.ords), tag,
-                          a.get("id"), classes, a.get("href"), a.get("title"), a.get("rowspan"), a.get("colspan"),
-                          text, start, start, table, row_node, self._nearest(("td", "th"), ("table",))] + grid)
-        return len(self.rows) - 1
-
-    def _nearest(self, wanted: tuple, stop: tuple = ()) -> int:
-        """node_ord of the nearest open element with one of the wanted tags
-        (not looking past a stop tag), else 0."""
-        for pos in range(len(self.tags) - 1, -1, -1):
-            t = self.tags[pos]
-            if t in wanted:
-                return self.ords[pos]
-            if t in stop:
-                return 0
-        return 0
+    def _node(self, tag, attrs=None) -> dict:
+        node = {"node_ord": len(self.nodes) + 1, "parent_ord": self.stack[-1].node["node_ord"] if self.stack else 0,
+                "tag": tag, "text_from": len(self.runs)}
+        if attrs is not None:
+            node["element_id"] = attrs.get("id")
+            node["classes"] = (attrs.get("class") or "").split()
+        self.nodes.append(node)
+        return node
 
     def handle_starttag(self, tag, attrs):
-        if tag in CLOSES_P and "p" in self.tags:
-            self._close_to("p", stop=("table", "td", "th", "div", "li"))
+        if tag in CLOSES_P:
+            self._close(("p",), stop=("table", "td", "th", "div", "li"))
         if tag in ("td", "th"):
-            self._close_to("td", stop=("tr", "table"))
-            self._close_to("th", stop=("tr", "table"))
+            self._close(("td", "th"), stop=("tr", "table"))
         elif tag == "tr":
-            self._close_to("tr", stop=("table",))
+            self._close(("tr",), stop=("table",))
         elif tag == "li":
-            self._close_to("li", stop=("ul", "ol"))
-        idx = self._add(tag, attrs, "" if tag in VOID_TAGS else None)
+            self._close(("li",), stop=("ul", "ol"))
+        attrs = dict(attrs)
+        node = self._node(tag, attrs)
+        around = self.stack[-1] if self.stack else None
+        table, in_row = (around.table, around.in_row) if around else (None, False)
+        link = cell = None
+        if tag == "table":
+            table, in_row = _Table(node["node_ord"], len(self.tables) + 1), False
+            self.tables.append(table)
+        elif tag == "tr" and table:
+            table.row, in_row = table.row + 1, True
+        elif tag in ("td", "th") and in_row:
+            cell = {**table.place(attrs.get("rowspan"), attrs.get("colspan")), "node_ord": node["node_ord"], "tag": tag,
+                    "text_from": len(self.runs), "link_from": len(self.links)}
+            table.cells.append(cell)
+        elif tag == "a":
+            link = {"node_ord": node["node_ord"], "href": attrs.get("href"), "title": attrs.get("title"),
+                    "text_from": len(self.runs)}
+            self.links.append(link)
+        elif tag in ("b", "strong"):
+            # also marks the cells around a nested table
+            for element in self.stack:
+                if element.cell:
+                    element.cell["bold"] = True
+        element = _Open(tag, node, link, cell, table, in_row)
+        if tag in VOID_TAGS:
+            self._end(element)
+        else:
+            self.stack.append(element)
+            self.raw_depth += tag in RAW_TEXT_TAGS
         if tag == "br":
-            self.pieces.append(BR)
-        if tag not in VOID_TAGS:
-            self.stack.append(idx)
-            self.tags.append(tag)
-            self.ords.append(self.rows[idx][0])
-            if tag in RAW_TEXT_TAGS:
-                self.raw_depth += 1
+            self.runs.append(BR)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS and self.tags and self.tags[-1] == tag:
+        if tag not in VOID_TAGS:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        tags = self.tags
-        for pos in range(len(tags) - 1, -1, -1):
-            if tags[pos] == tag:
-                self._pop_to(pos)
-                return
+        self._close((tag,))
 
     def handle_data(self, data):
         if self.raw_depth:
             return
-        self.pieces.append(data)
-        if not data.isspace():
-            self._add("#text", [], data)
+        node = None if data.isspace() else self._node("#text")
+        self.runs.append(data)
+        if node:
+            node["text_to"], node["last_node"] = len(self.runs), node["node_ord"]
 
-    def finish(self) -> None:
+    def finish(self) -> dict:
         self.close()
         self._pop_to(0)
+        for table in self.tables:
+            for cell in table.cells:
+                cell["last_row"] = table.last_row
+        return {"runs": self.runs, "nodes": self.nodes, "links": self.links,
+                "cells": [cell for table in self.tables for cell in table.cells]}
+
+
+def parse_page(html: str | None) -> dict:
+    """The runs, nodes, links and cells of a page."""
+    collector = _Collector()
+    collector.feed(html or "")
+    return collector.finish()
 
 
-def parse_page(page_id: int, html: str) -> list[list]:
-    c = _Collector()
-    c.feed(html or "")
-    c.finish()
-    pieces = c.pieces
-    out = []
-    for r in c.rows:
-        text = r[11] if r[11] is not None else "".join(pieces[r[12]:r[13]])
-        out.append([page_id] + r[:11] + [text] + r[14:21])
-    return out
-
-
-def _nodes_from_batches(batches):
-    names = NODE_SCHEMA.names
-    for batch in batches:
-        rows = []
-        for pid, html in zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist()):
-            rows.extend(parse_page(pid, html))
-        cols = list(zip(*rows)) if rows else [[] for _ in names]
-        yield pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(cols, NODE_SCHEMA)],
-                                         schema=NODE_SCHEMA)
-
-
-def html_nodes(pages: DataFrame) -> DataFrame:
-    """One row per element and text run of each page (page_id, html).
-
-    Tokenizing costs far more per byte than scanning, so when the scan
-    yields fewer partitions than the cluster has cores (a few large files),
-    the pages are spread over more tasks first; a scan that is already
-    wide is left as it is.
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Every page with its markup (html) replaced by its parts.
+
+    Tokenizing costs far more per byte than scanning, so when the scan yields
+    fewer partitions than the cluster has cores (a few large files), the pages
+    are spread over more tasks first; a scan that is already wide is left as it
+    is.
     """
     from fletch.session import ship_package
     ship_package(pages.sparkSession)
-    df = pages.select("page_id", "html")
+    kept = [c for c in pages.columns if c != "html"]
+    pages = pages.select(*kept, "html")
+    parts = StructType.fromDDL(PARSED)
+    schema = StructType(pages.select(*kept).schema.fields + parts.fields)
+    made = list(to_arrow_schema(parts))
+
+    def parse(batches):
+        for batch in batches:
+            start = size = 0
+            rows = []
+            for at, html in enumerate(batch.column(len(kept))):
+                html = html.as_py()
+                rows.append(parse_page(html))
+                size += len(html or "")
+                if size >= BATCH_CHARS or at == len(batch) - 1:
+                    columns = [batch.column(i).slice(start, len(rows)) for i in range(len(kept))]
+                    columns += [pa.array([row[f.name] for row in rows], f.type) for f in made]
+                    yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+                    start, size, rows = at + 1, 0, []
+
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores * 2, "page_id")
-    return df.mapInArrow(_nodes_from_batches, NODE_DDL)
+    if pages.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores * 2, "page_id")
+    return pages.mapInArrow(parse, schema)
+
+
+# Elements make wide rows; small row groups keep those that a task decodes at once few.
+PAGE_TABLE_OPTIONS = {"parquet.block.size": str(16 << 20)}
+
 
+# --- reading parsed pages --------------------------------------------------------
 
-def clean(c):
+def joined_text(part: Column) -> Column:
+    """All text inside an element, link or cell of the page."""
+    return F.array_join(F.slice("runs", part["text_from"] + 1, part["text_to"] - part["text_from"]), "")
+
+
+def clean(c: Column) -> Column:
     """Element text as shown: <br> marks dropped, Unicode white space
     collapsed, trimmed."""
     from fletch.functions.text import collapse_ws
     return collapse_ws(F.regexp_replace(c, BR, ""))
 
 
-def materialized_nodes(pages: DataFrame) -> DataFrame:
-    """The element relation written once to the session's checkpoint folder.
+def shown_text(part: Column) -> Column:
+    return clean(joined_text(part))
 
-    Page jobs read the relation many times (cards, tables, links, tiles);
-    writing it tokenizes every page exactly once, keeps the plans of later
-    steps small, and survives the loss of an executor.
-    """
-    from fletch.session import materialize
-    return materialize(html_nodes(pages), "elements")
+
+def below(part: Column) -> Column:
+    """The nodes inside an element, in document order."""
+    return F.slice("nodes", part["node_ord"] + 1, part["last_node"] - part["node_ord"])
+
+
+def children(part: Column) -> Column:
+    """The elements directly inside an element."""
+    return F.filter(below(part), lambda n: (n["parent_ord"] == part["node_ord"]) & (n["tag"] != "#text"))
+
+
+def has_class(node: Column, *names: str) -> Column:
+    """Whether the element has all of the classes."""
+    return F.coalesce(F.array_size(F.array_except(F.array(*map(F.lit, names)), node["classes"])) == 0, F.lit(False))
+
+
+def first_of(nodes: Column, condition) -> Column:
+    """The first node that meets the condition, or null."""
+    return F.get(F.filter(nodes, condition), 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fletch.operators import brackets as br
 from fletch.operators import games as gm
 from fletch.operators import page_structure as ps
-from fletch.sources.html import html_nodes, parse_page
+from fletch.sources.html import parse_page, parsed_pages
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -18,33 +18,49 @@ def pages_df(spark, rows):
     return spark.createDataFrame(data, "page_id bigint, url string, site string, fetched_at timestamp, html string")
 
 
-def test_tokenizer_closes_open_paragraphs_and_skips_script_markup():
-    rows = parse_page(1, "<p>one<p>two<b>x<table><tr><td>1</table><script>var s='<a href=x>';</script>")
-    tags = [r[5] for r in rows if r[5] != "#text"]
-    assert tags == ["p", "p", "b", "table", "tr", "td", "script"]
-    table = next(r for r in rows if r[5] == "table")
-    assert table[2] == 0  # the table is not inside the open paragraph
-    assert not any(r[5] == "a" for r in rows)
+def parsed(spark, rows):
+    return ps.with_title(parsed_pages(pages_df(spark, rows)))
+
+
+def test_parser_closes_open_paragraphs_and_skips_script_markup():
+    page = parse_page("<p>one<p>two<b>x<table><tr><td>1</table><script>var s='<a href=x>';</script>")
+    nodes = [n for n in page["nodes"] if n["tag"] != "#text"]
+    assert [n["tag"] for n in nodes] == ["p", "p", "b", "table", "tr", "td", "script"]
+    assert nodes[3]["parent_ord"] == 0  # the table is not inside the open paragraph
+    assert page["links"] == [] and page["runs"] == ["one", "two", "x", "1"]
+
+
+def test_text_is_stored_once_and_elements_hold_intervals():
+    page = parse_page("<div>a<p>b <i>c</i></p><br>d</div>e")
+    assert page["runs"] == ["a", "b ", "c", "\x1e", "d", "e"]
+    spans = {n["tag"]: (n["node_ord"], n["last_node"], n["text_from"], n["text_to"])
+             for n in page["nodes"] if n["tag"] != "#text"}
+    assert spans == {"div": (1, 8, 0, 5), "p": (3, 6, 1, 3), "i": (5, 6, 2, 3), "br": (7, 7, 3, 3)}
+
+
+def test_absurd_spans_stay_small():
+    page = parse_page("<table><tr><td colspan=1000000000 rowspan=99999999999>a</td><td>b</td></tr></table>")
+    assert [(c["col"], len(c["cols"]), c["last_row"]) for c in page["cells"]] == [(1, 1000, 1), (1001, 1, 1)]
 
 
 def test_page_metadata_title_rules(spark):
-    pages = pages_df(spark, [
+    pages = parsed(spark, [
         (1, "https://w.example/a", "wiki", "<h1 id='firstHeading'> A&amp;B </h1><title>T</title>"),
         (2, "https://w.example/b", "wiki", "<h1 id='firstHeading'></h1><h1>Second</h1>"),
         (3, "https://w.example/c", "wiki", "<title>Only title</title>"),
         (4, "https://w.example/d", "wiki", "<p>nothing</p>"),
     ])
-    got = {r.page_id: (r.title, r.base_url) for r in ps.page_metadata(pages, html_nodes(pages)).collect()}
+    got = {r.page_id: (r.title, r.base_url) for r in ps.page_metadata(pages).collect()}
     assert got == {1: ("A&B", "https://w.example/a"), 2: ("", "https://w.example/b"),
                    3: ("Only title", "https://w.example/c"), 4: ("Unknown title", "https://w.example/d")}
 
 
 def test_page_links_resolve_against_page_url(spark):
-    pages = pages_df(spark, [(1, "https://w.example/wiki/Page", "wiki",
+    pages = parsed(spark, [(1, "https://w.example/wiki/Page", "wiki",
                               "<a href='/wiki/X' title='X'>x</a><a href='#top'>t</a><a>none</a>"
                               "<!-- <a href='/c'>c</a> -->")])
     got = [(r.link_ord, r.href, r.abs_url) for r in
-           ps.page_links(pages, html_nodes(pages)).orderBy("link_ord").collect()]
+           ps.page_links(pages).orderBy("link_ord").collect()]
     assert got == [(1, "/wiki/X", "https://w.example/wiki/X"), (2, "#top", "https://w.example/wiki/Page#top"),
                    (3, None, None)]
 
@@ -57,8 +73,8 @@ SPANNED = """<table>
 
 
 def test_table_cells_expand_spans(spark):
-    pages = pages_df(spark, [(1, "u", "wiki", SPANNED)])
-    cells = ps.table_cells(html_nodes(pages))
+    pages = parsed(spark, [(1, "u", "wiki", SPANNED)])
+    cells = ps.table_cells(pages)
     grid = {(r.row, r.col): (r.text, r.is_origin) for r in cells.collect()}
     assert grid == {
         (1, 1): ("Head", True), (1, 2): ("Head", False), (1, 3): ("C", True),
@@ -69,8 +85,8 @@ def test_table_cells_expand_spans(spark):
 def test_table_records_unique_headers_and_padding(spark):
     html = ("<table><tr><th>Name</th><th>Name</th><th></th></tr>"
             "<tr><td>x</td><td>y</td><td>z</td><td>w</td></tr><tr><td>p</td></tr></table>")
-    pages = pages_df(spark, [(1, "u", "wiki", html)])
-    recs = ps.table_records(ps.table_cells(html_nodes(pages)))
+    pages = parsed(spark, [(1, "u", "wiki", html)])
+    recs = ps.table_records(ps.table_cells(pages))
     got = sorted((r.data_row, r.col, r.header, r.value) for r in recs.collect())
     assert got == [(1, 1, "Name", "x"), (1, 2, "Name_2", "y"), (1, 3, "column_3", "z"), (1, 4, "column_4", "w"),
                    (2, 1, "Name", "p"), (2, 2, "Name_2", None), (2, 3, "column_3", None),
@@ -84,8 +100,8 @@ ARTICLE = """<div class="mw-parser-output"><p>Lead text</p>
 
 
 def test_outline_and_section_text(spark):
-    pages = pages_df(spark, [(1, "u", "wiki", ARTICLE)])
-    blocks = ps.page_blocks(html_nodes(pages))
+    pages = parsed(spark, [(1, "u", "wiki", ARTICLE)])
+    blocks = ps.page_blocks(pages)
     outline = {r.block_ord: (r.is_heading, r.level, r.title, r.section_ord)
                for r in ps.page_outline(blocks).collect()}
     assert outline == {0: (False, 1, "Lead", None), 1: (False, None, None, 0), 2: (True, 2, "Alpha", 0),
@@ -111,11 +127,10 @@ TILE_PAGE = """<div class="card active"><p class="label">Recurve Men Individual<
 
 
 def test_cards_tiles_and_round_labels(spark):
-    pages = pages_df(spark, [(1, "https://g.example/events/1/elimination", "games", TILE_PAGE)])
-    nodes = html_nodes(pages)
-    cards = [(r.card_index, r.label, r.active) for r in gm.event_cards(nodes).collect()]
+    pages = parsed(spark, [(1, "https://g.example/events/1/elimination", "games", TILE_PAGE)])
+    cards = [(r.card_index, r.label, r.active) for r in gm.event_cards(pages).collect()]
     assert cards == [(0, "Recurve Men Individual", True)]
-    tiles = gm.match_tiles(nodes)
+    tiles = gm.match_tiles(pages)
     got = {(r.bracket_ord, r.col_ord, r.tile_ord): (r.name_a, r.state_a, r.score_a, r.name_b, r.state_b, r.score_b)
            for r in tiles.collect()}
     assert got == {(1, 1, 1): ("Ana Rey", "North", "6", "Bo Li", "South", "4(19)"),
@@ -123,7 +138,7 @@ def test_cards_tiles_and_round_labels(spark):
                    (1, 2, 1): ("Ana Rey", "North", "7", None, None, None),
                    (2, 1, 1): (None, "South", "6", None, "East", "2")}
     rounds = {(r.bracket_ord, r.col_ord): r.round_name
-              for r in gm.label_tile_rounds(tiles, gm.round_labels(nodes)).collect()}
+              for r in gm.label_tile_rounds(tiles, gm.round_labels(pages)).collect()}
     assert rounds == {(1, 1): "Quarter Final", (1, 2): "Final", (2, 1): "Bronze"}
 
 
@@ -155,10 +170,9 @@ BRACKET = """<h1 id="firstHeading">Cup – Men's individual</h1><div class="mw-p
 
 def test_seeded_bracket_pairs_rounds_and_rejects_odd_rounds(spark):
     odd = BRACKET.replace("<tr><td>4</td><td>Di</td><td>6</td></tr>", "")
-    pages = pages_df(spark, [(1, "u1", "wiki", BRACKET), (2, "u2", "wiki", odd)])
-    nodes = html_nodes(pages)
-    titles = ps.page_metadata(pages, nodes).select("page_id", F.col("title").alias("event_title"))
-    matches, rejects = br.seeded_matches(ps.table_cells(nodes), ps.page_blocks(nodes), titles)
+    pages = parsed(spark, [(1, "u1", "wiki", BRACKET), (2, "u2", "wiki", odd)])
+    titles = ps.page_metadata(pages).select("page_id", F.col("title").alias("event_title"))
+    matches, rejects = br.seeded_matches(ps.table_cells(pages), ps.page_blocks(pages), titles)
     got = sorted((r.page_id, r.round, r.match_ord, r.player_a, r.player_b, r.winner) for r in matches.collect())
     assert got == [(1, "Final", 1, "Ana", "Di", "Di"), (1, "Round 1", 1, "Ana", "Bo", "Ana"),
                    (1, "Round 1", 2, "Cy", "Di", "Di")]
@@ -172,14 +186,11 @@ def test_text_bracket_fills_plan_and_rejects_short_sections(spark):
     html = (f"<h1 id='firstHeading'>Cup – Men's team</h1><div class='mw-parser-output'>"
             f"<h2 id='Competition_bracket'>Competition bracket</h2><div class='bracket-text'>{body}</div></div>")
     short = html.replace("Cup – Men's team", "Cup – Women's team").replace("<br>".join(lines[13:25]), "")
-    pages = pages_df(spark, [(1, "u1", "wiki", html), (2, "u2", "wiki", short)])
-    nodes = html_nodes(pages)
-    blocks = ps.page_blocks(nodes)
-    meta = ps.page_metadata(pages, nodes)
-    divs = ps.elements(nodes).where(ps.has_class("bracket-text")).select(
-        "page_id", "node_ord", "text", F.explode(F.array_union("ancestors", F.array("node_ord"))).alias("block_node"))
+    pages = parsed(spark, [(1, "u1", "wiki", html), (2, "u2", "wiki", short)])
+    blocks = ps.page_blocks(pages)
+    meta = ps.page_metadata(pages)
     kinds = meta.select("page_id", br.page_kind(F.col("title")).alias("kind"))
-    entries = br.text_entries(br.text_lines(blocks, divs), kinds)
+    entries = br.text_entries(br.text_lines(blocks, br.bracket_texts(pages)), kinds)
     matches, rejects = br.text_matches(entries, br.plan_table(spark),
                                        meta.select("page_id", F.col("title").alias("event_title")))
     got = sorted((r.match_ord, r.round_name, r.player_a, r.player_b, r.winner)
@@ -204,9 +215,8 @@ FINALS = """<h1 id="firstHeading">Cup – Women's individual</h1><div class="mw-
 
 
 def test_finals_table_tells_bronze_from_gold(spark):
-    pages = pages_df(spark, [(1, "u1", "wiki", FINALS)])
-    nodes = html_nodes(pages)
-    pairs, rejects = br.entry_pairs(br.seeded_entries(ps.table_cells(nodes), br.bracket_tables(ps.page_blocks(nodes))))
+    pages = parsed(spark, [(1, "u1", "wiki", FINALS)])
+    pairs, rejects = br.entry_pairs(br.seeded_entries(ps.table_cells(pages), br.bracket_tables(ps.page_blocks(pages))))
     got = sorted((r.round, r.player_a, r.player_b) for r in pairs.collect())
     assert got == [("Bronze medal match", "Di", "Cy"), ("Gold medal match", "Ana", "Bo"),
                    ("Semifinals", "Ana", "Di"), ("Semifinals", "Bo", "Cy")]
