@@ -155,14 +155,15 @@ def bracket_texts(pages: DataFrame) -> DataFrame:
 
 
 def text_lines(blocks: DataFrame, bracket_divs: DataFrame) -> DataFrame:
-    """Lines of each div.bracket-text with the section heading it sits under."""
+    """Lines of each div.bracket-text with the section heading it sits under. A
+    wide gap before a number also ends a line: two entries may stand side by side."""
     w = Window.partitionBy("page_id").orderBy("block_ord").rowsBetween(Window.unboundedPreceding, 0)
     b = blocks.withColumn("section", F.last(F.when(F.col("heading_level").isNotNull(), F.col("heading_text")),
                                             ignorenulls=True).over(w))
     b = b.select(F.col("page_id").alias("_page"), F.col("node_ord").alias("_from"), F.col("last_node").alias("_to"),
                  "section", "block_ord")
     divs = bracket_divs.join(b, (F.col("page_id") == F.col("_page")) & F.col("node_ord").between(F.col("_from"), F.col("_to")))
-    lines = F.split(F.regexp_replace(F.col("text"), BR, "\n"), "\n")
+    lines = F.split(F.regexp_replace(F.col("text"), BR, "\n"), r"\n|(?U)\s{2,}(?=[0-9]+\s)")
     out = divs.select("page_id", "section", "block_ord", "node_ord", F.posexplode(lines).alias("line_no", "line"))
     out = out.withColumn("line", strip_ws(collapse_ws(F.col("line"))))
     drop = ((F.col("line") == "") | F.col("line").isin(*ROUND_LABELS) | F.col("line").rlike("^Section [0-9]+$")

@@ -1,5 +1,7 @@
 """Generic flattening of API records: list fields to rows, nested objects to
-dotted column names, and a wide table over all endpoints."""
+dotted column names, and a wide table over all endpoints.
+
+Every step works within the record's own row, so nothing is shuffled."""
 
 from __future__ import annotations
 
@@ -8,16 +10,17 @@ from pyspark.sql import functions as F
 
 from fletch.sources.payloads import vget
 
-# Nested objects are opened this many levels at a time, until none is left.
-LEVELS_PER_PASS = 8
+ENTRIES = "array<struct<key:string,value:variant>>"
+# Spark plans a table of more columns than this too slowly to be of use.
+WIDEST_TABLE = 10_000
 
 
 def _as_map(v: Column) -> Column:
     return vget(v, "$", "map<string,variant>")
 
 
-def _is_array(v: Column) -> Column:
-    return vget(v, "$", "array<variant>").isNotNull()
+def _as_array(v: Column) -> Column:
+    return vget(v, "$", "array<variant>")
 
 
 def explode_lists(records: DataFrame, keys: list[str]) -> DataFrame:
@@ -30,58 +33,58 @@ def explode_lists(records: DataFrame, keys: list[str]) -> DataFrame:
     records: keys + record (variant). Output: keys + row_ord, _group, fields
     (map<string, variant>).
     """
-    m = _as_map(F.col("record"))
-    r = records.select(*keys, "record", m.alias("m"))
-    scalar = r.where(F.col("m").isNull()).select(
-        *keys, F.lit(1).alias("row_ord"), F.lit(None).cast("string").alias("_group"),
-        F.create_map(F.lit("value"), F.col("record")).alias("fields"))
-    obj = r.where(F.col("m").isNotNull())
-    parent = F.map_filter("m", lambda k, v: ~_is_array(v))
-    lists = F.map_filter("m", lambda k, v: _is_array(v))
-    obj = obj.select(*keys, parent.alias("parent"), lists.alias("lists"))
-    plain = obj.where(F.size("lists") == 0).select(*keys, F.lit(1).alias("row_ord"),
-                                                   F.lit(None).cast("string").alias("_group"),
-                                                   F.col("parent").alias("fields"))
-    per_field = obj.where(F.size("lists") > 0).select(*keys, "parent", F.explode("lists").alias("field", "list"))
-    items = per_field.select(*keys, "parent", "field",
-                             F.posexplode_outer(vget(F.col("list"), "$", "array<variant>")).alias("pos", "item"))
-    item_map = _as_map(F.col("item"))
-    merged = F.when(item_map.isNotNull(),
-                    F.map_concat(F.map_filter("parent", lambda k, v: ~F.array_contains(F.map_keys(item_map), k)),
-                                 item_map)) \
-        .otherwise(F.map_concat("parent", F.create_map(F.col("field"), F.col("item"))))
-    exploded = items.select(*keys, "field", "pos", F.when(item_map.isNotNull(), F.col("field")).alias("_group"),
-                            merged.alias("fields"))
-    from pyspark.sql import Window
-    w = Window.partitionBy(*keys).orderBy("field", "pos")
-    exploded = exploded.withColumn("row_ord", F.row_number().over(w)).select(*keys, "row_ord", "_group", "fields")
-    return scalar.unionByName(plain).unionByName(exploded)
-
-
-def flatten_fields(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Nested objects of each row's fields as dotted names, lists kept whole:
-    keys + row_ord, _group, column, value (JSON text)."""
-    open_object = lambda v: _as_map(v).isNotNull() & (F.size(_as_map(v)) > 0)
-
-    def opened(entries: Column) -> Column:
-        for _ in range(LEVELS_PER_PASS):
-            entries = F.flatten(F.transform(entries, lambda e: F.when(
-                open_object(e["value"]),
-                F.transform(F.map_entries(_as_map(e["value"])),
-                            lambda c: F.struct(F.concat(e["key"], F.lit("."), c["key"]).alias("key"),
-                                               c["value"].alias("value")))).otherwise(F.array(e))))
-        return entries
-
-    columns = [*keys, "row_ord", "_group"]
-    out = rows.select(*columns, F.explode(opened(F.map_entries("fields"))).alias("e"))
-    while not (deeper := out.where(open_object(F.col("e.value")))).isEmpty():
-        out = out.where(~F.coalesce(open_object(F.col("e.value")), F.lit(False))) \
-            .union(deeper.select(*columns, F.explode(opened(F.array("e"))).alias("e")))
-    return out.select(*keys, "row_ord", "_group", F.col("e.key").alias("column"),
-                      F.to_json(F.col("e.value")).alias("value"))
-
-
-def wide_records(long: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Pivot the long form to one column per dotted name (values as JSON
-    text). The column list is the table's schema, found beforehand."""
-    return long.groupBy(*keys, "row_ord", "_group").pivot("column", columns).agg(F.first("value"))
+    row = lambda group, fields: F.struct(group.cast("string").alias("_group"), fields.cast("map<string,variant>").alias("fields"))
+    nothing = F.lit(None)
+
+    def element(parent: Column, field: Column, item: Column) -> Column:
+        own = _as_map(item)
+        kept = F.map_filter(parent, lambda k, v: ~F.map_contains_key(own, k))
+        return F.when(own.isNotNull(), row(field, F.map_concat(kept, own))).otherwise(
+            row(nothing, F.map_concat(parent, F.create_map(field, item))))
+
+    def elements(parent: Column, lists: Column) -> Column:
+        items = lambda field: F.when(F.size(_as_array(lists[field])) > 0, _as_array(lists[field])) \
+            .otherwise(F.array(nothing.cast("variant")))
+        return F.flatten(F.transform(F.array_sort(F.map_keys(lists)),
+                                     lambda field: F.transform(items(field), lambda item: element(parent, field, item))))
+
+    fields = _as_map(F.col("record"))
+    parts = records.select(*keys, "record", fields.alias("all"),
+                           F.map_filter(fields, lambda k, v: _as_array(v).isNull()).alias("parent"),
+                           F.map_filter(fields, lambda k, v: _as_array(v).isNotNull()).alias("lists"))
+    rows = F.when(F.col("all").isNull(), F.array(row(nothing, F.create_map(F.lit("value"), "record")))) \
+        .when(F.size("lists") == 0, F.array(row(nothing, F.col("parent")))) \
+        .otherwise(elements(F.col("parent"), F.col("lists")))
+    return parts.select(*keys, F.posexplode(rows).alias("pos", "r")) \
+        .select(*keys, (F.col("pos") + 1).alias("row_ord"), "r._group", "r.fields")
+
+
+def flat_fields(fields: Column) -> Column:
+    """The fields of a row (map<string, variant>) with nested objects opened to
+    any depth under dotted names, as a map to JSON text. Lists and empty objects
+    stay whole."""
+    is_open = lambda e: F.coalesce(F.size(_as_map(e["value"])) > 0, F.lit(False))
+    split = lambda entries: F.struct(F.filter(entries, lambda e: ~is_open(e)).cast(ENTRIES).alias("done"),
+                                     F.filter(entries, is_open).cast(ENTRIES).alias("open"))
+    inner = lambda e: F.transform(F.map_entries(_as_map(e["value"])), lambda c: F.struct(
+        F.concat(e["key"], F.lit("."), c["key"]).alias("key"), c["value"].alias("value")))
+
+    def step(state: Column, _) -> Column:
+        found = split(F.flatten(F.transform(state["open"], inner)))
+        return F.when(F.size(state["open"]) == 0, state).otherwise(
+            F.struct(F.concat(state["done"], found["done"]).cast(ENTRIES).alias("done"), found["open"].alias("open")))
+
+    # an object is nested at most as deep as its text has braces; steps without open objects cost nothing
+    start = split(F.map_entries(fields))
+    depth = F.aggregate(start["open"], F.lit(0), lambda n, e: F.greatest(n, F.regexp_count(F.to_json(e["value"]), F.lit(r"\{"))))
+    flat = F.aggregate(F.sequence(F.lit(0), depth), start, step)["done"]
+    return F.map_from_entries(F.transform(flat, lambda e: F.struct(e["key"], F.to_json(e["value"]))))
+
+
+def wide_records(rows: DataFrame, keys: list[str], flat: str) -> DataFrame:
+    """One column for every name in the map column `flat`. The names are found by
+    one aggregate; they grow with the schema of the payloads, not with the rows."""
+    names = sorted(r[0] for r in rows.select(F.explode(F.map_keys(flat))).distinct().limit(WIDEST_TABLE + 1).collect())
+    if len(names) > WIDEST_TABLE:
+        raise ValueError(f"records have more than {WIDEST_TABLE} different fields; use their long form")
+    return rows.select(*keys, *(F.try_element_at(flat, F.lit(n)).alias(n) for n in names))

@@ -10,6 +10,7 @@ from fletch.functions.scores import digit_key
 from fletch.functions.text import lookup_key, name_key, strip_parentheticals, strip_ws
 from fletch.operators.joins import bounded_broadcast
 from fletch.operators.matches import role_name_rows
+from fletch.session import materialize
 
 EVENT_PREFIXES = ("MEDAL TALLY - ", "Junior National Archery Championship -")
 
@@ -193,42 +194,44 @@ def _members(c: Column) -> Column:
     return F.transform(F.split(strip_parentheticals(c), " / "), lambda p: name_key(p))
 
 
-def enrich_before_repair(lines: DataFrame, rows: DataFrame, fixes: DataFrame) -> DataFrame:
+def _people(mentioned: DataFrame, rows: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Every different mentioned name once, with its correction and what the
+    athlete lists know of it: mention, person (name, dob, state)."""
+    names = correct(mentioned.select("mention", F.col("mention").alias("name")).distinct(), "name", fixes)
+    return names.join(best_dated_records(rows), "name", "left").select(
+        "mention", F.struct("name", "dob", F.col("state_unit").alias("state")).alias("person"))
+
+
+def enrich(lines: DataFrame, rows: DataFrame, fixes: DataFrame) -> DataFrame:
     """Match member combinations with birth dates and states of both sides and
-    the winner, after name corrections."""
-    df = lines.select("source_file", "line_no", "championship_name",
-                      F.col("event").alias("event_name"), F.col("round").alias("round_name"),
-                      "score_a", "score_b",
-                      F.explode_outer(_members(F.col("player_a"))).alias("player_a"),
-                      "player_b", "winner")
-    df = df.withColumn("player_b", F.explode_outer(_members(F.col("player_b"))))
-    df = df.withColumn("winner", F.explode_outer(_members(F.col("winner"))))
-    for c in ("player_a", "player_b", "winner"):
-        df = correct(df, c, fixes)
-    best = best_dated_records(rows).select("name", "dob", "state_unit")
-    for c in ("player_a", "player_b", "winner"):
-        b = best.select(F.col("name").alias(f"_{c}_n"), F.col("dob").alias(f"{c}_dob"),
-                        F.col("state_unit").alias(f"{c}_state"))
-        df = df.join(b, F.col(c) == F.col(f"_{c}_n"), "left").drop(f"_{c}_n")
-    return df
-
-
-def repair_winners(df: DataFrame, rows: DataFrame) -> DataFrame:
-    """Where the winner has no birth date (a team label, say), the side with
-    the greater digit-run list becomes the winner and is looked up again."""
+    the winner, after name corrections.
+
+    The people of a match are attached to it as one map before its members are
+    multiplied. Where the winner has no birth date (a team label, say), the side
+    with the greater digit-run list becomes the winner."""
+    key, roles = ["source_file", "line_no"], ["player_a", "player_b", "winner"]
+    sides = lines.select(*key, "championship_name", F.col("event").alias("event_name"), F.col("round").alias("round_name"),
+                         "score_a", "score_b", *[_members(F.col(c)).alias(c) for c in roles])
+    everyone = F.array_distinct(F.flatten(F.filter(F.array(*roles), lambda m: m.isNotNull())))
+    mentioned = sides.select(*key, F.explode(everyone).alias("mention")).where(F.col("mention").isNotNull())
+    people = bounded_broadcast(materialize(_people(mentioned, rows, fixes), "mentioned-people"))
+    per_match = mentioned.join(people, "mention").groupBy(*key).agg(
+        F.map_from_entries(F.collect_list(F.struct("mention", "person"))).alias("people"))
+    df = sides.join(per_match, key, "left")
+    for c in roles:
+        df = df.withColumn(c, F.explode_outer(c))
+    df = df.select(*[F.try_element_at("people", F.col(c)).alias(c) if c in roles else F.col(c)
+                     for c in df.columns if c != "people"])
     ka, kb = digit_key(F.col("score_a")), digit_key(F.col("score_b"))
-    retried = F.coalesce(F.col("winner_dob").isNull() & (ka != kb), F.lit(False))
-    df = df.withColumn("_retried", retried).withColumn(
-        "_new_winner", F.when(F.col("_retried"), F.when(ka > kb, F.col("player_a")).otherwise(F.col("player_b"))))
-    best = best_dated_records(rows).select(F.col("name").alias("_rn"), F.col("dob").alias("_rdob"),
-                                           F.col("state_unit").alias("_rstate"))
-    df = df.join(best, F.col("_new_winner") == F.col("_rn"), "left")
-    retried = F.col("_retried")
-    return (df.withColumn("repaired", retried & ~F.col("_new_winner").eqNullSafe(F.col("winner")))
-              .withColumn("winner", F.when(retried, F.col("_new_winner")).otherwise(F.col("winner")))
-              .withColumn("winner_dob", F.when(retried, F.col("_rdob")).otherwise(F.col("winner_dob")))
-              .withColumn("winner_state", F.when(retried, F.col("_rstate")).otherwise(F.col("winner_state")))
-              .drop("_retried", "_new_winner", "_rn", "_rdob", "_rstate"))
+    better = F.when(ka > kb, F.col("player_a")).when(kb > ka, F.col("player_b"))
+    retried = F.col("winner.dob").isNull() & F.coalesce(ka != kb, F.lit(False))
+    df = df.withColumn("_old", F.col("winner.name")).withColumn("_retried", retried) \
+        .withColumn("winner", F.when(F.col("_retried"), better).otherwise(F.col("winner")))
+    return df.select(
+        *[c for c in df.columns if c not in roles and not c.startswith("_")],
+        (F.col("_retried") & ~F.col("winner.name").eqNullSafe(F.col("_old"))).alias("repaired"),
+        *[F.col(f"{c}.{part}").alias(name) for c in roles
+          for part, name in (("name", c), ("dob", f"{c}_dob"), ("state", f"{c}_state"))])
 
 
 def registry_coverage(lines: DataFrame, rows: DataFrame, fixes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fletch.operators import payloads as pl
 from fletch.sources.tables import read_table
@@ -82,8 +83,6 @@ def upset_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 def _record_rows(spark, base_dir):
     """Records of the first copy of every valid page, exploded over their list
     fields."""
-    from pyspark.sql import functions as F
-
     from fletch.operators import records as rec
     from fletch.sources.payloads import keep_first_copies, record_list, with_parsed
     responses = _responses(spark, base_dir)
@@ -98,33 +97,34 @@ def _record_rows(spark, base_dir):
 def explode_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each record's top-level list fields expanded into rows (a union over
     fields), with the row's fields as JSON text."""
-    from pyspark.sql import functions as F
     rows, keys = _record_rows(spark, base_dir)
     return rows.select(*keys, "row_ord", "_group",
                        F.transform_values("fields", lambda k, v: F.to_json(v)).alias("fields"))
 
 
+def _flat_rows(spark, base_dir):
+    """Record rows with all their fields under dotted names, written once: the
+    long and the wide form read them."""
+    from fletch.operators.records import flat_fields
+    from fletch.session import shared_table, table_path
+    rows, keys = _record_rows(spark, base_dir)
+    keys += ["row_ord", "_group"]
+    return shared_table(spark, "record-fields", [table_path(base_dir, "api_responses")],
+                        lambda: rows.select(*keys, flat_fields(F.col("fields")).alias("flat"))), keys
+
+
 def flatten_structs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long form of the flat records: one row per record row and dotted
     column name, lists kept whole, values as JSON text."""
-    from fletch.operators import records as rec
-    rows, keys = _record_rows(spark, base_dir)
-    return rec.flatten_fields(rows, keys)
+    rows, keys = _flat_rows(spark, base_dir)
+    return rows.select(*keys, F.explode("flat").alias("column", "value"))
 
 
 def api_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One wide table of records of every endpoint with dotted column names.
-
-    The column list (the schema) is found by a first pass over the distinct
-    dotted names, which grows with the payload schema, not with the data.
-    """
-    from fletch.operators import records as rec
-    from fletch.session import materialize
-    # Written once: it is read for the column list and again for the pivot.
-    long = materialize(flatten_structs(spark, base_dir), "record-fields")
-    keys = ["endpoint", "file_name", "page_no", "response_id", "record_ord"]
-    columns = sorted(r[0] for r in long.select("column").distinct().collect())
-    return rec.wide_records(long, keys, columns)
+    """One wide table of records of every endpoint with dotted column names."""
+    from fletch.operators.records import wide_records
+    rows, keys = _flat_rows(spark, base_dir)
+    return wide_records(rows, keys, "flat")
 
 
 def athlete_ratings(spark: SparkSession, base_dir: str) -> DataFrame:

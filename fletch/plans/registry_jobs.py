@@ -88,21 +88,19 @@ ENRICHED_COLUMNS = ["source_file", "line_no", "championship_name", "event_name",
                     "winner", "winner_dob", "winner_state"]
 
 
-def _enriched_unrepaired(spark, base_dir):
-    return reg.enrich_before_repair(distinct_match_rows(spark, base_dir), _athletes(spark, base_dir),
-                                    _fixes(spark, base_dir))
+def _enriched(spark, base_dir):
+    return reg.enrich(distinct_match_rows(spark, base_dir), _athletes(spark, base_dir), _fixes(spark, base_dir))
 
 
 def repair_winner(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = reg.repair_winners(_enriched_unrepaired(spark, base_dir), _athletes(spark, base_dir))
-    return out.select("source_file", "line_no", "player_a", "player_b", "score_a", "score_b",
-                      "winner", "winner_dob", "winner_state", "repaired")
+    """Winners of all matches, repaired where the written one has no birth date."""
+    return _enriched(spark, base_dir).select("source_file", "line_no", "player_a", "player_b", "score_a", "score_b",
+                                             "winner", "winner_dob", "winner_state", "repaired")
 
 
 def enrich_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches with birth dates and states of both sides and the winner."""
-    out = reg.repair_winners(_enriched_unrepaired(spark, base_dir), _athletes(spark, base_dir))
-    return out.select(*ENRICHED_COLUMNS)
+    return _enriched(spark, base_dir).select(*ENRICHED_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -56,8 +56,10 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read exported CSV files with a header row, every column as text unless
     a schema is given. Quotes are doubled inside fields and surrounding
-    white space is kept, as spreadsheet exports write them."""
-    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    white space is kept, as spreadsheet exports write them. A quoted empty field is
+    an empty string, one without quotes is null."""
+    # a null value other than "" keeps the two apart
+    reader = (spark.read.option("header", True).option("nullValue", "\0").option("escape", '"').option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema:
         reader = reader.schema(schema)
@@ -67,7 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 def read_json_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
     """Stored JSON payload files as rows (file_name, body), one per file, for
     the payload jobs; files that do not parse are reported by them, not here."""
-    df = spark.read.option("wholetext", True).option("pathGlobFilter", glob).text(folder)
+    df = spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
 
 

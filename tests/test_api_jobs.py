@@ -130,9 +130,10 @@ def test_winner_model_held_out_quality(spark, data_root):
 def test_explode_lists_is_a_union_over_list_fields(spark):
     from pyspark.sql import functions as F
 
-    from fletch.operators.records import explode_lists, flatten_fields
+    from fletch.operators.records import explode_lists, flat_fields, wide_records
 
-    bodies = [(1, '{"k": 1, "a": [{"k": 2}, {"x": 3}], "b": []}'), (2, '7'), (3, '{"k": {"z": {"y": [1, 2]}}}')]
+    bodies = [(1, '{"k": 1, "a": [{"k": 2}, {"x": 3}], "b": []}'), (2, '7'), (3, '{"k": {"z": {"y": [1, 2]}}}'),
+              (4, '{"a":' * 30 + '"{"' + "}" * 30), (5, '{"e": {}, "n": null}')]
     recs = spark.createDataFrame(bodies, "rid int, body string").select("rid", F.parse_json("body").alias("record"))
     rows = explode_lists(recs, ["rid"])
     got = sorted((r.rid, r._group or "", tuple(sorted((k, None if v is None else v.toJson())
@@ -140,9 +141,13 @@ def test_explode_lists_is_a_union_over_list_fields(spark):
                  for r in rows.select("rid", "_group", "fields").collect())
     assert got == sorted([
         (1, "a", (("k", "2"),)), (1, "a", (("k", "1"), ("x", "3"))), (1, "", (("b", None), ("k", "1"))),
-        (2, "", (("value", "7"),)), (3, "", (("k", '{"z":{"y":[1,2]}}'),))])
-    flat = {(r.rid, r.column): r.value for r in flatten_fields(rows, ["rid"]).collect()}
-    assert flat[(3, "k.z.y")] == "[1,2]"
+        (2, "", (("value", "7"),)), (3, "", (("k", '{"z":{"y":[1,2]}}'),)),
+        (4, "", (("a", '{"a":' * 29 + '"{"' + "}" * 29),)), (5, "", (("e", "{}"), ("n", "null")))])
+    flat = rows.select("rid", "row_ord", flat_fields(F.col("fields")).alias("flat"))
+    assert {r.rid: r.flat for r in flat.where("rid > 2").collect()} == {
+        3: {"k.z.y": "[1,2]"}, 4: {".".join("a" * 30): '"{"'}, 5: {"e": "{}", "n": "null"}}
+    wide = wide_records(flat, ["rid", "row_ord"], "flat")
+    assert {"k", "x", "k.z.y", "value"} < set(wide.columns) and wide.count() == 7
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

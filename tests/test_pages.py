@@ -221,3 +221,29 @@ def test_finals_table_tells_bronze_from_gold(spark):
     assert got == [("Bronze medal match", "Di", "Cy"), ("Gold medal match", "Ana", "Bo"),
                    ("Semifinals", "Ana", "Di"), ("Semifinals", "Bo", "Cy")]
     assert rejects.count() == 0
+
+
+def test_cells_hold_marks_and_links_of_tables_inside_them(spark):
+    pages = parsed(spark, [(1, "u", "wiki", "<table><tr><td>a<table><tr><td><b>in</b> <a href='/x'>ner</a></td></tr></table></td>"
+                                            "<td>b</td></tr></table>")])
+    got = sorted((r.table_ord, r.col, r.text, r.bold, r.links) for r in ps.table_cells(pages).collect())
+    assert got == [(1, 1, "ain ner", True, ["/x"]), (1, 2, "b", False, []), (2, 1, "in ner", True, ["/x"])]
+
+
+def test_stacked_header_rows_are_joined_on_request(spark):
+    html = ("<table><tr><th rowspan='2'>Name</th><th colspan='2'>Score</th></tr><tr><th>First</th><th>Second</th></tr>"
+            "<tr><td>Ana</td><td>1</td><td>2</td></tr><tr><th>Total</th><td>3</td><td>4</td></tr></table>")
+    cells = ps.table_cells(parsed(spark, [(1, "u", "wiki", html)]))
+    headers = lambda **how: [r.header for r in ps.table_headers(cells, **how).orderBy("col").collect()]
+    assert headers() == ["Name", "Score", "Score_2"]
+    assert headers(stacked=True) == ["Name", "Score First", "Score Second"]
+    assert {r.value for r in ps.table_records(cells, stacked=True).where("header = 'Score First'").collect()} == {"1", "3"}
+
+
+def test_block_profile(spark):
+    html = ("<div class='mw-parser-output'><p class='a b c d'>" + "word " * 30 + "</p><ul><li>x</li><li>y</li><b>z</b></ul>"
+            "<table><caption> The  cap </caption><tr><td>1</td></tr></table><style>x</style><div>" + "<i></i>" * 8 + "</div></div>")
+    got = [tuple(r)[1:] for r in ps.block_profile(parsed(spark, [(1, "u", "wiki", html)])).orderBy("block_ord").collect()]
+    assert got == [(1, "p", None, ["a", "b", "c"], ("word " * 30)[:87].rstrip() + "...", None, None, None),
+                   (2, "ul", None, [], None, 2, None, "li, li, b"), (3, "table", None, [], None, None, "The cap", "caption, tr"),
+                   (5, "div", None, [], None, None, None, "i, i, i, i, i, i, +2 more")]

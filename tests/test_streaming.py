@@ -73,8 +73,9 @@ def test_api_match_stream_equals_batch_job(spark, data_root):
 
 
 def test_leaderboard_stream_equals_batch_job(spark, data_root):
-    base = os.path.join(data_root, "sf0.001")
+    base = os.path.join(data_root, "odd")
     got = _resumed_run(spark, base, "stored_pages", lambda s, st: inc.update_leaderboards(spark, s, st))
+    assert got.count() > 100
     batch = games_jobs.leaderboards(spark, base)
     urls = read_table(spark, base, "stored_pages", ["page_id", "url"])
     expected = batch.join(urls, "page_id").select(*got.columns)
