@@ -161,7 +161,8 @@ class QualityModel:
     good: np.ndarray  # probability by report pattern
 
     def score(self, measures: Measures) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(features(measures) @ self.weights, -50, 50)))
+        """0 to 1; a text without words has nothing to learn from and scores 0."""
+        return np.where(measures.words > 0, 1 / (1 + np.exp(-np.clip(features(measures) @ self.weights, -50, 50))), 0)
 
 
 def fit(docs: DataFrame, text: str = "text", training_texts: int = TRAINING_TEXTS) -> QualityModel:
@@ -200,7 +201,7 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: list[str], text: s
                   least: float = 0.5) -> DataFrame:
     """The columns `keep`, `quality` (0 to 1), `good_reports` (the probability
     by the heuristics alone) and `accepted` (quality of at least `least`).
-    Null and empty texts show no fault and are judged by the same model."""
+    Texts without words, null ones included, have a quality of 0."""
     def step(texts: pa.Array) -> list[pa.Array]:
         m = Measures.of(texts)
         score = model.score(m).astype(float)
