@@ -1,6 +1,8 @@
 """Remove passages that stand in more than one place of a corpus.
 
-Texts are cut into sentences. Every sentence starts a run of consecutive
+Texts are cut into sentences, by the marks of their script. Where marks are
+missing, words chosen by their hash end a sentence, so equal passages are cut
+alike wherever they stand. Every sentence starts a run of consecutive
 sentences that is long enough to be no coincidence, and ends another. Runs are
 hashed and compared over the whole corpus: the first place of a run, by document
 and position, stays, and the sentences of all its other places go.
@@ -24,21 +26,40 @@ RUN_WORDS = 20
 # A sentence with this many words is a run of its own.
 LONG_SENTENCE = 40
 
-_BREAK = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
+# A sentence with more words lacks marks; about every sixteenth word ends it.
+LONGEST_SENTENCE = 100
+
+# Scripts without spaces between words; each of their characters counts as one.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_WORD = re.compile(f"[{_UNSPACED}]|[^\\s{_UNSPACED}]+")
+_BREAK = re.compile(r"(?<=[.!?؟।॥։።])\s+|(?<=[。！？｡])\s*|\s*\n\s*")
+
+
+def _sentences(text: str):
+    """The start, end and number of words of every sentence with a word."""
+    starts = [0, *(m.end() for m in _BREAK.finditer(text))]
+    for start, end in zip(starts, [*starts[1:], len(text)]):
+        n = len(text[start:end].split()) if text.isascii() else sum(1 for _ in _WORD.finditer(text, start, end))
+        if n > LONGEST_SENTENCE:
+            n = 0
+            for word in _WORD.finditer(text, start, end):
+                n += 1
+                if xxhash.xxh3_64_intdigest(word[0]) % 16 == 0:
+                    yield start, word.end(), n
+                    start, n = word.end(), 0
+        if n:
+            yield start, end, n
 
 
 def sentence_runs(text: str, run_words: int = RUN_WORDS, long_sentence: int = LONG_SENTENCE):
     """Runs of sentences as sorted (start, end, hash), in code points. The hash
     sees words, not the spaces between them."""
-    starts = [0, *(m.end() for m in _BREAK.finditer(text))]
     words, digests, begins, ends = [0], [], [], []
-    for start, end in zip(starts, [*starts[1:], len(text)]):
-        found = text[start:end].split()
-        if found:
-            words.append(words[-1] + len(found))
-            digests.append(xxhash.xxh3_64_digest(" ".join(found)))
-            begins.append(start)
-            ends.append(end)
+    for start, end, n in _sentences(text):
+        words.append(words[-1] + n)
+        digests.append(xxhash.xxh3_64_digest(" ".join(text[start:end].split())))
+        begins.append(start)
+        ends.append(end)
     n = len(digests)
     runs = {(i, i) for i in range(n) if words[i + 1] - words[i] >= long_sentence}
     last = 0
