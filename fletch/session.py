@@ -18,8 +18,13 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Page jobs build deep plans; cap the plan text kept for event logs.
-    "spark.sql.maxPlanStringLength": "200000",
+    # Page jobs build deep plans. The driver keeps the plans of past queries for a
+    # web page that is off; a session of many jobs would fill its memory with them.
+    "spark.sql.maxPlanStringLength": "20000",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
+    "spark.ui.retainedTasks": "2000",
 }
 
 
