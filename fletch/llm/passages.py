@@ -31,15 +31,16 @@ LONGEST_SENTENCE = 100
 
 # Scripts without spaces between words; each of their characters counts as one.
 _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
-_UNSPACED_CHARACTER = re.compile(f"[{_UNSPACED}]")
+_UNSPACED_TEXT = re.compile(f"[{_UNSPACED}。！？｡]")
 _WORD = re.compile(f"[{_UNSPACED}]|[^\\s{_UNSPACED}]+")
-_BREAK = re.compile(r"(?<=[.!?؟।॥։።])\s+|(?<=[。！？｡])\s*|\s*\n\s*")
+_BREAK = re.compile(r"(?<=[.!?؟।॥։።])\s+|\s*\n\s*")
+_UNSPACED_BREAK = re.compile(_BREAK.pattern + "|(?<=[。！？｡])")
 
 
 def _sentences(text: str):
     """The start, end and number of words of every sentence with a word."""
-    spaced = text.isascii() or not _UNSPACED_CHARACTER.search(text)
-    starts = [0, *(m.end() for m in _BREAK.finditer(text))]
+    spaced = text.isascii() or not _UNSPACED_TEXT.search(text)
+    starts = [0, *(m.end() for m in (_BREAK if spaced else _UNSPACED_BREAK).finditer(text))]
     for start, end in zip(starts, [*starts[1:], len(text)]):
         n = len(text[start:end].split()) if spaced else sum(1 for _ in _WORD.finditer(text, start, end))
         if n > LONGEST_SENTENCE:
