@@ -3,11 +3,12 @@
 A text is the set of its runs of five words (shingles). Two texts are linked if
 their sets have a Jaccard similarity of at least 0.8.
 
-Candidates come from bands of MinHash signatures. A band (a tree below) is a
-fixed number of independent minima, its prefix; texts with an equal prefix are
-compared exactly. The length of prefixes follows from the similarity alone: the
-longest that is expected to bring together the wanted share of pairs at the
-threshold.
+Candidates come from a forest of MinHash prefix trees. In each tree a text lies
+under the sequence of its minima, and texts that match in a prefix of it are
+compared exactly. Matched prefixes are shortened until nearly every pair at the
+threshold is expected to meet. Where many texts share the shorter prefix (a
+common passage, a family of copies), shortening stops earlier, but not before
+the promised recall is reached.
 
 Copies of a text count as one text throughout. Each pair is compared under the
 first prefix it shares and never written out: comparisons return, for each
@@ -30,9 +31,13 @@ SHINGLE = 5
 SIMILARITY = 0.8
 TREES = 16
 LONGEST_PREFIX = 12
-# Expected share of pairs at the threshold that are compared; more alike pairs
-# are missed far less often still.
+# Expected share of pairs at the threshold that are compared: promised for every
+# text, and aimed at where few texts match. More alike pairs are missed far less
+# often still.
 RECALL = 0.999
+TARGET_RECALL = 0.999999
+# A prefix that more texts share is not shortened below the promised recall.
+CROWD = 64
 # Texts compared at a time; more under one prefix are compared block by block.
 BLOCK = 2048
 
@@ -70,20 +75,24 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return out, offsets
 
 
-def prefixes(texts: list[str | None], length: int, trees: int = TREES) -> list[list[int]]:
-    """One number for each text and tree: its prefix of `length` minima."""
+def prefixes(texts: list[str | None], shortest: int, longest: int, trees: int = TREES) -> list[list[int]]:
+    """For each text its prefixes of `shortest` to `longest` minima, a number
+    each, tree after tree. Texts without words have none."""
     found, offsets = shingles(texts)
     some = np.flatnonzero(np.diff(offsets))
-    out = np.zeros((len(texts), trees), np.uint64)
-    odd = np.random.default_rng(11).integers(0, 2 ** 63, trees * length, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    for i, factor in enumerate(odd):
-        scattered = found * factor
-        scattered ^= scattered >> np.uint64(32)
-        least = np.minimum.reduceat(scattered, offsets[some]) if len(some) else scattered
-        tree = i // length
-        out[some, tree] = (out[some, tree] ^ least) * _MIX + np.uint64(tree + 1)
+    out = np.zeros((len(texts), trees, longest - shortest + 1), np.uint64)
+    odd = np.random.default_rng(11).integers(0, 2 ** 63, (trees, longest), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    for tree, factors in enumerate(odd):
+        prefix = np.zeros(len(some), np.uint64)
+        for length, factor in enumerate(factors, 1):
+            scattered = found * factor
+            scattered ^= scattered >> np.uint64(32)
+            least = np.minimum.reduceat(scattered, offsets[some]) if len(some) else scattered
+            prefix = (prefix ^ least) * _MIX + np.uint64(tree + 1)
+            if length >= shortest:
+                out[some, tree, length - shortest] = prefix
     has = np.diff(offsets) > 0
-    return [row.tolist() if ok else [] for row, ok in zip(out.view(np.int64), has)]
+    return [row.ravel().tolist() if ok else [] for row, ok in zip(out.view(np.int64), has)]
 
 
 def _common(found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -138,19 +147,41 @@ def compare(texts: list[str], ids: np.ndarray, copies: np.ndarray, keys: np.ndar
         root = least
 
 
-def text_classes(docs: DataFrame, key: str, text: str, similarity: float) -> tuple[DataFrame, DataFrame]:
+def shortened(classes: DataFrame, lengths: int, crowd: int = CROWD) -> DataFrame:
+    """Replace `prefixes` (of `lengths` lengths in each tree, shortest first) by
+    `keys`: for each tree the shortest prefix that at most `crowd` texts share,
+    or else the longest. Texts under one prefix agree on its length, so those
+    that match in the longest still match."""
+    paths = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("prefixes", t * lengths + 1, lengths))
+    entries = classes.select("twin", F.posexplode(paths).alias("tree", "path"))
+    longer = classes.select("twin", F.lit(0).alias("tree")).limit(0)
+    for length in range(lengths - 1):
+        entries = entries.withColumn("prefix", F.col("path")[length])
+        crowded = entries.groupBy("prefix").agg(F.count("*").alias("n")).where(F.col("n") > crowd)
+        # only what lies under crowded prefixes is looked at again
+        entries = materialize(entries.join(crowded, "prefix", "left_semi"), "similar-crowded")
+        longer = longer.union(entries.select("twin", "tree"))
+    # at most one entry for each tree and length
+    longer = longer.groupBy("twin").agg(F.collect_list("tree").alias("longer"))
+    keys = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.get(
+        "prefixes", t * lengths + F.coalesce(F.size(F.filter("longer", lambda tree: tree == t)), F.lit(0))))
+    return classes.join(longer, "twin", "left").withColumn("keys", keys).drop("longer", "prefixes")
+
+
+def text_classes(docs: DataFrame, key: str, text: str, similarity: float, crowd: int) -> tuple[DataFrame, DataFrame]:
     """The hash of every row's text, and each different text once: the least
-    key of its rows, their number, and its prefixes."""
-    length = prefix_length(similarity)
+    key of its rows, their number, and its prefix in each tree."""
+    shortest, longest = (prefix_length(similarity, recall=r) for r in (TARGET_RECALL, RECALL))
     rows = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text")) \
         .withColumn("twin", F.xxhash64("text"))
-    sketched = map_texts(rows, ["doc", "twin"], "text", "keys array<long>",
-                         lambda t: [pa.array(prefixes(t.to_pylist(), length), pa.list_(pa.int64()))])
+    sketched = map_texts(rows, ["doc", "twin"], "text", "prefixes array<long>",
+                         lambda t: [pa.array(prefixes(t.to_pylist(), shortest, longest), pa.list_(pa.int64()))])
     sketched = materialize(sketched, "similar-sketches")
-    worded = sketched.where(F.size("keys") > 0)
-    classes = worded.groupBy("twin").agg(F.min("doc").alias("first"), F.count("*").alias("copies"),
-                                         F.first("keys").alias("keys"))
-    return sketched.select("doc", "twin", (F.size("keys") > 0).alias("worded")), materialize(classes, "similar-texts")
+    worded = sketched.where(F.size("prefixes") > 0)
+    classes = materialize(worded.groupBy("twin").agg(
+        F.min("doc").alias("first"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes")), "similar-texts")
+    return sketched.select("doc", "twin", (F.size("prefixes") > 0).alias("worded")), \
+        materialize(shortened(classes, longest - shortest + 1, crowd), "similar-keys")
 
 
 def shared_prefixes(classes: DataFrame, block: int) -> DataFrame:
@@ -192,14 +223,14 @@ def shared_prefixes(classes: DataFrame, block: int) -> DataFrame:
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
-                  block: int = BLOCK) -> DataFrame:
+                  block: int = BLOCK, crowd: int = CROWD) -> DataFrame:
     """One row for each row of `docs`: the key, `class_id` (the least key among
     the texts it is linked to, directly or through others), `n_links` (rows
     with a linked text, copies included) and `twin` (a 64-bit hash of the text;
     equal texts are copies). Texts without words, and null, have no links and
     are a class of their own. Other columns of `docs` are not read."""
     ship_package(docs.sparkSession)
-    rows, classes = text_classes(docs, key, text, similarity)
+    rows, classes = text_classes(docs, key, text, similarity, crowd)
     places = materialize(shared_prefixes(classes, block), "similar-places")
     wanted = classes.join(places.select("twin").distinct(), "twin")
     # each text once, from the row that stands for its copies

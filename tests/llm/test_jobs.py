@@ -3,6 +3,7 @@ data here are made up for the tests."""
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,43 @@ def test_similar_texts_in_blocks(docs):
     assert sorted(map(str, whole.collect())) == sorted(map(str, split.collect()))
 
 
+@pytest.fixture(scope="module")
+def edited():
+    """Families of made-up texts, each member with a few words changed, around the threshold."""
+    draw = np.random.default_rng(3)
+    texts = []
+    for size in [60] + [5] * 30:
+        words = draw.integers(0, 5000, draw.integers(40, 200))
+        for _ in range(size):
+            member = words.copy()
+            at = draw.integers(0, len(words), draw.integers(0, 1 + len(words) // 25))
+            member[at] = draw.integers(0, 5000, len(at))
+            texts.append(" ".join(map(str, member)))
+    return texts
+
+
+@pytest.mark.parametrize("crowd", [1, 10, 1000])
+def test_similar_texts_equal_brute_force(spark, edited, crowd):
+    runs = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, edited)]
+    linked = [[j for j, b in enumerate(runs) if j != i and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(runs)]
+    least = list(range(len(runs)))
+    for _ in runs:
+        least = [min([least[i]] + [least[j] for j in linked[i]]) for i in range(len(runs))]
+    rows = spark.createDataFrame(list(enumerate(edited)), "doc_id long, text string")
+    found = similar.similar_texts(rows, crowd=crowd, block=16).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (least[i], len(l)) for i, l in enumerate(linked)}
+    assert 500 < sum(map(len, linked)) and len(set(least)) > 31
+
+
+def test_crowded_prefixes_stay_long(spark):
+    # six texts that agree in two minima of every tree, and in the third by threes
+    rows = [(i, [1000 * t + p for t in range(similar.TREES) for p in (1, 2, 3 + i % 2)]) for i in range(6)]
+    classes = spark.createDataFrame(rows, "twin long, prefixes array<long>")
+    last = lambda crowd: {r.twin: {k % 1000 for k in r["keys"]} for r in similar.shortened(classes, 3, crowd).collect()}
+    assert last(6) == {i: {1} for i in range(6)}
+    assert last(5) == {i: {3 + i % 2} for i in range(6)}
+
+
 def test_passages_stay_once(docs):
     kept = {r.doc_id: r.text for r in passages.remove_repeats(docs).collect()}
     assert kept[1] == STORY and kept[2] == "" and kept[10].strip() == "Quite another opening."
