@@ -4,8 +4,9 @@ Exact patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers; what they find and their checks confirm always counts. Looser
 generators propose further spans, which may overlap: numbers without a country
 code, addresses spelled out, other separators. Boosted trees score each
-proposal by its form and by the words around it, and a threshold for each kind,
-set where nine in ten or more accepted examples were right, decides.
+proposal by its form and by the words around it, and a threshold for each kind
+decides. It is set on forms and surroundings that the trees have not seen, where
+nine in ten or more accepted examples are right.
 
 The trees are small, so they are compiled to an expression and run inside the
 scan of the texts: nothing is shuffled.
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fletch.llm.frames import documents
+from fletch.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -39,7 +41,7 @@ LOOSE = {
              r"(?: ?(?:[(\[]dot[)\]]| dot ) ?[A-Za-z0-9-]{2,63}){1,4}",
     "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){4,7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ ./_-]{1,3}[0-9]{4}){3}(?![0-9])",
-    "phone": r"(?<![0-9+.,/-])(?:\(?[0-9]{2,5}\)?[ ./-]{1,2}){1,4}[0-9]{3,8}(?![0-9])",
+    "phone": r"(?<![0-9+.,/-])(?:\(?[0-9]{2,5}\)?[ ./-]{1,2}){1,4}[0-9]{2,8}(?![0-9])",
 }
 
 _CUES = {
@@ -109,42 +111,60 @@ def features(kind: Column, match: Column, before: Column, after: Column) -> Colu
     return F.array(*[F.coalesce(f.cast("double"), F.lit(0.0)) for f in found])
 
 
-# Made-up examples for training; # stands for any digit. (kind, personal, form)
-_FORMS = [
-    ("phone", 1, "(###) ###-####"), ("phone", 1, "###-###-####"), ("phone", 1, "0### ######"), ("phone", 1, "0## #### ####"),
-    ("phone", 1, "### ### ####"), ("phone", 1, "## ## ## ## ##"), ("phone", 1, "###.###.####"),
-    ("phone", 0, "20##-0#-1#"), ("phone", 0, "1#/0#/20##"), ("phone", 0, "19##-20##"), ("phone", 0, "## ###"),
-    ("phone", 0, "978-#-##-######"), ("phone", 0, "# ### ###"), ("phone", 0, "##.####"), ("phone", 0, "#### ####"),
-    ("card", 1, "4### #### #### ####"), ("card", 1, "5###.####.####.####"), ("card", 1, "4###/####/####/####"),
-    ("card", 0, "20## 20## 20## 20##"), ("card", 0, "0000.####.0000.####"), ("card", 0, "10## 10## 10## 10##"),
-    ("ip", 1, "2001:0db#:##a#:0000:0000:#a2e:0#7#:7##4"), ("ip", 1, "fe80:0:0:0:##b#:#ff:fe#:#c##"),
-    ("ip", 0, "0#:1#:2#:3#:4#"), ("ip", 0, "#a:##:c#:##:#e:##"),
-    ("email", 1, "ann##(at)mail#(dot)example"), ("email", 1, "j.doe at host# dot org"), ("email", 1, "info[at]shop##[dot]com"),
-    ("email", 1, "kim(at)firm(dot)example"), ("email", 1, "lee[at]office[dot]net"), ("email", 0, "room ## at door ## dot three"),
-    ("email", 0, "look at the dot above"), ("email", 0, "stay at one dot only"), ("email", 0, "pixel at a dot of"),
-]
-# (before, after, whether it speaks for personal data: 1 yes, 0 no, None neither)
-_SETTINGS = [
-    ("please call ", " today", 1), ("Phone: ", "", 1), ("tel ", ", ext", 1), ("my mobile is ", ".", 1),
-    ("e-mail me: ", " soon", 1), ("contact ", " for more", 1), ("paid by card ", " yesterday", 1), ("Visa ", " exp", 1),
-    ("server ", " answered", 1), ("ip ", " was seen", 1), ("and then ", " they said", None), ("", "", None),
-    ("version ", " fixes", 0), ("order ", " was sent", 0), ("ISBN ", ", hardcover", 0), ("between ", " and later", 0),
-    ("serial ", " printed", 0), ("section ", " says", 0), ("a total of $", " in all", 0), ("about ", "% of it", 0),
-]
-
-
-def training_examples(spark: SparkSession, copies: int = 6) -> DataFrame:
-    """Made-up spans in made-up settings with their label: a personal form is
-    personal unless its setting speaks against it."""
-    forms = ", ".join(f"('{k}', {p}, '{f}')" for k, p, f in _FORMS)
-    settings = ", ".join(f"('{b}', '{a}', {'null' if s is None else s})" for b, a, s in _SETTINGS)
-    return spark.sql(f"""
-        select kind, array_join(transform(split(form, ''), (c, i) -> if(c = '#',
-                 cast(pmod(xxhash64(form, before, copy, i), 10) as string), c)), '') as match,
-               before, after, cast(personal = 1 and coalesce(speaks, 1) = 1 as double) as label, copy
-        from values {forms} as f(kind, personal, form)
-        join values {settings} as s(before, after, speaks) on true
-        lateral view explode(sequence(1, {copies})) c as copy""")
+# Made-up forms of spans, personal ones and others; # stands for any digit.
+_PERSONAL = {
+    "phone": ["(###) ###-####", "###-###-####", "0### ######", "0## #### ####", "## ## ## ## ##", "### ### ####",
+              "###.###.####", "0#### ######", "(0##) #### ####", "0## ### ## ##", "0###/######", "0##-####-####"],
+    "card": ["4###  ####  ####  ####", "5###.####.####.####", "4###/####/####/####", "5###_####_####_####",
+             "4###.####.####.####", "5### - #### - #### - ####"],
+    "ip": ["2001:0db#:##a#:0000:0000:#a2e:0#7#:7##4", "fe80:0:0:0:##b#:#ff:fe#:#c##", "2a0#:##c0:#:#:#:#:#:#f",
+           "fd##:#a:b#:#:##:#:c:##", "2600:1f##:4#a:##00:b#:#:#:##", "2001:#:#:#:#:#:#:##e"],
+    "email": ["ann##(at)mail#(dot)example", "j.doe at host# dot org", "info[at]shop##[dot]com", "kim(at)firm(dot)example",
+              "lee[at]office[dot]net", "sam.roe at web dot net", "o_neil(at)uni#(dot)edu", "pat@club dot org", "max#[at]post[dot]example"],
+}
+_OTHER = {
+    "phone": ["20##-0#-1#", "1#/0#/20##", "19##-20##", "## ###", "978-#-##-######", "# ### ###", "##.####", "#### ####",
+              "0#.1#.19##", "1#-0#-##", "20##/1#/2#", "## ### ###", "###.##", "20##-##", "### / ###", "##-##", "1#.###.###", "## ##",
+              "####.####.####.####", "#### #### #### ####", "####/####/####/####"],
+    "card": ["20## 20## 20## 20##", "0000.####.0000.####", "10## 10## 10## 10##", "19##/19##/20##/20##", "0###-0###-0###-0###",
+             "1### - 1### - 2### - 2###"],
+    "ip": ["0#:1#:2#:3#:4#", "#a:##:c#:##:#e:##", "1:2:3:4:#", "0#:##:##:##:##", "a#:b#:c#:d#:e#:f#", "##:##:##:##:##:##"],
+    "email": ["room ## at door ## dot three", "look at the dot above", "stay at one dot only", "pixel at a dot of", "arrive at noon dot and",
+              "aim at red dot then", "point at every dot you", "meet at ten dot sharp", "stare at this dot for"],
+}
+# Made-up surroundings (before, after) that speak for personal data, against it, or neither.
+_SETTINGS = {
+    1: [("please call ", " today"), ("Phone: ", ""), ("tel ", ", ext"), ("my mobile is ", "."), ("e-mail me: ", " soon"),
+        ("contact ", " for more"), ("paid by card ", " yesterday"), ("Visa ", " exp"), ("server ", " answered"), ("ip ", " was seen"),
+        ("write to ", " please"), ("credit card no. ", ","), ("fax ", " or"), ("login from ", " failed")],
+    0: [("version ", " fixes"), ("order ", " was sent"), ("ISBN ", ", hardcover"), ("between ", " and later"), ("serial ", " printed"),
+        ("section ", " says"), ("a total of $", " in all"), ("about ", "% of it"), ("invoice ", " is due"), ("item ", " sold out"),
+        ("weighs ", " kg now"), ("on page ", " we read")],
+    None: [("and then ", " they said"), ("", ""), ("it was ", " again"), ("so ", " it is"), ("here: ", "."), ("the old ", " one")],
+}
+
+
+def training_examples(spark: SparkSession, copies: int = 3) -> DataFrame:
+    """Made-up spans in made-up surroundings with their label: a personal form
+    is personal unless its surroundings speak against it. Every third form and
+    every third setting is held back (`new_form`, `new_setting`)."""
+    forms = [(kind, label, form, i % 3 == 2) for label, known in ((True, _PERSONAL), (False, _OTHER))
+             for kind in KINDS for i, form in enumerate(known[kind])]
+    settings = [(before, after, speaks != 0, i % 3 == 2) for speaks, known in _SETTINGS.items()
+                for i, (before, after) in enumerate(known)]
+    forms = spark.createDataFrame(forms, "kind string, personal boolean, form string, new_form boolean")
+    settings = spark.createDataFrame(settings, "before string, after string, fits boolean, new_setting boolean")
+    digit = lambda c, i: F.when(c == "#", F.pmod(F.xxhash64("form", "before", "copy", i), F.lit(10)).cast("string")).otherwise(c)
+    filled = F.array_join(F.transform(F.split("form", ""), digit), "")
+    # the last digit of a card number is a check digit
+    most = F.expr("left(match, length(match) - 1)")
+    valid = F.filter(F.transform(F.lit([str(d) for d in range(10)]), lambda d: F.concat(most, d)),
+                     lambda number: F.call_function("luhn_check", _digits(number)))[0]
+    # two short lists of constants
+    return forms.join(settings, F.lit(True)).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))) \
+        .withColumn("match", filled).select(
+        "kind", F.when((F.col("kind") == "card") & F.col("personal"), valid).otherwise(F.col("match")).alias("match"), "before", "after",
+        (F.col("personal") & F.col("fits")).cast("double").alias("label"), "new_form", "new_setting")
 
 
 @dataclass
@@ -174,17 +194,18 @@ def _read_tree(lines: list[str]):
 
 
 def fit(spark: SparkSession, precision: float = 0.9) -> SpanModel:
-    """Train the trees on two thirds of the examples and set the thresholds on
-    the rest: midway between the last score at which the precision holds and the
-    next. A kind that never reaches the precision proposes nothing."""
-    rows = training_examples(spark).select("kind", "label", "copy", features(
-        F.col("kind"), F.col("match"), F.col("before"), F.col("after")).alias("found")).coalesce(1)
+    """Train the trees, then set the thresholds on forms in surroundings that are
+    both new to them: midway between the last score at which the precision holds
+    and the next. A kind that never reaches the precision proposes nothing."""
+    rows = training_examples(spark).select("kind", "label", "new_form", "new_setting", features(
+        F.col("kind"), F.col("match"), F.col("before"), F.col("after")).alias("found"))
+    rows = materialize(rows.coalesce(1), "span-examples")  # read many times in training
     trained = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.4, seed=7).fit(
-        rows.where("copy % 3 > 0").select("label", array_to_vector("found").alias("features")))
+        rows.where("not new_form and not new_setting").select("label", array_to_vector("found").alias("features")))
     trees = [(float(w), _read_tree(t.toDebugString.strip().splitlines()[1:]))
              for w, t in zip(trained.treeWeights, trained.trees)]
     model = SpanModel(trees, {})
-    held = rows.where("copy % 3 = 0").select("kind", "label", model.score(F.col("found")).alias("score")).collect()
+    held = rows.where("new_form and new_setting").select("kind", "label", model.score(F.col("found")).alias("score")).collect()
     for kind in KINDS:
         ranked = sorted(((r["score"], r["label"]) for r in held if r["kind"] == kind), reverse=True)
         right, least = 0.0, float("inf")
@@ -207,6 +228,8 @@ def spans(text: Column, model: SpanModel) -> Column:
         # what an exact pattern matches is passed over, so proposals lie outside
         taken = "|".join(p for p in EXACT.values() if p != EXACT["card"])
         proposed = F.filter(matches(text, f"(?:{taken})|{LOOSE[kind]}"), lambda m: ~m["match"].rlike(f"^(?:{taken})$"))
+        if kind == "phone":  # no shorter or longer numbers are in use
+            proposed = F.filter(proposed, lambda m: F.length(_digits(m["match"])).between(7, 15))
         good = F.filter(proposed, lambda m: _let(
             features(F.lit(kind), m["match"], m["before"], m["after"]),
             lambda found: model.score(found) >= model.thresholds[kind]))

@@ -112,6 +112,28 @@ def test_personal_data_is_masked(docs, model):
     assert {r.doc_id: r.text for r in found} == {5: None, 9: "mail [EMAIL] or [PHONE] from [IP]"}
 
 
+# Made-up sentences; personal data that no exact pattern finds stands in braces.
+PROPOSED = """
+Call me at {(212) 555-0187} after six.|My mobile: {0171 5550199}, evenings only.|Tel. {01 55 50 19 87} (office)
+You can phone {555-010-4477} any time.|Fax {030 5550 1234}|Write to {jo.poe(at)mail(dot)example} for a copy.
+Contact {desk[at]library[dot]example}.|The client {2001:0db8:85a3:0000:0000:8a2e:0370:7334} timed out.
+Charged to card {4539.1488.0343.6467} on Monday.|The fair runs 2024-05-17 to 2024-05-19.|Born 12/10/1987 in a small town.
+Order 4471 5520 was late.|ISBN 978-3-16-148410-0 is out of print.|Seasons 1998-2004 were lost.|It has 12 500 people.
+Look at the dot in the middle.|We met at noon dot and left.|Laps took 01:12:44:09:31 in total.|Version 10.04.22 is old.
+The score was 21-19 and 21-17.|About 250 000 copies were sold.|Invoice 2023/11/0045 is open.|Years 1990 1994 1998 2002 were wet.
+"""
+
+
+def test_proposals_on_new_sentences(spark, model):
+    marked = [line for line in PROPOSED.replace("\n", "|").split("|") if line]
+    rows = spark.createDataFrame([(i, m.replace("{", "").replace("}", "")) for i, m in enumerate(marked)], "doc_id int, text string")
+    found = {(r.doc_id, s.start, s.end) for r in personal_data.find_personal_data(rows, model).collect()
+             for s in r.personal_data if not s.exact}
+    wanted = {(i, m.index("{"), m.index("}") - 1) for i, m in enumerate(marked) if "{" in m}
+    assert len(found & wanted) >= 0.7 * len(wanted), (wanted - found, model.thresholds)
+    assert len(found & wanted) >= 0.9 * len(found), [marked[i][a:b] for i, a, b in found - wanted]
+
+
 def test_fingerprints_of_equal_and_edited_texts(docs):
     found = {r.doc_id: r for r in fingerprints.compare_with_next(docs.where("doc_id < 7")).select(
         "doc_id", "edited", "codes", fingerprints.likeness(F.col("codes"), F.col("edited_codes")).alias("near")).collect()}
