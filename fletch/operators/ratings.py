@@ -2,72 +2,81 @@
 
 The update is sequential, but only along each athlete's own chain of
 matches: a match needs the ratings of its two athletes after their previous
-matches, and nothing else. The matches whose previous matches are all rated
-form a frontier; frontier matches share no athlete, so a whole frontier is
-rated at once with joins. Each round rates one frontier and writes the
-ratings and the remaining matches as tables, so the number of Spark jobs
-grows with the longest chain of dependent matches, not with the data.
+matches, and nothing else. Every match therefore waits for two ratings.
+Matches that have both form a frontier and are rated at once; each hands the
+new ratings to the next matches of its athletes. One round is one Spark job
+over the matches still waiting, so the number of jobs grows with the longest
+chain of dependent matches, not with the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fletch.session import materialize
+from fletch.session import materialize_path, path_status
 
 START = 1500.0
 K = 32.0
 ORDER = ["time_stamp", "file_name", "page_no", "item_ord", "match_ord"]
 
 
-def rating_matches(ind: DataFrame) -> DataFrame:
-    """Decided matches between two different athletes with each side's
-    previous match (by the rating order) as a dependency."""
-    m = ind.where(F.col("won_side").isNotNull() & (F.col("athlete_id_1") != F.col("athlete_id_2")))
-    m = m.select(F.struct(*ORDER).alias("ok"), "athlete_id_1", "athlete_id_2", "won_side")
-    sides = m.select("ok", F.explode(F.array(
-        F.struct(F.lit(1).alias("side"), F.col("athlete_id_1").alias("athlete_id")),
-        F.struct(F.lit(2).alias("side"), F.col("athlete_id_2").alias("athlete_id")))).alias("s")).select("ok", "s.*")
-    w = Window.partitionBy("athlete_id").orderBy("ok")
-    sides = sides.withColumn("prev", F.lag("ok").over(w))
-    prev = sides.groupBy("ok").agg(F.max(F.when(F.col("side") == 1, F.col("prev"))).alias("prev1"),
-                                   F.max(F.when(F.col("side") == 2, F.col("prev"))).alias("prev2"))
-    return m.join(prev, "ok")
+def waiting_matches(ind: DataFrame, start: float = START) -> DataFrame:
+    """Decided matches between two different athletes, each side with the
+    athlete's next match (null after the last) and, at the athlete's first
+    match, the state it starts from."""
+    decided = ind.where(F.col("won_side").isNotNull() & (F.col("athlete_id_1") != F.col("athlete_id_2")))
+    sides = decided.select(F.struct(*ORDER).alias("match"), "won_side", F.explode(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(f"athlete_id_{side}").alias("athlete_id")) for side in (1, 2)]))
+        .alias("s")).select("match", "won_side", "s.*")
+    career = Window.partitionBy("athlete_id").orderBy("match")
+    unrated = F.struct(F.lit(start).alias("rating"), F.lit(0).cast("long").alias("rated_matches"),
+                       F.lit(None).cast("double").alias("peak"))
+    sides = sides.select("match", "won_side", "side", F.struct(
+        "athlete_id", F.lead(F.struct("match", "side")).over(career).alias("next"),
+        F.when(F.lag("side").over(career).isNull(), unrated).alias("before")).alias("athlete"))
+    return sides.groupBy("match").agg(F.first("won_side").alias("won_side"), *[
+        F.max(F.when(F.col("side") == side, F.col("athlete"))).alias(f"side_{side}") for side in (1, 2)]) \
+        .select("match", "won_side", *[c for side in (1, 2) for c in (
+            F.col(f"side_{side}.athlete_id").alias(f"athlete_id_{side}"),
+            F.col(f"side_{side}.next").alias(f"next_{side}"), F.col(f"side_{side}.before").alias(f"before_{side}"))])
+
+
+def rated_sides(ready: DataFrame, k: float = K) -> DataFrame:
+    """Both athletes of each match after it: athlete_id, next, state."""
+    ra, rb = F.col("before_1.rating"), F.col("before_2.rating")
+    expected = 1 / (1 + F.pow(F.lit(10.0), (rb - ra) / 400))
+    gain = F.lit(k) * (F.when(F.col("won_side") == 1, 1.0).otherwise(0.0) - expected)
+
+    def after(side: int, rating: Column) -> Column:
+        before = F.col(f"before_{side}")
+        return F.struct(F.col(f"athlete_id_{side}").alias("athlete_id"), F.col(f"next_{side}").alias("next"), F.struct(
+            rating.alias("rating"), (before["rated_matches"] + 1).alias("rated_matches"),
+            F.greatest(before["peak"], rating).alias("peak")).alias("state"))
+
+    return ready.select(F.explode(F.array(after(1, ra + gain), after(2, rb - gain))).alias("s")).select("s.*")
 
 
 def elo_ratings(ind: DataFrame, k: float = K, start: float = START) -> DataFrame:
     """Ratings after all rated matches: athlete_id, rating, rated_matches, peak."""
-    pending = materialize(rating_matches(ind), "elo-pending")
     spark = ind.sparkSession
-    ratings = spark.createDataFrame([], "athlete_id string, rating double, rated_matches bigint, peak double")
+    matches = waiting_matches(ind, start)
+    schema = matches.schema
+    ready = F.col("before_1").isNotNull() & F.col("before_2").isNotNull()
+    rated = []
     while True:
-        ids = pending.select(F.col("ok").alias("dep"))
-        frontier = (pending.join(ids, F.col("prev1") == F.col("dep"), "left_anti")
-                    .join(ids, F.col("prev2") == F.col("dep"), "left_anti"))
-        frontier = materialize(frontier, "elo-frontier")
-        if frontier.isEmpty():
+        # matches that are ready lie in a folder of their own, so the result reads each match once
+        path = materialize_path(matches.withColumn("ready", ready), "elo-matches", partition_by="ready")
+        table = spark.read.schema(schema)
+        if not path_status(spark, f"{path}/ready=true"):
+            break
+        rated.append(f"{path}/ready=true")
+        handed = rated_sides(table.parquet(rated[-1]), k).where("next is not null") \
+            .groupBy(F.col("next.match").alias("match")) \
+            .agg(*[F.max(F.when(F.col("next.side") == side, F.col("state"))).alias(f"handed_{side}") for side in (1, 2)])
+        if not path_status(spark, f"{path}/ready=false"):
             break
-        r1 = ratings.select(F.col("athlete_id").alias("athlete_id_1"), F.col("rating").alias("r1"),
-                            F.col("rated_matches").alias("n1"), F.col("peak").alias("p1"))
-        r2 = ratings.select(F.col("athlete_id").alias("athlete_id_2"), F.col("rating").alias("r2"),
-                            F.col("rated_matches").alias("n2"), F.col("peak").alias("p2"))
-        f = frontier.join(r1, "athlete_id_1", "left").join(r2, "athlete_id_2", "left")
-        ra, rb = F.coalesce("r1", F.lit(start)), F.coalesce("r2", F.lit(start))
-        expected = 1 / (1 + F.pow(F.lit(10.0), (rb - ra) / 400))
-        delta = F.lit(k) * (F.when(F.col("won_side") == 1, 1.0).otherwise(0.0) - expected)
-        f = f.withColumn("new1", ra + delta).withColumn("new2", rb - delta)
-        updates = f.select(F.explode(F.array(
-            F.struct(F.col("athlete_id_1").alias("athlete_id"), F.col("new1").alias("rating"),
-                     (F.coalesce("n1", F.lit(0)) + 1).alias("rated_matches"),
-                     F.greatest(F.coalesce("p1", F.col("new1")), F.col("new1")).alias("peak")),
-            F.struct(F.col("athlete_id_2").alias("athlete_id"), F.col("new2").alias("rating"),
-                     (F.coalesce("n2", F.lit(0)) + 1).alias("rated_matches"),
-                     F.greatest(F.coalesce("p2", F.col("new2")), F.col("new2")).alias("peak")))).alias("u")
-                           ).select("u.*")
-        ratings = materialize(ratings.join(updates.select("athlete_id"), "athlete_id", "left_anti")
-                              .unionByName(updates.select("athlete_id", "rating",
-                                                          F.col("rated_matches").cast("bigint"), "peak")),
-                              "elo-ratings")
-        pending = materialize(pending.join(frontier.select("ok"), "ok", "left_anti"), "elo-pending")
-    return ratings
+        matches = table.parquet(f"{path}/ready=false").join(handed, "match", "left").select(*[
+            F.coalesce(c, f"handed_{c[-1]}").alias(c) if c.startswith("before") else F.col(c) for c in schema.names])
+    last = spark.read.schema(schema).parquet(*rated) if rated else matches
+    return rated_sides(last, k).where("next is null").select("athlete_id", "state.*")

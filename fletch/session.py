@@ -116,12 +116,12 @@ def materialize(df, label: str):
     return df.sparkSession.read.parquet(materialize_path(df, label))
 
 
-def materialize_path(df, label: str, **options: str) -> str:
-    """Write a DataFrame as Parquet under the shared checkpoint folder and
-    return the folder it was written to."""
+def materialize_path(df, label: str, partition_by: str | None = None, **options: str) -> str:
+    """Write a DataFrame as Parquet under the shared checkpoint folder, in a
+    folder per value of `partition_by` if given, and return the folder."""
     import uuid
     path = os.path.join(checkpoint_dir(df.sparkSession), f"{label}-{uuid.uuid4().hex[:12]}")
-    df.write.options(**options).parquet(path)
+    df.write.options(**options).parquet(path, partitionBy=partition_by)
     return path
 
 
