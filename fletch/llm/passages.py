@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fletch.llm.frames import documents, free_name, text_slices
-from fletch.session import ship_package
+from fletch.session import materialize, ship_package
 
 # A run has at least two sentences and this many words.
 RUN_WORDS = 20
@@ -126,10 +126,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     document that only repeats others is left with an empty text. Rows with one
     key (a key that is null counts too) and texts of equal length are taken for
     one document: what they share stays in both. Null and empty texts stay."""
-    runs = corpus_runs(docs, key, text, run_words)
-    # both sides of the join are aggregated or split by Spark where a run is frequent
-    repeated = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start")).alias("first")) \
-        .where("n > 1").select("run", "first")
+    runs = materialize(corpus_runs(docs, key, text, run_words), "runs")
+    # read from a table, so Spark knows its size and can split the places of a frequent run over tasks
+    repeated = materialize(runs.groupBy("run").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc", "start")).alias("first")).where("n > 1").select("run", "first"),
+        "repeated-runs")
     extra = runs.join(repeated, "run").where(~F.struct("doc", "start").eqNullSafe(F.col("first")))
     cuts = extra.groupBy("doc", "chars").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     doc, chars, spans = (free_name(docs, n) for n in ("cut_doc", "cut_chars", "cut_spans"))
