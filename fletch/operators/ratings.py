@@ -1,82 +1,85 @@
 """Elo ratings over all decided individual matches in time order.
 
-The update is sequential, but only along each athlete's own chain of
-matches: a match needs the ratings of its two athletes after their previous
-matches, and nothing else. Every match therefore waits for two ratings.
-Matches that have both form a frontier and are rated at once; each hands the
-new ratings to the next matches of its athletes. One round is one Spark job
-over the matches still waiting, so the number of jobs grows with the longest
-chain of dependent matches, not with the data.
+The update is sequential: a match needs the ratings of its two athletes after
+their previous matches. The matches are therefore cut into slices of time, of
+bounded size, that are rated one after the other. One slice is one Spark job: it
+gets the ratings of its athletes from the slices before it, and hands each
+athlete's new rating to the slice of the athlete's next match. So the number of
+jobs grows with the number of matches, however often an athlete plays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fletch.session import materialize_path, path_status
+from fletch.session import checkpoint_dir, materialize, materialize_path, path_status
 
 START = 1500.0
 K = 32.0
 ORDER = ["time_stamp", "file_name", "page_no", "item_ord", "match_ord"]
+# Matches of a slice, which one task rates.
+SLICE_MATCHES = 100_000
+
+STATE = "athlete_id string, rating double, rated_matches long, peak double"
+NO_SLICE = -1
 
 
-def waiting_matches(ind: DataFrame, start: float = START) -> DataFrame:
-    """Decided matches between two different athletes, each side with the
-    athlete's next match (null after the last) and, at the athlete's first
-    match, the state it starts from."""
-    decided = ind.where(F.col("won_side").isNotNull() & (F.col("athlete_id_1") != F.col("athlete_id_2")))
-    sides = decided.select(F.struct(*ORDER).alias("match"), "won_side", F.explode(F.array(*[
-        F.struct(F.lit(side).alias("side"), F.col(f"athlete_id_{side}").alias("athlete_id")) for side in (1, 2)]))
-        .alias("s")).select("match", "won_side", "s.*")
+def match_sides(ind: DataFrame, slice_matches: int = SLICE_MATCHES) -> tuple[DataFrame, int]:
+    """Both sides of every decided match between two different athletes, with the
+    match's number in time order, its slice and the slice of the athlete's next
+    match (NO_SLICE after the last); and the number of slices."""
+    decided = materialize(ind.where(F.col("won_side").isNotNull() & (F.col("athlete_id_1") != F.col("athlete_id_2")))
+                          .select(*ORDER, "won_side", "athlete_id_1", "athlete_id_2"), "decided-matches")
+    slices = max(1, -(-decided.count() // slice_matches))
+    placed = decided.repartitionByRange(slices, *ORDER).sortWithinPartitions(*ORDER) \
+        .withColumn("match", F.monotonically_increasing_id()).withColumn("slice", F.spark_partition_id())
+    sides = placed.select("match", "slice", F.inline(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(f"athlete_id_{side}").alias("athlete_id"),
+                 (F.col("won_side") == side).alias("won")) for side in (1, 2)])))
     career = Window.partitionBy("athlete_id").orderBy("match")
-    unrated = F.struct(F.lit(start).alias("rating"), F.lit(0).cast("long").alias("rated_matches"),
-                       F.lit(None).cast("double").alias("peak"))
-    sides = sides.select("match", "won_side", "side", F.struct(
-        "athlete_id", F.lead(F.struct("match", "side")).over(career).alias("next"),
-        F.when(F.lag("side").over(career).isNull(), unrated).alias("before")).alias("athlete"))
-    return sides.groupBy("match").agg(F.first("won_side").alias("won_side"), *[
-        F.max(F.when(F.col("side") == side, F.col("athlete"))).alias(f"side_{side}") for side in (1, 2)]) \
-        .select("match", "won_side", *[c for side in (1, 2) for c in (
-            F.col(f"side_{side}.athlete_id").alias(f"athlete_id_{side}"),
-            F.col(f"side_{side}.next").alias(f"next_{side}"), F.col(f"side_{side}.before").alias(f"before_{side}"))])
-
-
-def rated_sides(ready: DataFrame, k: float = K) -> DataFrame:
-    """Both athletes of each match after it: athlete_id, next, state."""
-    ra, rb = F.col("before_1.rating"), F.col("before_2.rating")
-    expected = 1 / (1 + F.pow(F.lit(10.0), (rb - ra) / 400))
-    gain = F.lit(k) * (F.when(F.col("won_side") == 1, 1.0).otherwise(0.0) - expected)
-
-    def after(side: int, rating: Column) -> Column:
-        before = F.col(f"before_{side}")
-        return F.struct(F.col(f"athlete_id_{side}").alias("athlete_id"), F.col(f"next_{side}").alias("next"), F.struct(
-            rating.alias("rating"), (before["rated_matches"] + 1).alias("rated_matches"),
-            F.greatest(before["peak"], rating).alias("peak")).alias("state"))
-
-    return ready.select(F.explode(F.array(after(1, ra + gain), after(2, rb - gain))).alias("s")).select("s.*")
-
-
-def elo_ratings(ind: DataFrame, k: float = K, start: float = START) -> DataFrame:
+    return sides.withColumn("next", F.coalesce(F.lead("slice").over(career), F.lit(NO_SLICE))), slices
+
+
+def slice_rater(k: float, start: float):
+    """The function that rates the matches of a slice, given what is known of its
+    athletes: each athlete's state after the slice."""
+    def rate(sides: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        states = {a: (r, n, p) for a, r, n, p in zip(known.athlete_id, known.rating, known.rated_matches, known.peak)}
+        sides = sides.sort_values(["match", "side"])
+        first, second = sides.iloc[::2], sides.iloc[1::2]
+        for a, b, won in zip(first.athlete_id, second.athlete_id, first.won):
+            ra, na, pa = states.get(a, (start, 0, float("-inf")))
+            rb, nb, pb = states.get(b, (start, 0, float("-inf")))
+            gain = k * (won - 1 / (1 + 10 ** ((rb - ra) / 400)))
+            ra, rb = ra + gain, rb - gain
+            states[a], states[b] = (ra, na + 1, max(pa, ra)), (rb, nb + 1, max(pb, rb))
+        last = sides.drop_duplicates("athlete_id", keep="last")
+        rows = [(a, *states[a], n) for a, n in zip(last.athlete_id, last.next)]
+        return pd.DataFrame(rows, columns=["athlete_id", "rating", "rated_matches", "peak", "next"])
+
+    return rate
+
+
+def elo_ratings(ind: DataFrame, k: float = K, start: float = START, slice_matches: int = SLICE_MATCHES) -> DataFrame:
     """Ratings after all rated matches: athlete_id, rating, rated_matches, peak."""
     spark = ind.sparkSession
-    matches = waiting_matches(ind, start)
-    schema = matches.schema
-    ready = F.col("before_1").isNotNull() & F.col("before_2").isNotNull()
-    rated = []
-    while True:
-        # matches that are ready lie in a folder of their own, so the result reads each match once
-        path = materialize_path(matches.withColumn("ready", ready), "elo-matches", partition_by="ready")
-        table = spark.read.schema(schema)
-        if not path_status(spark, f"{path}/ready=true"):
-            break
-        rated.append(f"{path}/ready=true")
-        handed = rated_sides(table.parquet(rated[-1]), k).where("next is not null") \
-            .groupBy(F.col("next.match").alias("match")) \
-            .agg(*[F.max(F.when(F.col("next.side") == side, F.col("state"))).alias(f"handed_{side}") for side in (1, 2)])
-        if not path_status(spark, f"{path}/ready=false"):
-            break
-        matches = table.parquet(f"{path}/ready=false").join(handed, "match", "left").select(*[
-            F.coalesce(c, f"handed_{c[-1]}").alias(c) if c.startswith("before") else F.col(c) for c in schema.names])
-    last = spark.read.schema(schema).parquet(*rated) if rated else matches
-    return rated_sides(last, k).where("next is null").select("athlete_id", "state.*")
+    sides, slices = match_sides(ind, slice_matches)
+    schema = sides.drop("slice").schema
+    matches = materialize_path(sides.repartition("slice"), "elo-matches", partition_by="slice")
+    ratings = f"{checkpoint_dir(spark)}/elo-ratings-{uuid.uuid4().hex[:12]}"
+
+    def handed(to: int) -> DataFrame:
+        folder = f"{ratings}/next={to}"
+        return spark.read.schema(STATE).parquet(folder) if path_status(spark, folder) else spark.createDataFrame([], STATE)
+
+    for at in range(slices):
+        if path_status(spark, f"{matches}/slice={at}"):
+            now = spark.read.schema(schema).parquet(f"{matches}/slice={at}")
+            now.withColumn("slice", F.lit(at)).groupBy("slice").cogroup(handed(at).withColumn("slice", F.lit(at)).groupBy("slice")) \
+                .applyInPandas(slice_rater(k, start), f"{STATE}, next int") \
+                .write.mode("append").parquet(ratings, partitionBy="next")
+    return handed(NO_SLICE)

@@ -170,3 +170,23 @@ def test_athlete_ratings_match_sequential_elo(spark, data_root, folder):
     for x, r in got.items():
         assert r.rated_matches == count[x]
         assert abs(r.rating - rating[x]) < 1e-6 and abs(r.peak - peak[x]) < 1e-6
+
+
+def test_ratings_of_a_long_rivalry_take_a_job_for_each_slice(spark):
+    from fletch.operators.ratings import elo_ratings
+
+    # made-up matches: A and B meet again and again, C comes in now and then
+    played = [(t, "f", 1, 1, 1, 1 + t % 3 % 2, "A", "C" if t % 7 == 0 else "B") for t in range(60)]
+    ind = spark.createDataFrame(played, "time_stamp long, file_name string, page_no int, item_ord int, match_ord int, "
+                                        "won_side int, athlete_id_1 string, athlete_id_2 string")
+    rating = dict.fromkeys("ABC", 1500.0)
+    for *_, won, a, b in played:
+        gain = 32 * ((won == 1) - 1 / (1 + 10 ** ((rating[b] - rating[a]) / 400)))
+        rating[a], rating[b] = rating[a] + gain, rating[b] - gain
+    spark.sparkContext.setJobGroup("ratings", "ratings of a long rivalry")
+    got = {r.athlete_id: r for r in elo_ratings(ind, slice_matches=20).collect()}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("ratings")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {a: round(r.rating, 6) for a, r in got.items()} == {a: round(r, 6) for a, r in rating.items()}
+    assert {a: r.rated_matches for a, r in got.items()} == {"A": 60, "B": 51, "C": 9}
+    assert len(jobs) < 40
