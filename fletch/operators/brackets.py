@@ -264,26 +264,25 @@ def bracket_breaks(matches: DataFrame) -> DataFrame:
     side = F.explode(F.array(*[F.struct(F.col(f"player_{s}").alias("player"), F.lit(s).alias("side")) for s in ("a", "b")]))
     rows = matches.select(*event, round_stage(F.col("round")).alias("stage"), "winner_side", side.alias("s")) \
         .where(F.col("stage").isNotNull())
+    # all stages of the event, also those that only unnamed players are in
+    rows = rows.dropna(subset=event).withColumn("stages", F.collect_set("stage").over(Window.partitionBy(*event)))
     won = F.col("winner_side") == F.col("s.side")
-    players = rows.where(F.col("s.player").isNotNull()).groupBy(*event, "stage", F.col("s.player").alias("player")).agg(
-        F.max(F.coalesce(won, F.lit(False))).alias("won"), F.max(F.coalesce(won, F.lit(True))).alias("may_have_won"),
-        F.max(F.coalesce(~won, F.lit(True))).alias("may_have_lost"))
-    by_size = Window.partitionBy(*event).orderBy("stage")
-    stages = rows.select(*event, "stage").distinct()
-    chain = stages.where("stage != 3").select(*event, "stage", F.lead("stage").over(by_size).alias("larger"),
-                                              F.lag("stage").over(by_size).alias("smaller"))
-    semis = stages.where("stage = 4").select(*event, F.lit(3).alias("stage"), F.lit(4).alias("larger"),
-                                             F.lit(None).cast("int").alias("smaller"))
-    placed = players.join(chain.unionByName(semis), event + ["stage"])
-    there = players.select(*event, F.col("stage").alias("_stage"), "player", F.col("may_have_won").alias("_won"),
-                           F.col("may_have_lost").alias("_lost"))
-    before = placed.where("larger is not null").join(there.withColumnRenamed("_stage", "larger"),
-                                                     event + ["larger", "player"], "left")
-    bronze = F.col("stage") == 3
-    earned = F.coalesce(F.when(bronze, F.col("_lost")).otherwise(F.col("_won")), F.lit(False))
-    unearned = before.where(~earned).select(
-        *event, F.when(bronze, F.lit("bronze")).otherwise(F.lit("not_won")).alias("problem"), "stage", "player")
-    missing = placed.where("won and smaller is not null").join(
-        there.withColumnRenamed("_stage", "smaller"), event + ["smaller", "player"], "left_anti") \
-        .select(*event, F.lit("missing").alias("problem"), "stage", "player")
-    return unearned.unionByName(missing)
+    players = rows.where(F.col("s.player").isNotNull()).groupBy(*event, F.col("s.player").alias("player"), "stage").agg(
+        F.first("stages").alias("stages"), F.max(F.coalesce(won, F.lit(False))).alias("won"),
+        F.max(F.coalesce(won, F.lit(True))).alias("may_have_won"), F.max(F.coalesce(~won, F.lit(True))).alias("may_have_lost"))
+    # a player's stages side by side: tables of players are too large to be joined to each other
+    flags = F.struct("won", "may_have_won", "may_have_lost")
+    played = players.groupBy(*event, "player").agg(
+        F.first("stages").alias("stages"), F.map_from_entries(F.collect_list(F.struct("stage", flags))).alias("played"))
+    each = played.select("*", F.explode("played").alias("stage", "here"))
+    stage, bronze = F.col("stage"), F.col("stage") == 3
+    larger = F.when(bronze, F.when(F.array_contains("stages", 4), F.lit(4))) \
+        .otherwise(F.array_min(F.filter("stages", lambda s: (s > stage) & (s != 3))))
+    smaller = F.when(~bronze, F.array_max(F.filter("stages", lambda s: (s < stage) & (s != 3))))
+    each = each.withColumn("larger", larger).withColumn("smaller", smaller)
+    before = F.try_element_at("played", F.col("larger"))
+    earned = F.coalesce(F.when(bronze, before["may_have_lost"]).otherwise(before["may_have_won"]), F.lit(False))
+    unearned = F.when(F.col("larger").isNotNull() & ~earned, F.when(bronze, F.lit("bronze")).otherwise(F.lit("not_won")))
+    gone = F.col("here.won") & F.col("smaller").isNotNull() & F.try_element_at("played", F.col("smaller")).isNull()
+    problems = F.array_compact(F.array(unearned, F.when(gone, F.lit("missing"))))
+    return each.select(*event, F.explode(problems).alias("problem"), "stage", "player")

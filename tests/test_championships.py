@@ -78,6 +78,14 @@ def test_bracket_breaks(spark):
     assert got == [("bronze", 3, "X"), ("missing", 8, "D"), ("not_won", 4, "C"), ("not_won", 4, "E")]
 
 
+def test_bracket_breaks_send_no_table_of_players_to_every_task(spark, tmp_path, capsys):
+    # repeated names make a small file of many players
+    spark.range(20_000).selectExpr("'u' || id % 500 championship_url", "'e' event_title", "'Final' round", "'A' || id player_a",
+                                   "'B' player_b", "'a' winner_side").write.parquet(str(tmp_path / "matches"))
+    br.bracket_breaks(spark.read.parquet(str(tmp_path / "matches"))).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
