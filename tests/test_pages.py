@@ -247,3 +247,15 @@ def test_block_profile(spark):
     assert got == [(1, "p", None, ["a", "b", "c"], ("word " * 30)[:87].rstrip() + "...", None, None, None),
                    (2, "ul", None, [], None, 2, None, "li, li, b"), (3, "table", None, [], None, None, "The cap", "caption, tr"),
                    (5, "div", None, [], None, None, None, "i, i, i, i, i, i, +2 more")]
+
+
+def test_pages_of_one_task_are_parsed_by_many(spark):
+    from pyspark.sql import functions as F
+
+    from fletch.sources.html import parsed_pages
+
+    # a wide scan whose pages all lie in one part
+    pages = spark.range(200).select(F.col("id").alias("page_id"), F.lit("<p>a</p>").alias("html")).repartition(20, F.lit(1))
+    parsed = parsed_pages(pages).withColumn("task", F.spark_partition_id())
+    sizes = [r["count"] for r in parsed.groupBy("task").count().collect()]
+    assert sum(sizes) == 200 and len(sizes) > 8 and max(sizes) < 50
