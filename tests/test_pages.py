@@ -259,3 +259,19 @@ def test_pages_of_one_task_are_parsed_by_many(spark):
     parsed = parsed_pages(pages).withColumn("task", F.spark_partition_id())
     sizes = [r["count"] for r in parsed.groupBy("task").count().collect()]
     assert sum(sizes) == 200 and len(sizes) > 8 and max(sizes) < 50
+
+
+def stored(spark, folder, rows):
+    pages_df(spark, rows).write.parquet(f"{folder}/stored_pages.parquet")
+    return str(folder)
+
+
+def test_event_pages_are_paired_without_reading_their_markup(spark, tmp_path):
+    from fletch.plans.games_jobs import pair_event_pages
+
+    event = "https://g.example/sports/archery/1/events/1/"
+    pairs = pair_event_pages(spark, stored(spark, tmp_path, [
+        (1, event + "leaderboard", "games", "<p>old"), (2, event + "leaderboard", "games", "<p>new"),
+        (3, event + "elimination", "games", "<p>b"), (4, "https://w.example/leaderboard", "wiki", "<p>c")]))
+    assert [(r.leaderboard_page_id, r.bracket_page_id) for r in pairs.collect()] == [(2, 3)]
+    assert "html" not in pairs._jdf.queryExecution().executedPlan().toString()
