@@ -261,11 +261,49 @@ def test_pages_of_one_task_are_parsed_by_many(spark):
     assert sum(sizes) == 200 and len(sizes) > 8 and max(sizes) < 50
 
 
+@pytest.mark.parametrize("html", [
+    "<!DOCTYPE html><!-- a - b --><div class='x y' id=\"i\">a &amp; b<br/><a href=/p?q&amp;r title>t</a></div>",
+    "<TABLE><tr><td colspan=2 rowspan='2'>1<td><b>2</b><tr><th>3</TABLE><style a>p { }</style>end",
+    "<ul><li>one<li>two</ul><p>1 < 2 <!-- a -- b --> <i x = 'y'>z</i></p></ p>",
+    "<div><script>'<p>' </ script><p>in</p></script>out</div><a href=x/>link<a b='c'd>&lt",
+    "<p>cut <b title='off",
+])
+def test_plain_markup_is_read_as_the_standard_parser_reads_it(html):
+    from fletch.sources.html import _Collector
+
+    standard = _Collector()
+    standard.feed(html)
+    standard.close()
+    quick = _Collector()
+    quick.read(html)
+    assert quick.parts() == standard.parts()
+
+
+def test_plain_pages_do_without_the_standard_parser(monkeypatch):
+    from html.parser import HTMLParser
+
+    monkeypatch.delattr(HTMLParser, "goahead")
+    page = parse_page("<!-- c --><title>T</title><script>if (a < b) {}</script><table><tr><td id=x>1</td></tr></table>")
+    assert page["runs"] == ["T", "1"] and [c["col"] for c in page["cells"]] == [1]
+
+
 def stored(spark, folder, rows):
     pages_df(spark, rows).write.parquet(f"{folder}/stored_pages.parquet")
     return str(folder)
 
 
+def test_a_job_parses_the_pages_of_its_own_site(spark, tmp_path, monkeypatch):
+    from fletch import session
+    from fletch.plans.page_jobs import site_pages
+
+    monkeypatch.setattr(session, "_SHARED", {})
+    folder = stored(spark, tmp_path, [(1, "https://w.example/a", "wiki", "<p>a"), (2, "https://g.example/b", "games", "<p>b"),
+                                      (3, "https://o.example/c", "else", "<p>c"), (4, "https://o.example/d", None, "<p>d")])
+    assert [r.page_id for r in site_pages(spark, folder, "games").collect()] == [2]
+    assert [spark.read.parquet(path).count() for path in session._SHARED.values()] == [1]
+    assert sorted(r.page_id for r in site_pages(spark, folder).collect()) == [1, 2, 3, 4]
+
+
 def test_event_pages_are_paired_without_reading_their_markup(spark, tmp_path):
     from fletch.plans.games_jobs import pair_event_pages
 
