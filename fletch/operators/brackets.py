@@ -86,7 +86,8 @@ def labelled_entries(cells: DataFrame, tables: DataFrame, total_last: DataFrame)
     total comes first, on the pages in `total_last` last. An entry without a
     name keeps its place with a null name."""
     tkeys = ["page_id", "table_ord"]
-    g = cells.drop("table_ord").join(tables, ["page_id", "table_node"])
+    # the windows and groups below all lie within a page, so its cells are brought together once
+    g = cells.drop("table_ord").join(tables, ["page_id", "table_node"]).repartition("page_id")
     label = (F.col("text") != "") & ((F.col("row") == 1) | F.col("text").rlike(ROUND_LABEL))
     g = g.withColumn("_first", F.min("col").over(Window.partitionBy(*tkeys, "row", "cell_ord")))
     g = g.withColumn("_label", label).withColumn("_own", F.last(

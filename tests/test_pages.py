@@ -287,6 +287,30 @@ def test_plain_pages_do_without_the_standard_parser(monkeypatch):
     assert page["runs"] == ["T", "1"] and [c["col"] for c in page["cells"]] == [1]
 
 
+def test_plain_pages_are_read_many_at_once(spark):
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+
+    from fletch.sources.html import PARSED
+    from fletch.sources.plain_html import plain_parts
+
+    plain = ["<!DOCTYPE html><!-- a - b --><title>T &amp; U</title><script>var x = '<div>';</script><div class='x y' id=i> a<br/>b</div>",
+             "", "<table><tr><th rowspan=2>1</th><td colspan=2><a href='/p' title=t><b>2</b></a></td></tr><tr><td> <table><tr><td>3"
+             "</td></tr></table></td></tr></table><td>4</td><TABLE><TR><TD>5</td></tr></table>end",
+             "<ul><li><p>a</p><ul><li>b</li></ul></li><li>c</li></ul><hr><style></style>"]
+    odd = ["<p>a<p>b", "<p><div>a</div></p>", "a < b", "<i><b>a</i></b>", "<script>'</ script>", "<div/>", "<li><b><li>a</li></b></li>",
+           "</p>", "<p><hr></p>", "<!-- a > b -->c", "<a title='>'>b</a>", "<script>a</style></script>"]
+    pages = [page for pair in zip(odd, plain) for page in pair] + odd[len(plain):]
+    found, parts = plain_parts(pages, [f.type for f in to_arrow_schema(StructType.fromDDL(PARSED))])
+    assert [pages[i] for i in found] == plain
+    names = ("runs", "nodes", "links", "cells")
+    assert [dict(zip(names, row)) for row in zip(*[p.to_pylist() for p in parts])] == [parse_page(html) for html in plain]
+    # the others are read one by one
+    rows = parsed(spark, [(i, "u", "wiki", html) for i, html in enumerate(pages)]).collect()
+    assert {r.page_id: (r.runs, [n.last_node for n in r.nodes]) for r in rows} == {
+        i: (page["runs"], [n["last_node"] for n in page["nodes"]]) for i, page in enumerate(map(parse_page, pages))}
+
+
 def stored(spark, folder, rows):
     pages_df(spark, rows).write.parquet(f"{folder}/stored_pages.parquet")
     return str(folder)
