@@ -337,3 +337,14 @@ def test_event_pages_are_paired_without_reading_their_markup(spark, tmp_path):
         (3, event + "elimination", "games", "<p>b"), (4, "https://w.example/leaderboard", "wiki", "<p>c")]))
     assert [(r.leaderboard_page_id, r.bracket_page_id) for r in pairs.collect()] == [(2, 3)]
     assert "html" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_task_parses_few_pages_of_a_large_table(spark):
+    from pyspark.sql import functions as F
+
+    from fletch.sources.html import TASK_PAGES, parsed_pages
+
+    pages = spark.range(30_000).select(F.col("id").alias("page_id"), F.lit("<p>a</p>").alias("html")).repartition(16)
+    parsed = parsed_pages(pages).withColumn("task", F.spark_partition_id())
+    sizes = [r["count"] for r in parsed.groupBy("task").count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 1.3 * TASK_PAGES
